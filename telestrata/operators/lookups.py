@@ -42,18 +42,19 @@ def assert_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> None:
             raise ValueError(f"lookup table {name} repeats key {key}={dup[0][0]!r}")
 
 
-def address_geography(address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+def address_geography(address: DataFrame, city: DataFrame, country: DataFrame,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Address rows with their city and country: add_id, street, ct_id, ct_name, cn_id, cn_name.
 
     City and country are fixed code lists and are broadcast; a missing or unknown link leaves the
-    later levels NULL.
+    later levels NULL. Columns named in ``keep`` are carried through from ``address``.
     """
     ct = bounded_broadcast(city.select("ct_id", "ct_name", "cn_id"))
     cn = bounded_broadcast(country.select("cn_id", "cn_name"))
-    return (address.select("add_id", "street", "ct_id")
+    return (address.select("add_id", "street", "ct_id", *keep)
             .join(ct, "ct_id", "left")
             .join(cn, "cn_id", "left")
-            .select("add_id", "street", "ct_id", "ct_name", "cn_id", "cn_name"))
+            .select("add_id", "street", "ct_id", "ct_name", "cn_id", "cn_name", *keep))
 
 
 def plan_lookup(plans: DataFrame, prefix: str) -> DataFrame:
