@@ -100,17 +100,34 @@ def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None
     return _write_snapshot(df, table_path, partition_by)
 
 
-def _write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | None) -> str:
+def _write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | None,
+                    text: bool = False) -> str:
     spark = df.sparkSession
     name = _next_snapshot_name(spark, table_path)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path}/{name}")
+    if text:
+        write_delimited(df, f"{table_path}/{name}")
+    else:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{table_path}/{name}")
     _publish(spark, table_path, name)
     return f"{table_path}/{name}"
 
 
+def replace_text_table(df: DataFrame, table_path: str) -> str:
+    """Like :func:`replace_table`, but the snapshot is lossless delimited text (a landing zone)."""
+    return _write_snapshot(df, table_path, None, text=True)
+
+
+def read_text_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """Read the live snapshot of a text table with declared types."""
+    live = current_snapshot(spark, table_path)
+    if live is None:
+        raise FileNotFoundError(f"no table at {table_path}")
+    return read_delimited(spark, live, schema)
+
+
 def append_table(df: DataFrame, table_path: str) -> str:
     """Add ``df``'s rows as new files of the live snapshot (creating the table if absent)."""
     spark = df.sparkSession
@@ -130,7 +147,6 @@ CSV_COMMON = {
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
