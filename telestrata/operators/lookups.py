@@ -15,13 +15,43 @@ from pyspark.sql import functions as F
 # Upper bound on rows of a table that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
+# Results of size and key checks, keyed by the plan and the exact input files (path, length,
+# modification time), so a check runs once per version of its input within a driver process.
+_CHECKED: dict[tuple, object] = {}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; otherwise leave it to a shuffle join.
 
-    The row count is checked with a limited scan, so the check itself stops after ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
+def _input_signature(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        sig.append((f, st.getLen(), st.getModificationTime()))
+    return (df.semanticHash(), tuple(sig))
+
+
+def _memo(df: DataFrame, kind: str, compute):
+    sig = _input_signature(df)
+    if sig is None:
+        return compute()
+    key = (kind, sig)
+    if key not in _CHECKED:
+        _CHECKED[key] = compute()
+    return _CHECKED[key]
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; the scan stops after ``max_rows + 1`` rows."""
+    return _memo(df, f"rows<={max_rows}", lambda: df.limit(max_rows + 1).count() <= max_rows)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; otherwise leave it to a shuffle join."""
+    if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -37,7 +67,8 @@ def assert_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> None:
     ``tables`` maps a table name to ``(df, key column)``. Each check is one aggregate per table.
     """
     for name, (df, key) in tables.items():
-        dup = duplicate_keys(df.select(key), key).limit(1).collect()
+        keys = df.select(key)
+        dup = _memo(keys, "duplicate", lambda: duplicate_keys(keys, key).limit(1).collect())
         if dup:
             raise ValueError(f"lookup table {name} repeats key {key}={dup[0][0]!r}")
 

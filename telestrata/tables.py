@@ -88,11 +88,15 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self.get(name)
 
     def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The table's DataFrame; one file listing per table and accessor."""
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
