@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from telestrata.functions import hours_between, month_start, norm_text, open_status, ts_literal, whole_days_between
 from telestrata.operators.lookups import address_geography, bounded_broadcast, plan_lookup
 from telestrata.operators.ranking import top_k_with_ties
+from telestrata.operators.sequences import with_neighbours
 from telestrata.tables import TableSet
 
 
@@ -116,14 +117,14 @@ def repeat_complaints(spark: SparkSession, root: str) -> DataFrame:
     """Complaints repeating the same subscriber's previous complaint on the topic within 30 days.
 
     The latest earlier complaint is the previous row of the (subscriber, topic) sequence ordered by
-    creation time and id, so one ordered pass finds it without pairing complaints.
+    creation time and id, so one ordered pass finds it without pairing complaints; a subscriber
+    with very many complaints is split into time ranges that are stitched at their seams.
     """
     c = TableSet(spark, root).complaint
     c = c.where(F.col("sid").isNotNull() & F.col("regarding").isNotNull() & F.col("sys_cre_date").isNotNull())
     c = c.select("cmp_id", "sid", norm_text("regarding").alias("regarding"), "sys_cre_date")
-    w = Window.partitionBy("sid", "regarding").orderBy("sys_cre_date", "cmp_id")
-    prev = c.select("*", F.lag("cmp_id").over(w).alias("prev_cmp_id"),
-                    F.lag("sys_cre_date").over(w).alias("prev_cre"))
+    prev = with_neighbours(c, ["sid", "regarding"], ["sys_cre_date", "cmp_id"],
+                           lag_cols=["cmp_id", "sys_cre_date"]).withColumnRenamed("prev_sys_cre_date", "prev_cre")
     gap = hours_between(F.col("sys_cre_date"), F.col("prev_cre"))
     return (prev.where(F.col("prev_cmp_id").isNotNull()
                        & (F.timestamp_diff("SECOND", F.col("prev_cre"), F.col("sys_cre_date")) <= REPEAT_WINDOW_SECONDS))

@@ -17,6 +17,7 @@ from telestrata.functions import (
     whole_days_between,
 )
 from telestrata.operators.lookups import attach_plans
+from telestrata.operators.sequences import with_neighbours
 from telestrata.operators.versions import first_version_batch, latest_per_key
 from telestrata.plans.gold import revenue_report_of, widen_subscribers
 from telestrata.plans.refresh import upsert_addresses
@@ -42,33 +43,30 @@ def versions(t: TableSet) -> DataFrame:
     return first_version_batch(allv).withColumn("t", effective_time())
 
 
+VERSION_ORDER = ["t", "batch_id", *VERSION_TIEBREAK]
+
+
 def version_order() -> list[Column]:
     """Oldest to newest."""
-    return asc_nulls_first(["t", "batch_id", *VERSION_TIEBREAK])
+    return asc_nulls_first(VERSION_ORDER)
 
 
 def newest_first() -> list[Column]:
     return desc_nulls_last(["t", "batch_id", *VERSION_TIEBREAK])
 
 
-def _by_sid() -> Window:
-    return Window.partitionBy("sid").orderBy(*version_order())
-
-
 def version_rank(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each subscriber numbered from newest (1) to oldest, repeats kept."""
-    v = raw_versions(TableSet(spark, root))
-    w = Window.partitionBy("sid").orderBy(*desc_nulls_last(["t", "batch_id", *ORDER_COLUMNS]))
-    return v.select("sid", "batch_id", "sys_upd_date", "active_flag", F.row_number().over(w).alias("rn"))
+    v = with_neighbours(raw_versions(TableSet(spark, root)), ["sid"], ["t", "batch_id", *ORDER_COLUMNS])
+    rn = (F.col("_size") - F.col("_pos") + 1).cast("int")
+    return v.select("sid", "batch_id", "sys_upd_date", "active_flag", rn.alias("rn"))
 
 
 def subscriber_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of every version: valid_from = t, valid_to = the next version's t."""
-    v = versions(TableSet(spark, root))
-    w = _by_sid()
-    nxt = F.lead("t").over(w)
-    return v.select(*SUBSCRIBER_COLUMNS, F.col("t").alias("valid_from"), nxt.alias("valid_to"),
-                    nxt.isNull().alias("is_current"), F.row_number().over(w).alias("version_no"))
+    v = with_neighbours(versions(TableSet(spark, root)), ["sid"], VERSION_ORDER, lead_cols=["t"])
+    return v.select(*SUBSCRIBER_COLUMNS, F.col("t").alias("valid_from"), F.col("next_t").alias("valid_to"),
+                    F.col("next_t").isNull().alias("is_current"), F.col("_pos").alias("version_no"))
 
 
 AS_OF = "2026-04-01 00:00:00"
@@ -94,9 +92,8 @@ def revenue_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFra
 
 
 def _with_previous(v: DataFrame, cols: list[str]) -> DataFrame:
-    w = _by_sid()
-    return v.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
-                    F.row_number().over(w).alias("_pos"))
+    """Versions with the previous version's ``cols`` (``prev_<c>``) and their position ``_pos``."""
+    return with_neighbours(v, ["sid"], VERSION_ORDER, lag_cols=cols)
 
 
 def field_change_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -167,9 +164,8 @@ def monthly_active_subscribers(spark: SparkSession, root: str, months: list[str]
     first instant and the next version's time is not; each version fans out to at most
     ``len(months)`` rows.
     """
-    v = versions(TableSet(spark, root))
-    w = _by_sid()
-    v = v.select("sid", "active_flag", "t", F.lead("t").over(w).alias("t_next"))
+    v = with_neighbours(versions(TableSet(spark, root)), ["sid"], VERSION_ORDER, lead_cols=["t"])
+    v = v.select("sid", "active_flag", "t", F.col("next_t").alias("t_next"))
     ends = F.array(*[F.struct(F.lit(m).cast("date").alias("month"),
                               F.add_months(F.lit(m).cast("date"), 1).cast("timestamp_ntz").alias("b"))
                      for m in months])

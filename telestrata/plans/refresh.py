@@ -127,10 +127,9 @@ def address_upsert(spark: SparkSession, root: str, last_batch: int | None = None
 def latest_address_version(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of each address in the change batches alone, with its number of change rows."""
     d = TableSet(spark, root).delta_address
-    w = Window.partitionBy("add_id")
-    counted = d.withColumn("versions", F.count(F.lit(1)).over(w))
-    return latest_per_key(counted, ["add_id"], desc_nulls_last(ADDRESS_ORDER)).select(
-        "add_id", "street", "ct_id", "batch_id", "versions")
+    counts = d.groupBy("add_id").agg(F.count(F.lit(1)).alias("versions"))
+    latest = latest_per_key(d, ["add_id"], desc_nulls_last(ADDRESS_ORDER))
+    return latest.join(counts, "add_id").select("add_id", "street", "ct_id", "batch_id", "versions")
 
 
 def appended_rows(spark: SparkSession, root: str, batch: int = 1) -> DataFrame:

@@ -22,3 +22,9 @@ CASES = [
 def test_complaint_jobs_match_sql(spark, sf001, odd, job, sql):
     for root in (sf001, odd):
         assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_repeat_complaints_with_split_hot_keys(spark, odd, monkeypatch):
+    from telestrata.operators import sequences
+    monkeypatch.setattr(sequences, "MAX_GROUP_ROWS", 50)
+    assert_matches_sql(c.repeat_complaints(spark, odd), odd, c.REPEAT_COMPLAINTS_SQL)

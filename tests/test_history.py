@@ -25,3 +25,10 @@ CASES = [
 def test_history_jobs_match_sql(spark, sf001, odd, job, sql):
     for root in (sf001, odd):
         assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
+def test_history_jobs_with_split_hot_keys(spark, odd, job, sql, monkeypatch):
+    from telestrata.operators import sequences
+    monkeypatch.setattr(sequences, "MAX_GROUP_ROWS", 8)
+    assert_matches_sql(job(spark, odd), odd, sql)
