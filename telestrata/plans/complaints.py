@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telestrata.functions import hours_between, month_start, norm_text, open_status, ts_literal, whole_days_between
 from telestrata.operators.lookups import address_geography, bounded_broadcast, plan_lookup
+from telestrata.operators.quantiles import exact_percentiles
 from telestrata.operators.ranking import top_k_with_ties
 from telestrata.operators.sequences import with_neighbours
 from telestrata.tables import TableSet
@@ -68,17 +69,30 @@ def closed_hours(c: DataFrame) -> DataFrame:
     """Closed complaints (normalised status 'closed', update not before creation) with resolution hours."""
     closed = c.where((norm_text("status") == "closed") & F.col("sys_upd_date").isNotNull()
                      & (F.col("sys_upd_date") >= F.col("sys_cre_date")))
-    return closed.select(norm_text("regarding").alias("regarding"),
+    micros = F.timestamp_diff("MICROSECOND", F.col("sys_cre_date"), F.col("sys_upd_date"))
+    return closed.select(norm_text("regarding").alias("regarding"), micros.alias("micros"),
                          hours_between(F.col("sys_upd_date"), F.col("sys_cre_date")).alias("hours"))
 
 
+MICROS_PER_HOUR = 3_600_000_000.0
+
+
 def complaint_resolution_time(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, exact median, exact 90th percentile and maximum resolution hours per topic."""
+    """Count, mean, exact median, exact 90th percentile and maximum resolution hours per topic.
+
+    Percentiles are exact (linear interpolation at p*(n-1)) and found by histogram refinement over
+    the integral microsecond durations, so a topic with billions of closed complaints never has to
+    be gathered in one task.
+    """
     h = closed_hours(TableSet(spark, root).complaint)
-    return (h.groupBy("regarding")
-            .agg(F.count(F.lit(1)).alias("closed"), F.avg("hours").alias("mean_hours"),
-                 F.percentile("hours", F.lit(0.5)).alias("median_hours"),
-                 F.percentile("hours", F.lit(0.9)).alias("p90_hours"), F.max("hours").alias("max_hours")))
+    stats = h.groupBy("regarding").agg(F.count(F.lit(1)).alias("closed"), F.avg("hours").alias("mean_hours"),
+                                       F.max("hours").alias("max_hours"))
+    q = exact_percentiles(h, "regarding", "micros", [0.5, 0.9])
+    pq = q.groupBy(F.col("regarding").alias("_r")).agg(
+        (F.max(F.when(F.col("p") == 0.5, F.col("value"))) / MICROS_PER_HOUR).alias("median_hours"),
+        (F.max(F.when(F.col("p") == 0.9, F.col("value"))) / MICROS_PER_HOUR).alias("p90_hours"))
+    return (stats.join(pq, F.col("regarding").eqNullSafe(F.col("_r")))
+            .select("regarding", "closed", "mean_hours", "median_hours", "p90_hours", "max_hours"))
 
 
 def staff_workload(spark: SparkSession, root: str) -> DataFrame:

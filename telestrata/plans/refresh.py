@@ -65,7 +65,8 @@ def address_versions(address: DataFrame, delta_address: DataFrame, last_batch: i
     Per address there are at most as many versions as batches, so the window below holds a bounded
     number of rows per key even for a heavily shared address.
     """
-    cands = address_candidates(address, delta_address, last_batch, first_batch)
+    # one shuffle on add_id serves both the per-batch top-1 and the interval window below
+    cands = address_candidates(address, delta_address, last_batch, first_batch).repartition("add_id")
     per_batch = latest_per_key(cands, ["add_id", "batch_id"], desc_nulls_last(["street", "ct_id"]))
     w = Window.partitionBy("add_id").orderBy("batch_id")
     return per_batch.select("add_id", "street", "ct_id", F.col("batch_id").alias("valid_from"),
