@@ -134,14 +134,19 @@ def repeat_complaints(spark: SparkSession, root: str) -> DataFrame:
     creation time and id, so one ordered pass finds it without pairing complaints; a subscriber
     with very many complaints is split into time ranges that are stitched at their seams.
     """
-    c = TableSet(spark, root).complaint
-    c = c.where(F.col("sid").isNotNull() & F.col("regarding").isNotNull() & F.col("sys_cre_date").isNotNull())
+    return repeats_of(TableSet(spark, root).complaint)
+
+
+def repeats_of(complaint: DataFrame) -> DataFrame:
+    """Repeat complaints among ``complaint`` rows (see :func:`repeat_complaints`)."""
+    c = complaint.where(F.col("sid").isNotNull() & F.col("regarding").isNotNull() & F.col("sys_cre_date").isNotNull())
     c = c.select("cmp_id", "sid", norm_text("regarding").alias("regarding"), "sys_cre_date")
     prev = with_neighbours(c, ["sid", "regarding"], ["sys_cre_date", "cmp_id"],
                            lag_cols=["cmp_id", "sys_cre_date"]).withColumnRenamed("prev_sys_cre_date", "prev_cre")
     gap = hours_between(F.col("sys_cre_date"), F.col("prev_cre"))
     return (prev.where(F.col("prev_cmp_id").isNotNull()
-                       & (F.timestamp_diff("SECOND", F.col("prev_cre"), F.col("sys_cre_date")) <= REPEAT_WINDOW_SECONDS))
+                       & (F.timestamp_diff("MICROSECOND", F.col("prev_cre"), F.col("sys_cre_date"))
+                          <= REPEAT_WINDOW_SECONDS * 1_000_000))
             .select("cmp_id", "sid", "regarding", "prev_cmp_id", gap.alias("gap_hours")))
 
 

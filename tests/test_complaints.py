@@ -28,3 +28,15 @@ def test_repeat_complaints_with_split_hot_keys(spark, odd, monkeypatch):
     from telestrata.operators import sequences
     monkeypatch.setattr(sequences, "MAX_GROUP_ROWS", 50)
     assert_matches_sql(c.repeat_complaints(spark, odd), odd, c.REPEAT_COMPLAINTS_SQL)
+
+
+def test_repeat_window_is_thirty_days_to_the_microsecond(spark):
+    from datetime import datetime, timedelta
+    t0 = datetime(2026, 1, 1)
+    rows = [(1, 7, "Billing", t0), (2, 7, "billing ", t0 + timedelta(days=30)),
+            (3, 7, "BILLING", t0 + timedelta(days=60, microseconds=1)), (4, 8, "Network", t0),
+            (5, 8, "network", t0)]
+    df = spark.createDataFrame(rows, "cmp_id long, sid long, regarding string, sys_cre_date timestamp_ntz")
+
+    got = {r["cmp_id"]: r["prev_cmp_id"] for r in c.repeats_of(df).collect()}
+    assert got == {2: 1, 5: 4}
