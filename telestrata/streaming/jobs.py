@@ -182,44 +182,75 @@ def _envelope(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _report_delta(report: DataFrame, sign: int) -> DataFrame:
+    return report.select("Country", (F.col("total_subscriber") * sign).alias("total_subscriber"),
+                         (F.col("total_revenue") * sign).alias("total_revenue"))
+
+
 def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the per-country revenue report while subscriber and address changes stream in.
 
-    Both change streams are logged once per micro-batch (epoch folders, written once). After each
-    micro-batch gold is recomputed from the base tables and the logged changes - every change row
-    widened against the address version of its batch, then compacted - so an address change that
-    arrives after the subscriber rows it affects is still applied correctly. Report rows whose
-    values changed are appended to an update log; the report table holds the current values.
+    State kept in the lake: a log of both change streams (one epoch folder per micro-batch, written
+    once), the current compacted gold table and the report. Each micro-batch touches only the
+    *affected* subscribers - those in the batch plus those with any version at an address the
+    batch changes - recomputing each one's newest version from its full history, widened against the
+    address version of every row's batch. An address change arriving after the subscriber rows it
+    affects is therefore still applied exactly. The report is updated by subtracting the affected
+    subscribers' old rows and adding their new ones, so a subscriber that moves country or turns
+    inactive leaves its old row; changed report rows are appended to an update log.
     """
     t = TableSet(spark, root)
     check_lookups(t)
     lake = _lake(spark, lake_path)
-    log_path, report_path, updates_path = (f"{lake}/bronze/change_log", f"{lake}/platinum/revenue_report",
-                                           f"{lake}/platinum/revenue_report_updates")
+    log_path, gold_path = f"{lake}/bronze/change_log", f"{lake}/gold/subscriber_details"
+    report_path, updates_path = f"{lake}/platinum/revenue_report", f"{lake}/platinum/revenue_report_updates"
     empty_log = spark.createDataFrame([], _ENVELOPE)
+    if current_snapshot(spark, gold_path) is None:
+        create_table(compact(gold_from_tables(t)), gold_path)
+    if current_snapshot(spark, report_path) is None:
+        create_table(revenue_report_of(read_stored(spark, gold_path)), report_path)
+    base = t.subscriber.select(*SUBSCRIBER_COLUMNS, F.lit(0).alias("batch_id"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
         append_epoch(batch, log_path, epoch)
         log = read_epochs(spark, log_path, empty_log)
-        subs = log.where(F.col("kind") == "subscriber").select(*SUBSCRIBER_COLUMNS, "batch_id")
-        addrs = log.where(F.col("kind") == "address").select("add_id", "street", "ct_id", "batch_id")
-        versions = address_versions(t.address, addrs)
-        appends = widen_changes(subs, versions, t.city, t.country, t.plan_prepaid, t.plan_postpaid).drop("batch_id")
-        report = revenue_report_of(compact(gold_from_tables(t).unionByName(appends)))
-        if current_snapshot(spark, report_path) is not None:
-            old = read_stored(spark, report_path)
-            changed = report.join(old, [report[c].eqNullSafe(old[c]) for c in report.columns], "left_anti")
-        else:
-            changed = report
-        append_epoch(changed.withColumn("epoch", F.lit(epoch)), updates_path, epoch)
-        replace_table(report, report_path)
+        history = base.unionByName(log.where(F.col("kind") == "subscriber").select(*SUBSCRIBER_COLUMNS, "batch_id"))
+        moved = batch.where(F.col("kind") == "address").select("add_id").distinct()
+        affected = (batch.where(F.col("kind") == "subscriber").select("sid")
+                    .unionByName(history.join(moved, "add_id", "left_semi").select("sid")).distinct())
+        versions = history.join(affected, "sid", "left_semi")
+        needed = versions.select("add_id").where(F.col("add_id").isNotNull()).distinct()
+        addr_log = log.where(F.col("kind") == "address").select("add_id", "street", "ct_id", "batch_id")
+        addr_versions = address_versions(t.address.join(needed, "add_id", "left_semi"),
+                                         addr_log.join(needed, "add_id", "left_semi"))
+        widened = widen_changes(versions, addr_versions, t.city, t.country, t.plan_prepaid, t.plan_postpaid)
+        new_rows = compact(widened.drop("batch_id"))
+        gold = read_stored(spark, gold_path)
+        old_rows = gold.join(affected.withColumnRenamed("sid", "subscriberid"), "subscriberid", "left_semi")
+        old_report = read_stored(spark, report_path)
+        report = (old_report.unionByName(_report_delta(revenue_report_of(old_rows), -1))
+                  .unionByName(_report_delta(revenue_report_of(new_rows), 1))
+                  .groupBy("Country")
+                  .agg(F.sum("total_subscriber").cast("bigint").alias("total_subscriber"),
+                       F.sum("total_revenue").cast("decimal(20,0)").alias("total_revenue"))
+                  .where(F.col("total_subscriber") > 0))
+        kept = gold.join(affected.withColumnRenamed("sid", "subscriberid"), "subscriberid", "left_anti")
+        replace_table(kept.unionByName(new_rows), gold_path)
+        new_report_path = replace_table(report, report_path)
+        new_report = spark.read.parquet(new_report_path)
+        changed = new_report.join(old_report, [new_report[c].eqNullSafe(old_report[c]) for c in new_report.columns],
+                                  "left_anti")
+        removed = old_report.join(new_report, old_report["Country"].eqNullSafe(new_report["Country"]), "left_anti").select(
+            "Country", F.lit(0).cast("bigint").alias("total_subscriber"),
+            F.lit(0).cast("decimal(20,0)").alias("total_revenue"))
+        append_epoch(changed.unionByName(removed).withColumn("epoch", F.lit(epoch)), updates_path, epoch)
+        batch.unpersist()
 
     stream = (_envelope(stream_parquet(spark, root, "delta_subscriber", max_files_per_trigger), "subscriber")
               .unionByName(_envelope(stream_parquet(spark, root, "delta_address", max_files_per_trigger), "address")))
     _run(stream, apply, f"{lake}/_checkpoints/revenue_report")
-    if current_snapshot(spark, report_path) is None:
-        replace_table(revenue_report_of(gold_from_tables(t)), report_path)
     return read_stored(spark, report_path)
 
 

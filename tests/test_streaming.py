@@ -61,3 +61,18 @@ def test_daily_counts_survive_restart(spark, odd, tmp_path):
         "append").parquet(os.path.join(root, "complaint.parquet"))
     again = jobs.stream_complaint_daily_counts(spark, root, lake, max_files_per_trigger=1)
     assert_matches_sql(again, odd, DAILY_SQL)
+
+
+def test_revenue_stream_with_late_addresses_and_restart(spark, odd, tmp_path):
+    root = str(tmp_path / "root")
+    # subscriber changes arrive first, in two parts; address changes arrive after all of them
+    _split_copy(spark, odd, root, "delta_subscriber", [F.col("batch_id") % 2 == 0, F.col("batch_id") % 2 == 1])
+    shutil.copy(os.path.join(odd, "delta_address.parquet"), str(tmp_path / "addr.parquet"))
+    os.remove(os.path.join(root, "delta_address.parquet"))
+    spark.read.parquet(str(tmp_path / "addr.parquet")).limit(0).write.parquet(os.path.join(root, "delta_address.parquet"))
+    lake = fresh_folder(spark, "test-stream")
+    jobs.stream_revenue_report(spark, root, lake, max_files_per_trigger=1)
+    spark.read.parquet(str(tmp_path / "addr.parquet")).write.mode("append").parquet(
+        os.path.join(root, "delta_address.parquet"))
+    again = jobs.stream_revenue_report(spark, root, lake, max_files_per_trigger=1)
+    assert_matches_sql(again, odd, STREAM_REVENUE_SQL)
