@@ -46,9 +46,13 @@ def _subscriber_order():
 
 
 def merge_latest_subscribers(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Top-1 per sid over the current state and new change rows (newest time, batch, then columns)."""
-    rows = state.select(*SUBSCRIBER_COLUMNS, "batch_id").unionByName(changes.select(*SUBSCRIBER_COLUMNS, "batch_id"))
-    return latest_per_key(rows.withColumn("_t", effective_time()), ["sid"], _subscriber_order()).drop("_t")
+    """New current state: unchanged rows of ``state`` plus, for subscribers in ``changes``, the top-1
+    over their current row and their new change rows (newest time, batch, then columns)."""
+    touched = changes.select("sid").distinct()
+    rows = (state.join(touched, "sid", "left_semi").select(*SUBSCRIBER_COLUMNS, "batch_id")
+            .unionByName(changes.select(*SUBSCRIBER_COLUMNS, "batch_id")))
+    winners = latest_per_key(rows.withColumn("_t", effective_time()), ["sid"], _subscriber_order()).drop("_t")
+    return state.join(touched, "sid", "left_anti").select(*SUBSCRIBER_COLUMNS, "batch_id").unionByName(winners)
 
 
 def stream_latest_subscriber(spark: SparkSession, root: str, lake_path: str | None = None,
@@ -71,9 +75,12 @@ def stream_latest_subscriber(spark: SparkSession, root: str, lake_path: str | No
 # --------------------------------------------------------------------------- address upsert
 
 def merge_addresses(state: DataFrame, changes: DataFrame) -> DataFrame:
-    rows = state.select("add_id", "street", "ct_id", "batch_id").unionByName(
-        changes.select("add_id", "street", "ct_id", "batch_id"))
-    return latest_per_key(rows, ["add_id"], desc_nulls_last(ADDRESS_ORDER))
+    """Unchanged addresses plus, for changed ones, the winner over their current row and new rows."""
+    touched = changes.select("add_id").distinct()
+    rows = (state.join(touched, "add_id", "left_semi").select("add_id", "street", "ct_id", "batch_id")
+            .unionByName(changes.select("add_id", "street", "ct_id", "batch_id")))
+    winners = latest_per_key(rows, ["add_id"], desc_nulls_last(ADDRESS_ORDER))
+    return state.join(touched, "add_id", "left_anti").select("add_id", "street", "ct_id", "batch_id").unionByName(winners)
 
 
 def stream_address_upsert(spark: SparkSession, root: str, lake_path: str | None = None,
