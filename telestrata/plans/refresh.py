@@ -167,6 +167,29 @@ def compacted_gold(spark: SparkSession, root: str) -> DataFrame:
     return compact(gold_from_tables(t).unionByName(appends))
 
 
+def address_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per change batch: addresses it changes, those whose city or country name moves as a result,
+    and how many subscribers of the base table live at the moved addresses.
+
+    Address states per batch come from the same versions as the refresh (greatest batch wins, then
+    greatest street and ct_id); subscribers are counted per address before the join.
+    """
+    t = TableSet(spark, root)
+    versions = address_versions(t.address, t.delta_address)
+    geo = address_geography(versions, t.city, t.country, keep=("valid_from",))
+    w = Window.partitionBy("add_id").orderBy("valid_from")
+    steps = geo.select("add_id", F.col("valid_from").alias("batch_id"), "ct_name", "cn_name",
+                       F.lag("ct_name").over(w).alias("prev_ct"), F.lag("cn_name").over(w).alias("prev_cn"),
+                       F.lag("valid_from").over(w).alias("prev_batch")).where(F.col("batch_id") > 0)
+    moved = ~(F.col("ct_name").eqNullSafe(F.col("prev_ct")) & F.col("cn_name").eqNullSafe(F.col("prev_cn")))
+    per_address = t.subscriber.where(F.col("add_id").isNotNull()).groupBy("add_id").agg(
+        F.count(F.lit(1)).alias("_subs"))
+    j = steps.join(per_address, "add_id", "left")
+    return (j.groupBy(F.col("batch_id").cast("int").alias("batch_id"))
+            .agg(F.count(F.lit(1)).alias("changed_addresses"), F.count_if(moved).alias("moved_addresses"),
+                 F.coalesce(F.sum(F.when(moved, F.col("_subs"))), F.lit(0)).cast("bigint").alias("moved_subscribers")))
+
+
 # ---------------------------------------------------------------------------------------------
 # Stateful jobs over a lake folder
 
@@ -381,3 +404,20 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY subscriberid ORDER BY updat
            FROM filled)
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
 """
+
+ADDRESS_CHANGE_IMPACT_SQL = f"""
+WITH {_ADDRESS_CANDIDATES},
+per_batch AS (SELECT *, row_number() OVER (PARTITION BY add_id, batch_id ORDER BY street DESC NULLS LAST,
+                     ct_id DESC NULLS LAST) AS rn FROM cand),
+v AS (SELECT p.add_id, p.batch_id, ct.ct_name, cn.cn_name FROM per_batch p
+      LEFT JOIN city ct ON p.ct_id = ct.ct_id LEFT JOIN country cn ON ct.cn_id = cn.cn_id WHERE rn = 1),
+steps AS (SELECT *, lag(ct_name) OVER w AS prev_ct, lag(cn_name) OVER w AS prev_cn
+          FROM v WINDOW w AS (PARTITION BY add_id ORDER BY batch_id)),
+subs AS (SELECT add_id, count(*) AS n FROM subscriber WHERE add_id IS NOT NULL GROUP BY add_id),
+m AS (SELECT s.batch_id, NOT (s.ct_name IS NOT DISTINCT FROM s.prev_ct AND s.cn_name IS NOT DISTINCT FROM s.prev_cn)
+             AS moved, subs.n
+      FROM steps s LEFT JOIN subs ON s.add_id = subs.add_id WHERE s.batch_id > 0)
+SELECT CAST(batch_id AS INT) AS batch_id, count(*) AS changed_addresses, count(*) FILTER (WHERE moved) AS moved_addresses,
+       CAST(coalesce(sum(n) FILTER (WHERE moved), 0) AS BIGINT) AS moved_subscribers
+FROM m GROUP BY batch_id
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telestrata.functions import charge, month_start, norm_text, ts_literal, whole_days_between
+from telestrata.functions import charge, month_start, norm_text, open_status, ts_literal, whole_days_between
 from telestrata.operators.lookups import address_geography, bounded_broadcast
 from telestrata.operators.ranking import top_k_with_ties
 from telestrata.plans.gold import (
@@ -166,6 +166,27 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return m.select(F.explode(F.array(*items)).alias("c")).select("c.check_name", "c.value", "c.ok")
 
 
+def subscriber_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per subscriber for analysts: gold details, charged price, complaint and change activity.
+
+    Complaints and change rows are counted per subscriber before the joins, so a prolific
+    complainer adds one row to the join, not millions.
+    """
+    t = TableSet(spark, root)
+    gold = gold_from_tables(t)
+    comp = (t.complaint.where(F.col("sid").isNotNull()).groupBy(F.col("sid").alias("subscriberid"))
+            .agg(F.count(F.lit(1)).alias("complaints"), F.count_if(open_status()).alias("open_complaints"),
+                 F.max("sys_cre_date").alias("last_complaint")))
+    changes = (t.delta_subscriber.groupBy(F.col("sid").alias("subscriberid"))
+               .agg(F.count(F.lit(1)).alias("change_rows")))
+    j = gold.join(comp, "subscriberid", "left").join(changes, "subscriberid", "left")
+    zero = F.lit(0).cast("bigint")
+    return j.select("subscriberid", "subscribername", "country", "active_flag", charge().alias("charge"),
+                    F.coalesce("complaints", zero).alias("complaints"),
+                    F.coalesce("open_complaints", zero).alias("open_complaints"), "last_complaint",
+                    F.coalesce("change_rows", zero).alias("change_rows"))
+
+
 REVENUE_REPORT_QUERY = """
 SELECT sd.country AS Country, count(sd.subscriberid) AS total_subscriber,
        sum(coalesce(sd.pre_amount, sd.pos_amount, 0)) AS total_revenue
@@ -329,3 +350,17 @@ UNION ALL SELECT 'report_subscribers', report_subscribers, report_subscribers =
 UNION ALL SELECT 'gold_revenue', gold_revenue, NULL FROM m
 UNION ALL SELECT 'report_revenue', report_revenue, report_revenue = gold_revenue FROM m
 """
+
+SUBSCRIBER_PROFILE_SQL = f"""
+WITH {_GOLD_PLANS},
+comp AS (SELECT sid, count(*) AS complaints,
+                count(*) FILTER (WHERE lower(trim(status)) IN ('open', 'checking')) AS open_complaints,
+                max(sys_cre_date) AS last_complaint
+         FROM complaint WHERE sid IS NOT NULL GROUP BY sid),
+ch AS (SELECT sid, count(*) AS change_rows FROM delta_subscriber GROUP BY sid)
+SELECT g.subscriberid, s.name AS subscribername, g.country, g.active_flag, g.charge,
+       coalesce(comp.complaints, 0) AS complaints, coalesce(comp.open_complaints, 0) AS open_complaints,
+       comp.last_complaint, coalesce(ch.change_rows, 0) AS change_rows
+FROM gold g JOIN subscriber s ON g.subscriberid = s.sid
+LEFT JOIN comp ON g.subscriberid = comp.sid LEFT JOIN ch ON g.subscriberid = ch.sid
+"""

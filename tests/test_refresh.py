@@ -13,6 +13,7 @@ CASES = [
     (rf.gold_union_versions, rf.GOLD_UNION_VERSIONS_SQL),
     (rf.default_update_date, rf.DEFAULT_UPDATE_DATE_SQL),
     (rf.compacted_gold, rf.COMPACT_LATEST_SQL),
+    (rf.address_change_impact, rf.ADDRESS_CHANGE_IMPACT_SQL),
 ]
 
 

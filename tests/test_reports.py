@@ -16,6 +16,7 @@ CASES = [
     (r.email_domain_summary, r.EMAIL_DOMAIN_SUMMARY_SQL),
     (r.address_sharing_top, r.ADDRESS_SHARING_TOP_SQL),
     (r.report_reconciliation, r.REPORT_RECONCILIATION_SQL),
+    (r.subscriber_profile, r.SUBSCRIBER_PROFILE_SQL),
     (r.revenue_report_sql, gold.REVENUE_REPORT_SQL),
     (r.full_build, gold.REVENUE_REPORT_SQL),
     (r.gold_partitioned_export, gold.SUBSCRIBER_DETAILS_SQL),
