@@ -85,24 +85,16 @@ LINKS = [
 
 
 def link_check(child: DataFrame, column: str, parent: DataFrame, parent_key: str, label: str) -> DataFrame:
-    """NULL and dangling references of one link (anti-join: child rows pay one shuffle at most)."""
+    """NULL and dangling references of one link, in one aggregate over child rows joined to parent keys."""
     ref = F.col(column)
     is_null = ref.isNull() | (is_no_plan_text(ref) if column.endswith("plan_id") else F.lit(False))
     refs = child.select(ref.alias("ref"), is_null.alias("is_null"))
-    nulls = refs.agg(F.count_if("is_null").alias("null_refs"))
-    keys = parent.select(F.col(parent_key).alias("ref"))
-    dangling = (refs.where(~F.col("is_null")).join(keys, "ref", "left_anti")
-                .agg(F.count(F.lit(1)).alias("dangling_refs"),
-                     F.countDistinct("ref").alias("distinct_dangling")))
-    return _one_row_pair(nulls, dangling, label)
-
-
-def _one_row_pair(a: DataFrame, b: DataFrame, label: str) -> DataFrame:
-    """Side by side columns of two single-row aggregates (joined on a constant key)."""
-    a = a.withColumn("_k", F.lit(1))
-    b = b.withColumn("_k", F.lit(1))
-    return a.join(b, "_k").select(F.lit(label).alias("link"), "null_refs", "dangling_refs",
-                                  "distinct_dangling")
+    keys = parent.select(F.col(parent_key).alias("ref")).distinct().withColumn("_found", F.lit(True))
+    dangling = ~F.col("is_null") & F.col("_found").isNull()
+    return (refs.join(keys, "ref", "left")
+            .agg(F.count_if("is_null").alias("null_refs"), F.count_if(dangling).alias("dangling_refs"),
+                 F.countDistinct(F.when(dangling, F.col("ref"))).alias("distinct_dangling"))
+            .select(F.lit(label).alias("link"), "null_refs", "dangling_refs", "distinct_dangling"))
 
 
 def referential_integrity(spark: SparkSession, root: str) -> DataFrame:

@@ -140,30 +140,30 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     gold = gold_from_tables(t)
     report = revenue_report_of(gold)
-    g = gold.agg(F.count(F.lit(1)).alias("gold_rows"), F.count_if(is_active()).alias("active_rows"),
-                 F.sum(F.when(is_active(), charge())).alias("gold_revenue")).withColumn("_k", F.lit(1))
-    r = report.agg(F.sum("total_subscriber").alias("report_subscribers"),
-                   F.sum("total_revenue").alias("report_revenue")).withColumn("_k", F.lit(1))
-    s = t.subscriber.agg(F.count(F.lit(1)).alias("silver_rows")).withColumn("_k", F.lit(1))
-    m = s.join(g, "_k").join(r, "_k")
     dec = "decimal(20,0)"
 
-    def item(name: str, value: Column, ok: Column | None) -> Column:
-        return F.struct(F.lit(name).alias("check_name"), value.cast(dec).alias("value"),
-                        (ok if ok is not None else F.lit(None)).cast("boolean").alias("ok"))
+    def measures(df: DataFrame, items: list[tuple[str, Column]]) -> DataFrame:
+        agg = df.agg(*[e.cast(dec).alias(n) for n, e in items])
+        return agg.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("value"))
+                                              for n, _ in items])).alias("m")).select("m.*")
 
     zero = F.lit(0).cast(dec)
-    items = [
-        item("silver_rows", F.col("silver_rows"), None),
-        item("gold_rows", F.col("gold_rows"), F.col("gold_rows") == F.col("silver_rows")),
-        item("active_rows", F.col("active_rows"), None),
-        item("report_subscribers", F.coalesce("report_subscribers", zero),
-             F.coalesce("report_subscribers", zero) == F.col("active_rows")),
-        item("gold_revenue", F.coalesce("gold_revenue", zero), None),
-        item("report_revenue", F.coalesce("report_revenue", zero),
-             F.coalesce("report_revenue", zero) == F.coalesce("gold_revenue", zero)),
-    ]
-    return m.select(F.explode(F.array(*items)).alias("c")).select("c.check_name", "c.value", "c.ok")
+    values = (measures(t.subscriber, [("silver_rows", F.count(F.lit(1)))])
+              .unionByName(measures(gold, [("gold_rows", F.count(F.lit(1))), ("active_rows", F.count_if(is_active())),
+                                           ("gold_revenue", F.coalesce(F.sum(F.when(is_active(), charge())), zero))]))
+              .unionByName(measures(report, [("report_subscribers", F.coalesce(F.sum("total_subscriber"), zero)),
+                                             ("report_revenue", F.coalesce(F.sum("total_revenue"), zero))])))
+    # six rows; one global aggregate lines each measure up with its counterpart
+    v = {n: F.max(F.when(F.col("check_name") == n, F.col("value"))) for n in
+         ["silver_rows", "gold_rows", "active_rows", "report_subscribers", "gold_revenue", "report_revenue"]}
+    none = F.lit(None).cast("boolean")
+    checks = [("silver_rows", none), ("gold_rows", v["gold_rows"] == v["silver_rows"]), ("active_rows", none),
+              ("report_subscribers", v["report_subscribers"] == v["active_rows"]), ("gold_revenue", none),
+              ("report_revenue", v["report_revenue"] == v["gold_revenue"])]
+    wide = values.agg(*[v[n].alias(n) for n, _ in checks], *[ok.alias(f"ok_{n}") for n, ok in checks])
+    return wide.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("value"),
+                                                    F.col(f"ok_{n}").alias("ok")) for n, _ in checks])).alias("c")
+                       ).select("c.check_name", "c.value", "c.ok")
 
 
 def subscriber_profile(spark: SparkSession, root: str) -> DataFrame:
