@@ -56,11 +56,23 @@ def gold_from_tables(t: TableSet) -> DataFrame:
     return widen_subscribers(t.subscriber, t.address, t.city, t.country, t.plan_prepaid, t.plan_postpaid)
 
 
-def subscriber_details(spark: SparkSession, root: str) -> DataFrame:
-    """Gold subscriber details: one row per subscriber, any flag, with geography and both plans."""
+def _publish(df: DataFrame, path: str | None) -> DataFrame:
+    """Replace the stored table at ``path`` with ``df`` and return it read back (``df`` if no path)."""
+    if path is None:
+        return df
+    from telestrata.sources.files import read_stored, replace_table
+    replace_table(df, path)
+    return read_stored(df.sparkSession, path)
+
+
+def subscriber_details(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Gold subscriber details: one row per subscriber, any flag, with geography and both plans.
+
+    Lookup keys are checked first; with ``table_path`` the result replaces the stored gold table.
+    """
     t = TableSet(spark, root)
     check_lookups(t)
-    return gold_from_tables(t)
+    return _publish(gold_from_tables(t), table_path)
 
 
 def complaint_details_of(complaint: DataFrame, subscriber: DataFrame) -> DataFrame:
@@ -73,10 +85,13 @@ def complaint_details_of(complaint: DataFrame, subscriber: DataFrame) -> DataFra
                     F.col("sys_upd_date").alias("com_upd_date"), "status"))
 
 
-def complaint_details(spark: SparkSession, root: str) -> DataFrame:
-    """Gold complaint details; complaints whose subscriber is NULL or unknown are dropped."""
+def complaint_details(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Gold complaint details; complaints whose subscriber is NULL or unknown are dropped.
+
+    With ``table_path`` the result replaces the stored gold table.
+    """
     t = TableSet(spark, root)
-    return complaint_details_of(t.complaint, t.subscriber)
+    return _publish(complaint_details_of(t.complaint, t.subscriber), table_path)
 
 
 def revenue_report_of(gold: DataFrame) -> DataFrame:
@@ -91,9 +106,12 @@ def revenue_report_of(gold: DataFrame) -> DataFrame:
                  F.sum(charge()).alias("total_revenue")))
 
 
-def revenue_report(spark: SparkSession, root: str) -> DataFrame:
-    """Active subscribers and plan revenue per country, from the gold table built from ``root``."""
-    return revenue_report_of(gold_from_tables(TableSet(spark, root)))
+def revenue_report(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Active subscribers and plan revenue per country, from the gold table built from ``root``.
+
+    With ``table_path`` the result replaces the stored platinum table.
+    """
+    return _publish(revenue_report_of(gold_from_tables(TableSet(spark, root))), table_path)
 
 
 def active_subscribers(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from telestrata.functions import blank_to_null, conformed_bigint, conformed_timestamp, desc_nulls_last
 from telestrata.operators.versions import latest_per_key
+from telestrata.session import fresh_folder
+from telestrata.sources.files import read_stored, replace_table
 from telestrata.tables import SUBSCRIBER_COLUMNS, TableSet
 
 TYPED = {"sid": "bigint", "mob": "bigint", "sys_cre_date": "timestamp", "sys_upd_date": "timestamp"}
@@ -48,21 +50,34 @@ def typed_subscriber(df: DataFrame) -> DataFrame:
                      *[c for c in df.columns if c == "load_id"])
 
 
-def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze rows of every load whose values all conform, with declared types and their load_id."""
-    checked = with_conformance(TableSet(spark, root).bronze_subscriber)
-    return typed_subscriber(checked.where(F.col("_failures") == 0))
-
-
-def conform_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine: bronze rows with a non-conforming value, the first failing column and its text."""
-    checked = with_conformance(TableSet(spark, root).bronze_subscriber).where(F.col("_failures") > 0)
+def rejects_of(bronze: DataFrame) -> DataFrame:
+    """Rows with a non-conforming value: raw sid, load_id, first failing column, its text, failures."""
+    checked = with_conformance(bronze).where(F.col("_failures") > 0)
     first = F.coalesce(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in CHECK_ORDER])
     value = F.coalesce(*[F.when(F.col(f"_bad_{c}"), F.col(c)) for c in CHECK_ORDER])
     return checked.select("sid", "load_id", first.alias("bad_column"), value.alias("bad_value"),
                           F.col("_failures").alias("failures"))
 
 
+def conform_schema(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Bronze rows of every load whose values all conform, with declared types and their load_id.
+
+    With ``quarantine_path`` the rejected rows are stored there first (see :func:`conform_rejects`).
+    """
+    bronze = TableSet(spark, root).bronze_subscriber
+    if quarantine_path:
+        replace_table(rejects_of(bronze), quarantine_path)
+    checked = with_conformance(bronze)
+    return typed_subscriber(checked.where(F.col("_failures") == 0))
+
+
+def conform_rejects(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine table of bronze rows that fail the declared types, stored and read back."""
+    path = quarantine_path or fresh_folder(spark, "quarantine")
+    replace_table(rejects_of(TableSet(spark, root).bronze_subscriber), path)
+    return read_stored(spark, path)
+
+
 def latest_load_id(bronze: DataFrame) -> str:
     """The greatest load id (text order) of a landing."""
     return bronze.agg(F.max("load_id")).first()[0]
@@ -86,10 +101,20 @@ def silver_subscriber_rows(bronze: DataFrame, load_id: str) -> tuple[DataFrame,
     return good, bad
 
 
-def bronze_to_silver(spark: SparkSession, root: str, load_id: str | None = None) -> DataFrame:
-    """Typed, cleansed silver subscriber rows of load ``load_id`` (default: the newest load)."""
+def bronze_to_silver(spark: SparkSession, root: str, load_id: str | None = None,
+                     lake_path: str | None = None) -> DataFrame:
+    """Typed, cleansed silver subscriber rows of load ``load_id`` (default: the newest load).
+
+    Writes ``silver/subscriber`` (typed columnar files) and ``quarantine/subscriber`` (rejected raw
+    rows with their load id) into the lake - a fresh one under the shared folder by default - and
+    returns the stored silver table. Only rows of the chosen load are read.
+    """
     bronze = TableSet(spark, root).bronze_subscriber
-    return silver_subscriber_rows(bronze, load_id or latest_load_id(bronze))[0]
+    good, bad = silver_subscriber_rows(bronze, load_id or latest_load_id(bronze))
+    lake = (lake_path or fresh_folder(spark, "lake")).rstrip("/")
+    replace_table(bad, f"{lake}/quarantine/subscriber")
+    replace_table(good, f"{lake}/silver/subscriber")
+    return read_stored(spark, f"{lake}/silver/subscriber")
 
 
 def bronze_latest_load(spark: SparkSession, root: str) -> DataFrame:

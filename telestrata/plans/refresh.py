@@ -119,10 +119,24 @@ def _versioned_appends(t: TableSet, address: DataFrame, first_batch: int | None
 # Jobs over the input tables
 
 
-def address_upsert(spark: SparkSession, root: str, last_batch: int | None = None) -> DataFrame:
-    """Silver address table with change batches up to ``last_batch`` (default: all) applied."""
+def address_upsert(spark: SparkSession, root: str, last_batch: int | None = None,
+                   lake_path: str | None = None) -> DataFrame:
+    """Silver address table with change batches up to ``last_batch`` (default: all) applied.
+
+    With ``lake_path`` the result replaces ``silver/address`` there (a staged snapshot, so a
+    failure leaves the previous table readable), the last applied batch is recorded in
+    ``_state/address_batches``, and the stored table is returned.
+    """
     t = TableSet(spark, root)
-    return upsert_addresses(t.address, t.delta_address, last_batch)
+    upserted = upsert_addresses(t.address, t.delta_address, last_batch)
+    if lake_path is None:
+        return upserted
+    lake = Lake(spark, lake_path)
+    replace_table(upserted, lake.table("silver", "address"))
+    applied = last_batch if last_batch is not None else t.delta_address.agg(F.max("batch_id")).first()[0]
+    append_table(spark.createDataFrame([(applied,)], "last_batch int").withColumn("applied_at", F.localtimestamp()),
+                 lake.table("_state", "address_batches"))
+    return lake.read("silver", "address")
 
 
 def latest_address_version(spark: SparkSession, root: str) -> DataFrame:

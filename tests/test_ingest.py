@@ -35,3 +35,15 @@ def test_conformance_rules_on_hand_made_text(spark):
     df = spark.createDataFrame(rows, "sid string, mob string, sys_cre_date string, sys_upd_date string")
     out = {r["sid"]: r["_failures"] for r in ingest.with_conformance(df).collect()}
     assert out == {"1": 0, " 2": 3, "+3": 2, "4": 1, "99999999999999999999": 2}
+
+
+def test_bronze_to_silver_writes_silver_and_quarantine(spark, odd):
+    from telestrata.session import fresh_folder
+    from telestrata.sources.files import read_stored
+    lake = fresh_folder(spark, "test-lake")
+    silver = ingest.bronze_to_silver(spark, odd, lake_path=lake)
+    assert_matches_sql(silver, odd, ingest.BRONZE_TO_SILVER_SQL)
+    bad = read_stored(spark, f"{lake}/quarantine/subscriber")
+    latest = spark.read.parquet(f"{odd}/bronze_subscriber.parquet").agg(F.max("load_id")).first()[0]
+    assert bad.where(F.col("load_id") != latest).count() == 0
+    assert bad.count() == ingest.conform_rejects(spark, odd).where(F.col("load_id") == latest).count()

@@ -83,3 +83,13 @@ def test_hand_made_versions(spark):
     assert out[2]["emailid"] is None
     assert out[3]["update_date"] == datetime(1970, 1, 1)
     assert out[4]["active_flag"] == "I"
+
+
+def test_address_upsert_stores_and_records(spark, odd):
+    lake = fresh_folder(spark, "test-lake")
+    first = rf.address_upsert(spark, odd, 10, lake)
+    assert_matches_sql(first, odd, rf.ADDRESS_UPSERT_SQL.replace("FROM cand)", "FROM cand WHERE batch_id <= 10)"))
+    again = rf.address_upsert(spark, odd, None, lake)
+    assert_matches_sql(again, odd, rf.ADDRESS_UPSERT_SQL)
+    state = rf.Lake(spark, lake).read("_state", "address_batches").select("last_batch").collect()
+    assert sorted(r[0] for r in state) == [10, 26]
