@@ -310,9 +310,11 @@ def incremental_append(spark: SparkSession, root: str, batch: int = 1, lake_path
     t = TableSet(spark, root)
     lake = Lake(spark, lake_path or fresh_folder(spark, "lake"))
     _ensure_base(lake, t)
+    applied = lake.committed()[0]
     silver = lake.read("silver", "address")
-    replace_table(upsert_addresses(silver, t.delta_address.where(F.col("batch_id") == batch)),
-                  lake.table("silver", "address"))
+    # every address batch up to ``batch`` not applied yet, so silver holds the state after ``batch``
+    pending = t.delta_address.where((F.col("batch_id") <= batch) & ~F.col("batch_id").isin(list(applied) or [-1]))
+    replace_table(upsert_addresses(silver, pending), lake.table("silver", "address"))
     address = lake.read("silver", "address")
     changes = t.delta_subscriber.where(F.col("batch_id") == batch).drop("batch_id")
     rows = widen_subscribers(changes, address, t.city, t.country, t.plan_prepaid, t.plan_postpaid)

@@ -150,7 +150,9 @@ CSV_COMMON = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-CSV_WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quoteAll": "false"}
+# Files are capped in rows because multi-line reading cannot split a file across tasks.
+CSV_WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quoteAll": "false",
+             "maxRecordsPerFile": "1000000"}
 CSV_READ = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 

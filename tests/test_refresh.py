@@ -93,3 +93,11 @@ def test_address_upsert_stores_and_records(spark, odd):
     assert_matches_sql(again, odd, rf.ADDRESS_UPSERT_SQL)
     state = rf.Lake(spark, lake).read("_state", "address_batches").select("last_batch").collect()
     assert sorted(r[0] for r in state) == [10, 26]
+
+
+def test_incremental_append_of_a_later_batch_applies_earlier_addresses(spark, odd):
+    lake = fresh_folder(spark, "test-lake")
+    rows = rf.incremental_append(spark, odd, 5, lake)
+    expected = rf.INCREMENTAL_APPEND_SQL.replace("batch_id <= 1", "batch_id <= 5").replace(
+        "WHERE batch_id = 1", "WHERE batch_id = 5")
+    assert_matches_sql(rows, odd, expected)
