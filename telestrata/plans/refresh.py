@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telestrata.functions import DEFAULT_UPDATE_TS, desc_nulls_last, ts_literal
-from telestrata.operators.lookups import address_geography, attach_plans
+from telestrata.operators.lookups import address_geography, attach_plans, bounded_broadcast
 from telestrata.operators.versions import latest_per_key
 from telestrata.plans.gold import (
     GOLD_COLUMNS, check_lookups, gold_from_tables, revenue_report_of, widen_subscribers,
@@ -104,6 +104,22 @@ def compact(gold: DataFrame) -> DataFrame:
     return latest_per_key(filled, ["subscriberid"], order)
 
 
+# Largest number of touched subscribers whose ids are broadcast to filter gold without a shuffle.
+TOUCHED_BROADCAST_ROWS = 2_000_000
+
+
+def merge_compacted(gold: DataFrame, appends: DataFrame) -> DataFrame:
+    """Compaction of ``gold`` plus ``appends`` when ``gold`` is already compacted.
+
+    Only subscribers with new versions are re-ranked; the other rows pass through a (broadcast,
+    when the touched set is small enough) anti-join, so gold is scanned and rewritten but not sorted.
+    """
+    touched = bounded_broadcast(appends.select("subscriberid").distinct(), TOUCHED_BROADCAST_ROWS)
+    kept = gold.join(touched, "subscriberid", "left_anti")
+    reranked = compact(gold.join(touched, "subscriberid", "left_semi").unionByName(appends))
+    return kept.select(*GOLD_COLUMNS).unionByName(reranked)
+
+
 def _versioned_appends(t: TableSet, address: DataFrame, first_batch: int | None = None,
                        last_batch: int | None = None) -> DataFrame:
     changes = t.delta_subscriber
@@ -230,23 +246,26 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return current_snapshot(self.spark, self.table(layer, name)) is not None
 
-    def committed(self) -> tuple[set[int], str, str]:
-        """Applied batches and the gold and silver-address snapshots of the last commit."""
+    def committed(self) -> tuple[set[int], str, str, bool]:
+        """Applied batches, the gold and silver-address snapshots of the last commit, and whether that
+        gold snapshot is compacted (one row per subscriber)."""
         gold = current_snapshot(self.spark, self.table("gold", "subscriber_details"))
         silver = current_snapshot(self.spark, self.table("silver", "address"))
         if not self.exists("_state", "applied_batches"):
-            return set(), gold, silver
+            return set(), gold, silver, False
         rows = self.read("_state", "applied_batches").collect()
         last = max(rows, key=lambda r: (r["commit_seq"], r["batch_id"]))
-        return {r["batch_id"] for r in rows}, last["gold_snapshot"], last["silver_snapshot"]
+        return ({r["batch_id"] for r in rows}, last["gold_snapshot"], last["silver_snapshot"],
+                bool(last["compacted"]))
 
-    def record_batches(self, batches: list[int], gold_snapshot: str, silver_snapshot: str) -> None:
+    def record_batches(self, batches: list[int], gold_snapshot: str, silver_snapshot: str,
+                       compacted: bool) -> None:
         seq = 0
         if self.exists("_state", "applied_batches"):
             seq = self.read("_state", "applied_batches").agg(F.max("commit_seq")).first()[0] + 1
         rows = self.spark.createDataFrame(
-            [(b, seq, gold_snapshot, silver_snapshot) for b in batches],
-            "batch_id int, commit_seq int, gold_snapshot string, silver_snapshot string")
+            [(b, seq, gold_snapshot, silver_snapshot, compacted) for b in batches],
+            "batch_id int, commit_seq int, gold_snapshot string, silver_snapshot string, compacted boolean")
         append_table(rows, self.table("_state", "applied_batches"))
 
 
@@ -278,7 +297,7 @@ def refresh(spark: SparkSession, root: str, lake_path: str, through: int | None
     t = TableSet(spark, root)
     lake = Lake(spark, lake_path)
     _ensure_base(lake, t)
-    applied, gold_snap, silver_snap = lake.committed()
+    applied, gold_snap, silver_snap, compacted = lake.committed()
     pending = _pending_batches(t, applied, through)
     step = batches_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), step):
@@ -288,9 +307,11 @@ def refresh(spark: SparkSession, root: str, lake_path: str, through: int | None
         appends = (_versioned_appends(t, silver, group[0], group[-1])
                    .where(F.col("batch_id").isin(group)).drop("batch_id"))
         new_address = upsert_addresses(silver, t.delta_address.where(F.col("batch_id").isin(group)))
-        gold_snap = replace_table(compact(gold.unionByName(appends)), lake.table("gold", "subscriber_details"))
+        new_gold = merge_compacted(gold, appends) if compacted else compact(gold.unionByName(appends))
+        gold_snap = replace_table(new_gold, lake.table("gold", "subscriber_details"))
         silver_snap = replace_table(new_address, lake.table("silver", "address"))
-        lake.record_batches(group, gold_snap, silver_snap)
+        lake.record_batches(group, gold_snap, silver_snap, True)
+        compacted = True
     gold = spark.read.parquet(gold_snap)
     if pending or not lake.exists("platinum", "revenue_report"):
         replace_table(revenue_report_of(gold), lake.table("platinum", "revenue_report"))
@@ -320,7 +341,7 @@ def incremental_append(spark: SparkSession, root: str, batch: int = 1, lake_path
     rows = widen_subscribers(changes, address, t.city, t.country, t.plan_prepaid, t.plan_postpaid)
     append_table(rows, lake.table("gold", "subscriber_details"))
     lake.record_batches([batch], current_snapshot(spark, lake.table("gold", "subscriber_details")),
-                        current_snapshot(spark, lake.table("silver", "address")))
+                        current_snapshot(spark, lake.table("silver", "address")), False)
     return rows
 
 
