@@ -91,14 +91,14 @@ def revenue_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFra
     return revenue_report_of(gold)
 
 
-def _with_previous(v: DataFrame, cols: list[str]) -> DataFrame:
+def with_previous(v: DataFrame, cols: list[str]) -> DataFrame:
     """Versions with the previous version's ``cols`` (``prev_<c>``) and their position ``_pos``."""
     return with_neighbours(v, ["sid"], VERSION_ORDER, lag_cols=cols)
 
 
 def field_change_audit(spark: SparkSession, root: str) -> DataFrame:
     """For each version after a subscriber's first, the tracked columns that changed."""
-    v = _with_previous(versions(TableSet(spark, root)), TRACKED)
+    v = with_previous(versions(TableSet(spark, root)), TRACKED)
     changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in TRACKED]))
     return v.where(F.col("_pos") > 1).select("sid", F.col("t").alias("version_time"), "batch_id",
                                              changed.alias("changed_columns"))
@@ -113,7 +113,7 @@ def plan_migrations(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     v = attach_plans(versions(t), t.plan_prepaid, t.plan_postpaid).withColumn(
         "holding", _holding(F.col("has_pre"), F.col("has_post")))
-    v = _with_previous(v, ["holding"])
+    v = with_previous(v, ["holding"])
     moves = v.where(F.col("prev_holding").isNotNull() & (F.col("prev_holding") != F.col("holding")))
     return (moves.groupBy(F.col("prev_holding").alias("from_holding"), F.col("holding").alias("to_holding"))
             .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("sid").alias("subscribers")))
@@ -121,7 +121,7 @@ def plan_migrations(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_events_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Deactivations ('A' to anything else) and reactivations per month of the newer version."""
-    v = _with_previous(versions(TableSet(spark, root)), ["active_flag"]).where(F.col("_pos") > 1)
+    v = with_previous(versions(TableSet(spark, root)), ["active_flag"]).where(F.col("_pos") > 1)
     now_a = F.coalesce(F.col("active_flag") == "A", F.lit(False))
     was_a = F.coalesce(F.col("prev_active_flag") == "A", F.lit(False))
     events = v.select(month_start("t").alias("month"), (was_a & ~now_a).alias("d"), (~was_a & now_a).alias("r"))
