@@ -233,7 +233,10 @@ def gold_partitioned_export(spark: SparkSession, root: str, export_path: str | N
     schema = gold.schema
     name = table_name or "gold_subscriber_details_by_country"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "country")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")  # an external table: only its catalog entry goes
     spark.sql(f"CREATE TABLE {name} ({columns}, country string) USING parquet "
               f"PARTITIONED BY (country) LOCATION '{snapshot}'")
     spark.catalog.recoverPartitions(name)

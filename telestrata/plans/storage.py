@@ -94,6 +94,8 @@ def register_table(spark: SparkSession, database: str, name: str, table_path: st
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     full = f"{database}.{name}"
     if spark.catalog.tableExists(full):
+        if spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{full} is a managed table; refusing to repoint it")
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{live}'")
         spark.catalog.refreshTable(full)
     else:
