@@ -4,7 +4,9 @@ Every job reads its change table as a stream, keeps its progress (and any aggreg
 checkpoint folder, and writes through ``foreachBatch`` into stored tables. Each micro-batch's write
 is idempotent - a top-1 merge, a key replace, or an epoch folder that is written once - so a restart
 after a failure replays at most the last micro-batch without double counting. Results do not depend
-on arrival order or on how rows are split into micro-batches.
+on arrival order or on how rows are split into micro-batches. By default a job processes what has
+arrived and returns its result table; with ``processing_time`` it keeps running in the background
+and the returned table is read at call time.
 """
 
 from __future__ import annotations
@@ -26,13 +28,19 @@ from telestrata.sources.streams import append_epoch, read_epochs, stream_parquet
 from telestrata.tables import SUBSCRIBER_COLUMNS, TableSet
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, query_name: str | None = None) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(stream: DataFrame, handler, checkpoint: str, processing_time: str | None = None,
+         output_mode: str = "append") -> None:
+    """Run a ``foreachBatch`` query from ``checkpoint``.
+
+    By default it processes everything available now and stops; with ``processing_time`` (for
+    example ``"1 minute"``) it keeps running in the background (see ``spark.streams.active``).
+    """
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
+    if processing_time:
+        writer.trigger(processingTime=processing_time).start()
+        return
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _lake(spark: SparkSession, lake_path: str | None) -> str:
@@ -56,7 +64,8 @@ def merge_latest_subscribers(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_latest_subscriber(spark: SparkSession, root: str, lake_path: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             processing_time: str | None = None) -> DataFrame:
     """Keep a current-state subscriber table up to date from the streamed change rows."""
     lake = _lake(spark, lake_path)
     state_path = f"{lake}/current/subscriber"
@@ -68,7 +77,7 @@ def stream_latest_subscriber(spark: SparkSession, root: str, lake_path: str | No
         replace_table(merge_latest_subscribers(read_stored(spark, state_path), batch), state_path)
 
     _run(stream_parquet(spark, root, "delta_subscriber", max_files_per_trigger), upsert,
-         f"{lake}/_checkpoints/latest_subscriber")
+         f"{lake}/_checkpoints/latest_subscriber", processing_time)
     return read_stored(spark, state_path).select(*SUBSCRIBER_COLUMNS)
 
 
@@ -84,7 +93,8 @@ def merge_addresses(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_address_upsert(spark: SparkSession, root: str, lake_path: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          processing_time: str | None = None) -> DataFrame:
     """Apply streamed address change rows to the silver address table."""
     lake = _lake(spark, lake_path)
     state_path = f"{lake}/silver/address"
@@ -96,14 +106,15 @@ def stream_address_upsert(spark: SparkSession, root: str, lake_path: str | None
         replace_table(merge_addresses(read_stored(spark, state_path), batch), state_path)
 
     _run(stream_parquet(spark, root, "delta_address", max_files_per_trigger), upsert,
-         f"{lake}/_checkpoints/address_upsert")
+         f"{lake}/_checkpoints/address_upsert", processing_time)
     return read_stored(spark, state_path).select("add_id", "street", "ct_id")
 
 
 # --------------------------------------------------------------------------- complaint day counts
 
 def stream_complaint_daily_counts(spark: SparkSession, root: str, lake_path: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None,
+                                  processing_time: str | None = None) -> DataFrame:
     """Complaints and open complaints per day and topic, counted as complaints stream in.
 
     A streaming aggregation in update mode keeps one state row per (day, topic); no watermark drops
@@ -126,9 +137,7 @@ def stream_complaint_daily_counts(spark: SparkSession, root: str, lake_path: str
                         "left_anti")
         replace_table(keep.unionByName(batch), out_path)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{lake}/_checkpoints/complaint_daily_counts"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _run(counts, upsert, f"{lake}/_checkpoints/complaint_daily_counts", processing_time, output_mode="update")
     if current_snapshot(spark, out_path) is None:
         return spark.createDataFrame([], "day date, regarding string, complaints bigint, open bigint")
     return read_stored(spark, out_path)
@@ -148,7 +157,8 @@ def change_verdicts(changes: DataFrame) -> DataFrame:
 
 
 def stream_change_quarantine(spark: SparkSession, root: str, lake_path: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             processing_time: str | None = None) -> DataFrame:
     """Validate streamed change rows: good rows go downstream, bad ones to quarantine with a reason."""
     lake = _lake(spark, lake_path)
     passed, quarantined = f"{lake}/silver/delta_subscriber_passed", f"{lake}/quarantine/delta_subscriber"
@@ -160,7 +170,7 @@ def stream_change_quarantine(spark: SparkSession, root: str, lake_path: str | No
         v.unpersist()
 
     stream = stream_parquet(spark, root, "delta_subscriber", max_files_per_trigger)
-    _run(stream, route, f"{lake}/_checkpoints/change_quarantine")
+    _run(stream, route, f"{lake}/_checkpoints/change_quarantine", processing_time)
     empty = spark.createDataFrame([], stream.schema)
     good = read_epochs(spark, passed, empty).select(
         "sid", "batch_id", "sys_upd_date", F.lit("pass").alias("verdict"), F.lit(None).cast("string").alias("reason"))
@@ -195,7 +205,8 @@ def _report_delta(report: DataFrame, sign: int) -> DataFrame:
 
 
 def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          processing_time: str | None = None) -> DataFrame:
     """Maintain the per-country revenue report while subscriber and address changes stream in.
 
     State kept in the lake: a log of both change streams (one epoch folder per micro-batch, written
@@ -257,7 +268,7 @@ def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None
 
     stream = (_envelope(stream_parquet(spark, root, "delta_subscriber", max_files_per_trigger), "subscriber")
               .unionByName(_envelope(stream_parquet(spark, root, "delta_address", max_files_per_trigger), "address")))
-    _run(stream, apply, f"{lake}/_checkpoints/revenue_report")
+    _run(stream, apply, f"{lake}/_checkpoints/revenue_report", processing_time)
     return read_stored(spark, report_path)
 
 

@@ -76,3 +76,16 @@ def test_revenue_stream_with_late_addresses_and_restart(spark, odd, tmp_path):
         os.path.join(root, "delta_address.parquet"))
     again = jobs.stream_revenue_report(spark, root, lake, max_files_per_trigger=1)
     assert_matches_sql(again, odd, STREAM_REVENUE_SQL)
+
+
+def test_background_trigger_keeps_running_until_stopped(spark, odd):
+    lake = fresh_folder(spark, "test-stream")
+    jobs.stream_address_upsert(spark, odd, lake, processing_time="1 second")
+    running = [q for q in spark.streams.active]
+    assert running
+    for q in running:
+        q.processAllAvailable()
+        q.stop()
+    from telestrata.sources.files import read_stored
+    state = read_stored(spark, f"{lake}/silver/address").select("add_id", "street", "ct_id")
+    assert_matches_sql(state, odd, ADDRESS_UPSERT_SQL)
