@@ -73,6 +73,19 @@ def assert_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> None:
             raise ValueError(f"lookup table {name} repeats key {key}={dup[0][0]!r}")
 
 
+def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` with NULL-key rows kept out of the shuffle.
+
+    NULL keys never match, yet a shuffle join would still send them all to one reducer; here they
+    bypass the join and get NULL lookup columns, so a large share of NULL keys costs nothing.
+    """
+    extra = [f for f in right.schema.fields if f.name != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)
+
+
 def address_geography(address: DataFrame, city: DataFrame, country: DataFrame,
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Address rows with their city and country: add_id, street, ct_id, ct_name, cn_id, cn_name.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telestrata.functions import hours_between, month_start, norm_text, open_status, ts_literal, whole_days_between
-from telestrata.operators.lookups import address_geography, bounded_broadcast, plan_lookup
+from telestrata.operators.lookups import address_geography, bounded_broadcast, left_join_on_key, plan_lookup
 from telestrata.operators.quantiles import exact_percentiles
 from telestrata.operators.ranking import top_k_with_ties
 from telestrata.operators.sequences import with_neighbours
@@ -22,7 +22,7 @@ from telestrata.tables import TableSet
 
 def _subscriber_country(t: TableSet) -> DataFrame:
     geo = address_geography(t.address, t.city, t.country).select("add_id", F.col("cn_name").alias("country"))
-    return t.subscriber.select("sid", "add_id").join(geo, "add_id", "left").select("sid", "country")
+    return left_join_on_key(t.subscriber.select("sid", "add_id"), geo, "add_id").select("sid", "country")
 
 
 def complaint_status_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -185,8 +185,8 @@ def complaint_details_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Each complaint of a known subscriber with agent name, subscriber country and normalised text."""
     t = TableSet(spark, root)
     geo = address_geography(t.address, t.city, t.country).select("add_id", F.col("cn_name").alias("country"))
-    subs = (t.subscriber.select("sid", F.col("name").alias("subscriber_name"), "add_id")
-            .join(geo, "add_id", "left").drop("add_id"))
+    subs = left_join_on_key(t.subscriber.select("sid", F.col("name").alias("subscriber_name"), "add_id"),
+                            geo, "add_id").drop("add_id")
     staff = bounded_broadcast(t.staff.select("staff_id", F.col("name").alias("staff_name")))
     j = t.complaint.join(subs, "sid").join(staff, "staff_id", "left")
     status = norm_text("status")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestrata.functions import month_start, norm_text
-from telestrata.operators.lookups import address_geography, bounded_broadcast
+from telestrata.operators.lookups import address_geography, bounded_broadcast, left_join_on_key
 from telestrata.operators.sketches import misra_gries
 from telestrata.plans.complaints import closed_hours
 from telestrata.tables import TableSet
@@ -87,7 +87,7 @@ def stratified_subscriber_sample(spark: SparkSession, root: str, fraction: float
     """
     t = TableSet(spark, root)
     geo = address_geography(t.address, t.city, t.country).select("add_id", F.col("cn_name").alias("country"))
-    pop = t.subscriber.where(F.col("active_flag") == "A").select("sid", "add_id").join(geo, "add_id", "left")
+    pop = left_join_on_key(t.subscriber.where(F.col("active_flag") == "A").select("sid", "add_id"), geo, "add_id")
     u = F.pmod(F.xxhash64(F.lit(seed), "sid"), F.lit(2 ** 53)).cast("double") / F.lit(float(2 ** 53))
     return pop.where(u < F.lit(fraction)).select("sid", "country")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from telestrata.functions import charge
 from telestrata.operators.lookups import (
-    address_geography, assert_unique_keys, attach_plans, bounded_broadcast,
+    address_geography, assert_unique_keys, attach_plans, bounded_broadcast, left_join_on_key,
 )
 from telestrata.tables import TableSet
 
@@ -42,7 +42,7 @@ def widen_subscribers(subscriber: DataFrame, address: DataFrame, city: DataFrame
                       prepaid: DataFrame, postpaid: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Subscriber rows widened to the 14 gold columns (plus ``extra`` subscriber columns kept as is)."""
     geo = address_geography(address, city, country).select("add_id", "street", "ct_name", "cn_name")
-    widened = attach_plans(subscriber.join(geo, "add_id", "left"), prepaid, postpaid)
+    widened = attach_plans(left_join_on_key(subscriber, geo, "add_id"), prepaid, postpaid)
     return widened.select(
         F.col("sid").alias("subscriberid"), F.col("name").alias("subscribername"),
         F.col("mob").alias("contactnumber"), F.col("email").alias("emailid"),
@@ -125,8 +125,8 @@ def subscriber_geography(spark: SparkSession, root: str) -> DataFrame:
     ad = t.address.select("add_id", F.col("street"), F.col("ct_id"), F.lit(True).alias("_ad"))
     ct = bounded_broadcast(t.city.select("ct_id", "ct_name", "cn_id", F.lit(True).alias("_ct")))
     cn = bounded_broadcast(t.country.select("cn_id", "cn_name", F.lit(True).alias("_cn")))
-    df = (t.subscriber.select("sid", "add_id")
-          .join(ad, "add_id", "left").join(ct, "ct_id", "left").join(cn, "cn_id", "left"))
+    df = (left_join_on_key(t.subscriber.select("sid", "add_id"), ad, "add_id")
+          .join(ct, "ct_id", "left").join(cn, "cn_id", "left"))
     broken = (F.when(F.col("_ad").isNull(), "address")
               .when(F.col("_ct").isNull(), "city")
               .when(F.col("_cn").isNull(), "country"))

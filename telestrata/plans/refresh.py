@@ -84,7 +84,11 @@ def widen_changes(changes: DataFrame, versions: DataFrame, city: DataFrame, coun
         F.col("add_id").alias("_add_id"), "street", "ct_name", "cn_name", "valid_from", "valid_to")
     cond = ((changes["add_id"] == geo["_add_id"]) & (geo["valid_from"] <= changes["batch_id"])
             & (geo["valid_to"].isNull() | (changes["batch_id"] < geo["valid_to"])))
-    joined = changes.join(geo, cond, "left")
+    # change rows without an address skip the shuffle join (see left_join_on_key)
+    keyed = changes.where(F.col("add_id").isNotNull())
+    joined = keyed.join(geo, cond, "left").unionByName(
+        changes.where(F.col("add_id").isNull()).select(
+            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in geo.schema.fields]))
     widened = attach_plans(joined, prepaid, postpaid)
     return widened.select(
         F.col("sid").alias("subscriberid"), F.col("name").alias("subscribername"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestrata.functions import charge, month_start, norm_text, open_status, ts_literal, whole_days_between
-from telestrata.operators.lookups import address_geography, bounded_broadcast
+from telestrata.operators.lookups import address_geography, bounded_broadcast, left_join_on_key
 from telestrata.operators.ranking import top_k_with_ties
 from telestrata.plans.gold import (
     GOLD_COLUMNS, check_lookups, complaint_details_of, gold_from_tables, revenue_report_of,
@@ -91,7 +91,7 @@ def dual_plan_subscribers(spark: SparkSession, root: str) -> DataFrame:
 
 def _subscriber_country(t: TableSet, cols: list[str]) -> DataFrame:
     geo = address_geography(t.address, t.city, t.country).select("add_id", F.col("cn_name").alias("country"))
-    return t.subscriber.select("add_id", *cols).join(geo, "add_id", "left")
+    return left_join_on_key(t.subscriber.select("add_id", *cols), geo, "add_id")
 
 
 def new_subscribers_by_month(spark: SparkSession, root: str) -> DataFrame:
