@@ -9,6 +9,8 @@ NULL key) holds a large share of the rows.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ BROADCAST_MAX_ROWS = 200_000
 
 # Results of size and key checks, keyed by the plan and the exact input files (path, length,
 # modification time), so a check runs once per version of its input within a driver process.
-_CHECKED: dict[tuple, object] = {}
+_CHECKED: OrderedDict[tuple, object] = OrderedDict()
+_CHECKED_MAX = 4096
 
 
 def _input_signature(df: DataFrame) -> tuple | None:
@@ -39,9 +42,13 @@ def _memo(df: DataFrame, kind: str, compute):
     if sig is None:
         return compute()
     key = (kind, sig)
-    if key not in _CHECKED:
-        _CHECKED[key] = compute()
-    return _CHECKED[key]
+    if key in _CHECKED:
+        _CHECKED.move_to_end(key)
+        return _CHECKED[key]
+    value = _CHECKED[key] = compute()
+    if len(_CHECKED) > _CHECKED_MAX:
+        _CHECKED.popitem(last=False)
+    return value
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
