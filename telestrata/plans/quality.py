@@ -104,21 +104,28 @@ def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column of ``df``: rows, NULLs, exact distinct non-NULL values, shortest and longest text."""
-    aggs, cols = [F.count(F.lit(1)).alias("_rows")], []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        is_text = isinstance(f.dataType, T.StringType)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.countDistinct(c).alias(f"d{i}"),
-                 (F.min(F.length(c)) if is_text else F.lit(None)).cast("int").alias(f"lo{i}"),
-                 (F.max(F.length(c)) if is_text else F.lit(None)).cast("int").alias(f"hi{i}")]
-        cols.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                             F.col(f"d{i}").alias("distinct_count"), F.col(f"lo{i}").alias("min_length"),
-                             F.col(f"hi{i}").alias("max_length")))
-    return (df.agg(*aggs)
-            .select(F.col("_rows"), F.explode(F.array(*cols)).alias("p"))
-            .select(F.lit(table).alias("table_name"), "p.column_name", F.col("_rows").alias("row_count"),
-                    "p.null_count", "p.distinct_count", "p.min_length", "p.max_length"))
+    """Per column of ``df``: rows, NULLs, exact distinct non-NULL values, shortest and longest text.
+
+    Each row is unpivoted into (column, value as text) pairs and aggregated once by column; the
+    single distinct count de-duplicates (column, value) pairs in a partial aggregate before its
+    shuffle, so no per-column pass over the table is needed.
+    """
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("c"), F.col(f"`{f.name}`").cast("string").alias("v"),
+                               F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"))
+                      for f in df.schema.fields])
+    long = df.select(F.explode(pairs).alias("x")).select("x.*")
+    text_length = F.when(F.col("is_text"), F.length("v"))
+    prof = (long.groupBy("c")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("v").isNull()).alias("null_count"),
+                 F.countDistinct("v").alias("distinct_count"), F.min(text_length).cast("int").alias("min_length"),
+                 F.max(text_length).cast("int").alias("max_length")))
+    # every column gets a row, with zero counts when the table is empty
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "c string")
+    zero = F.lit(0).cast("bigint")
+    return (F.broadcast(names).join(prof, "c", "left")
+            .select(F.lit(table).alias("table_name"), F.col("c").alias("column_name"),
+                    F.coalesce("row_count", zero).alias("row_count"), F.coalesce("null_count", zero).alias("null_count"),
+                    F.coalesce("distinct_count", zero).alias("distinct_count"), "min_length", "max_length"))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -33,3 +33,11 @@ def test_violations_counted_on_hand_made_rows(spark):
     assert got[("null_key", "cn_id")] == 1
     assert got[("duplicate_key", "cn_id")] == 2
     assert got[("too_long", "cn_name")] == 1
+
+
+def test_profile_of_empty_table_lists_every_column(spark):
+    from telestrata.tables import SPECS
+    df = spark.createDataFrame([], SPECS["address"].schema)
+    rows = {r["column_name"]: r for r in q.column_profile(df, "address").collect()}
+    assert set(rows) == {"add_id", "street", "ct_id"}
+    assert all(r["row_count"] == 0 and r["distinct_count"] == 0 and r["max_length"] is None for r in rows.values())
