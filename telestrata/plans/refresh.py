@@ -112,13 +112,16 @@ def compact(gold: DataFrame) -> DataFrame:
 TOUCHED_BROADCAST_ROWS = 2_000_000
 
 
-def merge_compacted(gold: DataFrame, appends: DataFrame) -> DataFrame:
+def merge_compacted(gold: DataFrame, appends: DataFrame, touched_ids: DataFrame | None = None) -> DataFrame:
     """Compaction of ``gold`` plus ``appends`` when ``gold`` is already compacted.
 
     Only subscribers with new versions are re-ranked; the other rows pass through a (broadcast,
     when the touched set is small enough) anti-join, so gold is scanned and rewritten but not sorted.
+    ``touched_ids`` (column ``subscriberid``) may name the subscribers of ``appends`` more cheaply
+    than ``appends`` itself, e.g. straight from the raw change rows.
     """
-    touched = bounded_broadcast(appends.select("subscriberid").distinct(), TOUCHED_BROADCAST_ROWS)
+    ids = touched_ids if touched_ids is not None else appends.select("subscriberid")
+    touched = bounded_broadcast(ids.distinct(), TOUCHED_BROADCAST_ROWS)
     kept = gold.join(touched, "subscriberid", "left_anti")
     reranked = compact(gold.join(touched, "subscriberid", "left_semi").unionByName(appends))
     return kept.select(*GOLD_COLUMNS).unionByName(reranked)
@@ -311,7 +314,11 @@ def refresh(spark: SparkSession, root: str, lake_path: str, through: int | None
         appends = (_versioned_appends(t, silver, group[0], group[-1])
                    .where(F.col("batch_id").isin(group)).drop("batch_id"))
         new_address = upsert_addresses(silver, t.delta_address.where(F.col("batch_id").isin(group)))
-        new_gold = merge_compacted(gold, appends) if compacted else compact(gold.unionByName(appends))
+        if compacted:
+            ids = t.delta_subscriber.where(F.col("batch_id").isin(group)).select(F.col("sid").alias("subscriberid"))
+            new_gold = merge_compacted(gold, appends, ids)
+        else:
+            new_gold = compact(gold.unionByName(appends))
         gold_snap = replace_table(new_gold, lake.table("gold", "subscriber_details"))
         silver_snap = replace_table(new_address, lake.table("silver", "address"))
         lake.record_batches(group, gold_snap, silver_snap, True)
