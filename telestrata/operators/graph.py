@@ -2,7 +2,9 @@
 
 Nodes of the left side (e.g. subscribers) start labelled with their own id. Each round gives every
 right-side node (e.g. a contact value) the smallest label among its neighbours, then every left node
-the smallest label among its right neighbours and itself. Both steps are grouped minimums, which
+the smallest label among its right neighbours and itself, then the label of its label (pointer
+jumping, so long chains converge in logarithmically many rounds). The steps are grouped minimums
+and joins, which
 combine partially inside each task, so a right node with a huge neighbourhood costs one partial
 aggregate rather than a quadratic set of pairs. Rounds repeat until no label changes; each round's
 labels are checkpointed to the shared checkpoint folder, cutting the lineage so a lost executor
@@ -26,10 +28,16 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     while True:
         right_labels = (edges.join(labels, left).groupBy(right).agg(F.min("component").alias("component")))
         proposed = (edges.join(right_labels, right).groupBy(left).agg(F.min("component").alias("proposed")))
-        updated = (labels.join(proposed, left, "left")
-                   .select(left, F.least("component", F.coalesce("proposed", "component")).alias("component"),
-                           (F.col("proposed") < F.col("component")).alias("_changed"))).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        hooked = (labels.join(proposed, left, "left")
+                  .select(left, F.col("component").alias("_old"),
+                          F.least("component", F.coalesce("proposed", "component")).alias("component")))
+        # shortcut: a node takes its label's label too (labels are node ids of the same component),
+        # which halves label chains each round instead of moving one hop
+        parents = hooked.select(F.col(left).alias("component"), F.col("component").alias("_grand"))
+        updated = (hooked.join(parents, "component", "left")
+                   .select(left, F.least("component", F.coalesce("_grand", "component")).alias("component"), "_old")
+                   ).checkpoint()
+        changed = updated.where(F.col("component") < F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if changed == 0:
             return labels

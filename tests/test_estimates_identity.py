@@ -84,3 +84,13 @@ def test_possible_duplicates_match_sql(spark, sf001, odd):
     for root in (sf001, odd):
         assert_matches_sql(idn.possible_duplicate_subscribers(spark, root), root,
                            idn.POSSIBLE_DUPLICATE_SUBSCRIBERS_SQL)
+
+
+def test_long_chain_converges_to_smallest_id(spark):
+    # a made-up chain: subscriber i shares a number with i+1 and an e-mail with i-1
+    rows = [(i, 1000 + i // 2 * 2 if i % 2 == 0 else 1000 + (i - 1), f"e{(i + 1) // 2}@x") for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "sid long, mob long, email string")
+    from telestrata.operators.graph import connected_components
+    edges = idn.contact_edges(df)
+    got = {r[0]: r[1] for r in connected_components(edges, "sid", "contact").collect()}
+    assert set(got.values()) == {1} and len(got) == 199
