@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -21,21 +22,25 @@ def default_load_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M")
 
 
-def land_tables(frames: dict[str, DataFrame], bronze_path: str, load_id: str) -> DataFrame:
+def land_tables(frames: dict[str, DataFrame], bronze_path: str, load_id: str, parallel: int = 4) -> DataFrame:
     """Land each source DataFrame untransformed as text under ``{bronze}/{table}/load_id={id}``.
 
-    Rerunning a load id publishes a new snapshot of that load only; other loads are untouched.
-    Returns, per table, the rows and distinct keys read back from the landed text with the declared
-    types - a check that landing lost nothing.
+    Tables are landed by up to ``parallel`` concurrent Spark jobs, so small code lists do not wait
+    behind the large tables. Rerunning a load id publishes a new snapshot of that load only; other
+    loads are untouched. Returns, per table, the rows and distinct keys read back from the landed
+    text with the declared types - a check that landing lost nothing.
     """
-    counts = []
-    for name, df in frames.items():
+    def land(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         spec = SPECS[name]
         path = f"{bronze_path.rstrip('/')}/{name}/load_id={load_id}"
         replace_text_table(df.select(*spec.columns), path)
         back = read_text_table(df.sparkSession, path, spec.schema)
-        counts.append(back.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct(spec.key).alias("key_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count", "key_count"))
+        return (back.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct(spec.key).alias("key_count"))
+                .select(F.lit(name).alias("table_name"), "row_count", "key_count"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(land, frames.items()))
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
