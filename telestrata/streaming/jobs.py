@@ -244,7 +244,9 @@ def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None
         addr_versions = address_versions(t.address.join(needed, "add_id", "left_semi"),
                                          addr_log.join(needed, "add_id", "left_semi"))
         widened = widen_changes(versions, addr_versions, t.city, t.country, t.plan_prepaid, t.plan_postpaid)
-        new_rows = compact(widened.drop("batch_id"))
+        # used by both the gold rewrite and the report delta; kept for this micro-batch only
+        new_rows = compact(widened.drop("batch_id")).persist()
+        affected = affected.persist()
         gold = read_stored(spark, gold_path)
         old_rows = gold.join(affected.withColumnRenamed("sid", "subscriberid"), "subscriberid", "left_semi")
         old_report = read_stored(spark, report_path)
@@ -264,7 +266,8 @@ def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None
             "Country", F.lit(0).cast("bigint").alias("total_subscriber"),
             F.lit(0).cast("decimal(20,0)").alias("total_revenue"))
         append_epoch(changed.unionByName(removed).withColumn("epoch", F.lit(epoch)), updates_path, epoch)
-        batch.unpersist()
+        for df in (new_rows, affected, batch):
+            df.unpersist()
 
     stream = (_envelope(stream_parquet(spark, root, "delta_subscriber", max_files_per_trigger), "subscriber")
               .unionByName(_envelope(stream_parquet(spark, root, "delta_address", max_files_per_trigger), "address")))
