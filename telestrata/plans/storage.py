@@ -90,13 +90,16 @@ def staged_overwrite(spark: SparkSession, root: str, path: str | None = None) ->
     return read_stored(spark, target)
 
 
-def register_table(spark: SparkSession, database: str, name: str, table_path: str) -> None:
+def register_table(spark: SparkSession, database: str, name: str, table_path: str,
+                   database_location: str | None = None) -> None:
     """Point SQL name ``database.name`` at the live snapshot of a stored table and refresh it.
 
-    Call again after the table is replaced: the name then reads the new snapshot.
+    Call again after the table is replaced: the name then reads the new snapshot. A database that
+    does not exist yet is created at ``database_location`` (default: the session's warehouse).
     """
     live = current_snapshot(spark, table_path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     full = f"{database}.{name}"
     if spark.catalog.tableExists(full):
         if spark.catalog.getTable(full).tableType != "EXTERNAL":
@@ -116,7 +119,7 @@ def register_tables(spark: SparkSession, root: str, database: str = "silver",
     for name in SOURCE_TABLES:
         path = f"{lake}/{database}/{name}"
         replace_table(t.get(name), path)
-        register_table(spark, database, name, path)
+        register_table(spark, database, name, path, f"{lake}/_catalog/{database}.db")
         n_cols = len(spark.catalog.listColumns(f"{database}.{name}"))
         listing.append(spark.sql(f"SELECT count(*) AS row_count FROM {database}.{name}").select(
             F.lit(database).alias("database_name"), F.lit(name).alias("table_name"), "row_count",
