@@ -132,7 +132,7 @@ def repeat_complaints(spark: SparkSession, root: str) -> DataFrame:
 
     The latest earlier complaint is the previous row of the (subscriber, topic) sequence ordered by
     creation time and id, so one ordered pass finds it without pairing complaints; a subscriber
-    with very many complaints is split into time ranges that are stitched at their seams.
+    with very many complaints is split into ordered pieces that are stitched at their seams.
     """
     return repeats_of(TableSet(spark, root).complaint)
 
