@@ -19,3 +19,14 @@ def test_hot_key_split_matches_plain_window(spark):
     assert sorted(one) == list(range(1, 301))
     assert one[1]["prev_v"] is None and one[300]["next_v"] is None
     assert one[26]["prev_v"] == one[25]["v"]
+
+
+def test_hot_key_with_one_timestamp_is_still_split(spark):
+    t = datetime(2026, 1, 1)
+    rows = [(1, t, i, f"v{i:03d}") for i in range(200)] + [(2, t, 0, "a"), (2, t, 1, "b")]
+    df = spark.createDataFrame(rows, "sid long, t timestamp_ntz, b int, v string").repartition(4)
+    args = (["sid"], ["t", "b", "v"], ["v"], ["v"])
+    split = with_neighbours(df, *args, max_group_rows=20)
+    plain = with_neighbours(df, *args)
+    cols = ["sid", "b", "v", "prev_v", "next_v", "_pos", "_size"]
+    assert sorted(split.select(*cols).collect()) == sorted(plain.select(*cols).collect())
