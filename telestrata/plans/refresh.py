@@ -309,11 +309,13 @@ def refresh(spark: SparkSession, root: str, lake_path: str, through: int | None
     step = batches_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i:i + step]
-        silver = spark.read.parquet(silver_snap)
         gold = spark.read.parquet(gold_snap)
-        appends = (_versioned_appends(t, silver, group[0], group[-1])
+        # address states come from the input tables, so each change row meets the state after its
+        # own batch whatever order batches were applied in; silver address is rewritten from them
+        appends = (_versioned_appends(t, t.address, None, group[-1])
                    .where(F.col("batch_id").isin(group)).drop("batch_id"))
-        new_address = upsert_addresses(silver, t.delta_address.where(F.col("batch_id").isin(group)))
+        applied.update(group)
+        new_address = upsert_addresses(t.address, t.delta_address, max(applied))
         if compacted:
             ids = t.delta_subscriber.where(F.col("batch_id").isin(group)).select(F.col("sid").alias("subscriberid"))
             new_gold = merge_compacted(gold, appends, ids)

@@ -101,3 +101,10 @@ def test_incremental_append_of_a_later_batch_applies_earlier_addresses(spark, od
     expected = rf.INCREMENTAL_APPEND_SQL.replace("batch_id <= 1", "batch_id <= 5").replace(
         "WHERE batch_id = 1", "WHERE batch_id = 5")
     assert_matches_sql(rows, odd, expected)
+
+
+def test_refresh_after_an_out_of_order_append(spark, odd):
+    lake = fresh_folder(spark, "test-lake")
+    rf.incremental_append(spark, odd, 5, lake)
+    got = rf.refresh(spark, odd, lake)
+    assert normalise(got.collect()) == normalise(rf.compacted_gold(spark, odd).collect())
