@@ -29,6 +29,7 @@ NEIGHBOURS = 16  # kept for each vector in each layer, twice as many in the lowe
 BEAM = 32
 AUDITED = 128  # vectors of each search that are also compared with the whole shard
 RECALL = 0.995  # of the audited links that the search has to find
+SCAN = 64  # a widened beam costs as much as a look at so many rows for each of its places; then every row is looked at
 AT_ONCE = 1_024  # searches that advance together
 SLACK = 1e-4  # searches use single precision; pairs this close below the threshold are checked too
 
@@ -154,7 +155,7 @@ def near_pairs(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, thresh
             wider = []
             step = max(16, AT_ONCE * BEAM // width)
             for part in np.split(left, range(step, len(left), step)):
-                if 4 * width >= len(exact):  # a beam this wide costs more than a look at every row
+                if width > BEAM and SCAN * width >= len(exact):
                     found[part] |= single[part] @ graph.vectors.T >= threshold - SLACK
                     continue
                 rows, near = graph.search(single[part], width)
@@ -163,7 +164,7 @@ def near_pairs(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, thresh
                 found[part[asking], rows[asking, place]] = True
                 wider.append(part[hits.all(axis=1)])  # no vector beyond the threshold: some may be missing
             left, width = np.concatenate(wider) if wider else left[:0], 2 * width
-        if (found[audited] & truth).sum() >= RECALL * truth.sum() or 4 * beam >= len(exact):
+        if (found[audited] & truth).sum() >= RECALL * truth.sum() or beam >= len(exact):
             break
         beam *= 2
     asking, rows = np.nonzero(found)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telestrata.llm import bpe, language, near_vectors as vectors, packing, quality, sharding, topk, toxicity
+from telestrata.llm import bpe, language, near_documents as documents, near_vectors as vectors, packing, quality, repeats, sharding, topk, toxicity
 from telestrata.llm.samples import outside_fold
 
 
@@ -15,7 +15,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """Path of a public vocabulary file, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -48,7 +49,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; each piece with a checksum of its ids."""
-    return (packing.pack_sequences(_table(spark, root, "documents"), _vocabulary("word_bpe_49k.json"))
+    return (packing.pack_sequences(_table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
 
 
@@ -57,6 +58,11 @@ def with_language(docs: DataFrame, taught: DataFrame) -> DataFrame:
     return language.identify_languages(docs, language.fit_languages(taught), language="language", score="_share").drop("_share")
 
 
+def near_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Link documents that share three quarters of their five-word shingles, and keep one of each group."""
+    return documents.link_near_documents(_table(spark, root, "documents"))
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's toxicity; a fifth of the labels is kept out of training."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
@@ -67,6 +73,12 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", (~learnt).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove from every document the 50-byte strings that an earlier document has; a digest of what is left."""
+    return (repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's quality; a fifth of the labels is kept out of training."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
@@ -78,8 +90,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    vocabulary = _vocabulary("byte_bpe_50k.json")
-    encoded = bpe.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return (bpe.decode_ids(encoded, vocabulary)
+    path = vocabulary("byte_bpe_50k.json")
+    encoded = bpe.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), path).drop("text")
+    return (bpe.decode_ids(encoded, path)
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")))
