@@ -288,9 +288,10 @@ def keep_one(docs: DataFrame, links: DataFrame, key: str = "doc_id", text: str =
 
     Rows without a key stay: nothing tells them apart.
     """
+    links = links.select(key, "kept").checkpoint()
     dropped = links.where(F.col(key).isNotNull() & ~F.col("kept")).select(key).distinct()
     repeated = links.where("kept").groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key)
     left = docs.join(bounded_broadcast(dropped, BROADCAST_KEYS), key, "left_anti")
-    again = bounded_broadcast(repeated.checkpoint(), BROADCAST_KEYS)
+    again = bounded_broadcast(repeated, BROADCAST_KEYS)
     return (left.join(again, key, "left_anti")
             .unionByName(left.join(again, key, "left_semi").dropDuplicates([key, text])).select(docs.columns))

@@ -25,7 +25,7 @@ FILTERS = 8  # of each width
 EMBEDDING = 12
 SLOTS = 1 << 18  # of the table that finds a word's embedding by its hash
 LEAST_TEXTS = 4  # rarer words share one embedding
-EPOCHS, BATCH, RATE = 6, 64, 0.01
+EPOCHS, STEPS, BATCH, RATE = 6, 600, 64, 0.01  # both at least: few texts are read more often
 CALIBRATION = 4  # every so many-th text of the sample sets thresholds instead of weights
 LEAST_OF_LANGUAGE = 20  # toxic calibration texts that a language needs for a threshold of its own
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -117,7 +117,7 @@ def _train(words: list[np.ndarray], toxic: np.ndarray, vocabulary: int, seed: in
     params = [p.astype(np.float32) for p in params]
     means, squares = ([np.zeros_like(p) for p in params] for _ in range(2))
     step = 0
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, -(-STEPS * BATCH // len(words)))):
         order = rng.permutation(len(words))
         for at in range(0, len(order), BATCH):
             batch = order[at:at + BATCH]
@@ -151,11 +151,12 @@ def _train(words: list[np.ndarray], toxic: np.ndarray, vocabulary: int, seed: in
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
-    """The logit from which on calling a text toxic gives the best F1."""
+    """The logit from which on calling a text toxic gives the best F1, without calling more texts toxic than are."""
     order = np.argsort(-logits)
     hit, called = np.cumsum((toxic * weights)[order]), np.cumsum(weights[order])
     quality = 2 * hit / (called + (toxic * weights).sum())
     quality[:-1][logits[order][1:] == logits[order][:-1]] = -1  # no cut between equal scores
+    quality[1:][called[1:] > 1.1 * (toxic * weights).sum()] = -1
     best = int(quality.argmax())
     below = logits[order][best + 1] if best + 1 < len(logits) else logits[order][best] - 1
     return float((logits[order][best] + below) / 2)
