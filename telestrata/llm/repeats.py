@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,21 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 RESULTS = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers that mostly grow by little, compressed."""
+    return zstandard.compress(np.diff(numbers, prepend=0).astype(np.int64).tobytes())
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.int64))
+
+
+def _blocks(text: str):
     """Rows (block, size, rows): record batches of about ``BLOCK_BYTES`` of text, compressed."""
+    return lambda batches: _cut(batches, text)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     task, made = TaskContext.get().partitionId(), 0
@@ -54,7 +68,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           ["block", "size", "rows"])
 
     for batch in batches:
-        starts, at = text_bytes(batch.column("_text"))[1], 0
+        starts, at = text_bytes(batch.column(text))[1], 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK_BYTES - size, "right")) - 1)
             held.append(batch.slice(at, end - at))
@@ -67,9 +81,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _unpack(rows: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+def _unpack(rows: bytes, text: str) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     table = pa.ipc.open_stream(rows).read_all().combine_chunks()
-    column = table["_text"].combine_chunks()
+    column = table[text].combine_chunks()
     return table, *text_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column)
 
 
@@ -131,11 +145,11 @@ def _prints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return names, counts > 1
 
 
-def _anchors(shortest: int, buckets: int):
+def _anchors(shortest: int, buckets: int, text: str):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                hashes = cells(*_unpack(rows.as_py())[1:], shortest)[0]
+                hashes = cells(*_unpack(rows.as_py(), text)[1:], shortest)[0]
                 out = [(bucket, block, *(x.tobytes() for x in _prints(hashes[places]))) for bucket, places in _by_bucket(hashes, buckets)]
                 yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "block", "prints", "again"), o, strict=True)) for o in out],
                                                  pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("prints", pa.binary()), ("again", pa.binary())]))
@@ -155,10 +169,10 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
 PARTS = pa.schema([("task", pa.int64()), ("block", pa.int64()), ("begins", pa.binary()), ("ends", pa.binary()), ("orders", pa.binary()), ("text", pa.binary())])
 
 
-def _repeated_cells(shortest: int, buckets: int, tasks: int):
+def _repeated_cells(shortest: int, buckets: int, tasks: int, text: str):
     def repeated_cells(blocks: pa.Table, marks: pa.Table) -> pa.Table:
-        """Cells of repeated anchors, for the task that sorts them; places that are settled here have no task."""
-        table, data, starts = _unpack(blocks["rows"][0].as_py())
+        """Cells of repeated anchors, for the task that sorts them; places that are settled here come without text."""
+        table, data, starts = _unpack(blocks["rows"][0].as_py(), text)
         anchor, content, begins, ends = cells(data, starts, shortest)
         bits = dict(zip(marks["bucket"].to_pylist(), marks["bits"].to_pylist(), strict=True))
         held = np.zeros(len(anchor), bool)
@@ -174,16 +188,17 @@ def _repeated_cells(shortest: int, buckets: int, tasks: int):
         fresh = np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))[:len(anchor)]
         speaker = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] if len(fresh) else np.zeros(0, np.int64)
         later = orders > orders[speaker]
-        out = [(None, begins[later], ends[later], orders[:0], b"")]
-        same = np.flatnonzero(~later)  # also its other places in the first document
+        block = blocks["block"][0].as_py()
+        later = np.flatnonzero(later)[np.argsort(begins[later], kind="stable")]
+        out = [(block % tasks, begins[later], ends[later], orders[:0], b"")]
+        same = np.flatnonzero(orders == orders[speaker])  # also its other places in the first document
+        same = same[np.argsort(begins[same], kind="stable")]
         for task, places in _by_bucket(anchor[same] >> np.uint64(7), tasks):
             places = same[places]
-            where = np.repeat(begins[places] - np.append(0, np.cumsum(ends[places] - begins[places])[:-1]), ends[places] - begins[places])
-            out.append((task, begins[places], ends[places], orders[places], data[where + np.arange(len(where))].tobytes()))
-        block = blocks["block"][0].as_py()
-        compress = lambda x: pa.compress(x, "zstd", asbytes=True) if x else x
-        return pa.Table.from_pylist([dict(task=t, block=block, begins=b.astype(np.int64).tobytes(), ends=e.astype(np.int64).tobytes(),
-                                          orders=o.astype(np.int64).tobytes(), text=compress(x)) for t, b, e, o, x in out], PARTS)
+            where, _ = _spread(begins[places], ends[places] - begins[places])
+            out.append((task, begins[places], ends[places], orders[places], zstandard.compress(data[where].tobytes())))
+        return pa.Table.from_pylist([dict(task=t, block=block, begins=_packed(b), ends=_packed(e - b), orders=_packed(o), text=x)
+                                     for t, b, e, o, x in out], PARTS)
     return repeated_cells
 
 
@@ -250,12 +265,17 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _later_places(shortest: int):
     def later_places(rows: pd.DataFrame) -> pd.DataFrame:
         """Spans of each block that repeat a string of an earlier document."""
-        begins, ends, orders = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("begins", "ends", "orders"))
-        block = np.repeat(rows["block"].to_numpy(), [len(b) // 8 for b in rows["begins"]])
-        size = ends - begins
-        text_sizes = np.diff(np.append(0, np.cumsum(size))[np.cumsum([0, *(len(b) // 8 for b in rows["begins"])])])
-        text = b"".join(pa.decompress(t, int(n), "zstd", asbytes=True) for t, n in zip(rows["text"], text_sizes, strict=True))
-        text, at = np.frombuffer(text, np.uint8), np.cumsum(size) - size
+        settled = rows[rows["text"].map(len) == 0]
+        settled = pd.DataFrame([(k, b.tobytes(), (b + _numbers(n)).tobytes()) for k, b, n in
+                                zip(settled["block"], settled["begins"].map(_numbers), settled["ends"], strict=True)],
+                               columns=["block", "begins", "ends"])
+        rows = rows[rows["text"].map(len) > 0]
+        if not len(rows):
+            return settled
+        begins = [_numbers(b) for b in rows["begins"]]
+        block = np.repeat(rows["block"].to_numpy(), list(map(len, begins)))
+        begins, size, orders = (np.concatenate(x) for x in (begins, [_numbers(n) for n in rows["ends"]], [_numbers(o) for o in rows["orders"]]))
+        text, at = np.frombuffer(b"".join(map(zstandard.decompress, rows["text"])), np.uint8), np.cumsum(size) - size
 
         # distinct cells, each with its earliest document
         names = np.array([hash(text[a:a + n].tobytes()) for a, n in zip(at.tolist(), size.tolist(), strict=True)], np.int64)
@@ -287,15 +307,16 @@ def _later_places(shortest: int):
         last = np.append(edge[1:], True)[:len(source)]
         spans = pd.DataFrame({"block": block[source[edge]], "begin": begins[source[edge]] + string[edge],
                               "end": begins[source[edge]] + string[last] + shortest})
-        return pd.DataFrame([(b, s["begin"].to_numpy().tobytes(), s["end"].to_numpy().tobytes()) for b, s in spans.groupby("block")],
-                            columns=["block", "begins", "ends"])
+        found = pd.DataFrame([(b, s["begin"].to_numpy().tobytes(), s["end"].to_numpy().tobytes()) for b, s in spans.groupby("block")],
+                             columns=["block", "begins", "ends"])
+        return pd.concat([settled, found])
     return later_places
 
 
-def _without(names: list[str]):
+def _without(names: list[str], text: str):
     def without(blocks: pa.Table, spans: pa.Table) -> pa.Table:
         """The documents of a block, with what is left of each text."""
-        table, data, starts = _unpack(blocks["rows"][0].as_py())
+        table, data, starts = _unpack(blocks["rows"][0].as_py(), text)
         change = np.zeros(len(data) + 1, np.int32)
         for column, step in (("begins", 1), ("ends", -1)):
             at, counts = np.unique(np.frombuffer(b"".join(spans[column].to_pylist()), np.int64), return_counts=True)
@@ -328,18 +349,17 @@ def remove_repeats(docs: DataFrame, shortest: int = 50, key: str = "doc_id", tex
     results = [r.split()[0] for r in RESULTS.split(", ")]
     docs = docs.drop(*results)
     names = docs.columns
-    blocks = (docs.withColumns({"_text": F.coalesce(F.col(text), F.lit("")), "_order": F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1))})
-              .mapInArrow(_blocks, "block long, size long, rows binary").checkpoint())
+    blocks = (docs.withColumn("_order", F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)))
+              .mapInArrow(_blocks(text), "block long, size long, rows binary").checkpoint())
     total = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = total * 2 // (shortest - ANCHOR + 2) // ANCHORS_PER_TASK + 1
-    marks = (blocks.select("block", "rows").mapInArrow(_anchors(shortest, buckets), "bucket long, block long, prints binary, again binary")
+    marks = (blocks.select("block", "rows").mapInArrow(_anchors(shortest, buckets, text), "bucket long, block long, prints binary, again binary")
              .groupBy("bucket").applyInPandas(_repeated, "block long, bucket long, bits binary"))
     tasks = total // CELL_BYTES_PER_TASK + 1
     parts = (blocks.groupBy("block").cogroup(marks.withColumnRenamed("block", "of_block").groupBy("of_block"))
-             .applyInArrow(_repeated_cells(shortest, buckets, tasks), "task long, block long, begins binary, ends binary, orders binary, text binary")
-             .checkpoint())
-    spans = (parts.where("task is not null").groupBy("task").applyInPandas(_later_places(shortest), "block long, begins binary, ends binary")
-             .unionByName(parts.where("task is null").select("block", "begins", "ends")))
+             .applyInArrow(_repeated_cells(shortest, buckets, tasks, text),
+                           "task long, block long, begins binary, ends binary, orders binary, text binary"))
+    spans = parts.groupBy("task").applyInPandas(_later_places(shortest), "block long, begins binary, ends binary")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", " + RESULTS
     return (blocks.groupBy("block").cogroup(spans.withColumnRenamed("block", "of_block").groupBy("of_block"))
-            .applyInArrow(_without(names), schema))
+            .applyInArrow(_without(names, text), schema))
