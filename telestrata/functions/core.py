@@ -68,8 +68,8 @@ def blank_to_null(c: Column) -> Column:
     return F.when(F.trim(c) == "", F.lit(None).cast("string")).otherwise(c)
 
 
-_BIGINT_TEXT = r"^[+-]?[0-9]+$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_BIGINT_TEXT = r"^[+-]?[0-9]+\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def conformed_bigint(raw: Column) -> Column:

@@ -9,51 +9,16 @@ NULL key) holds a large share of the rows.
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Upper bound on rows of a table that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
-# Results of size and key checks, keyed by the plan and the exact input files (path, length,
-# modification time), so a check runs once per version of its input within a driver process.
-_CHECKED: OrderedDict[tuple, object] = OrderedDict()
-_CHECKED_MAX = 4096
-
-
-def _input_signature(df: DataFrame) -> tuple | None:
-    files = df.inputFiles()
-    if not files:
-        return None
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        sig.append((f, st.getLen(), st.getModificationTime()))
-    return (df.semanticHash(), tuple(sig))
-
-
-def _memo(df: DataFrame, kind: str, compute):
-    sig = _input_signature(df)
-    if sig is None:
-        return compute()
-    key = (kind, sig)
-    if key in _CHECKED:
-        _CHECKED.move_to_end(key)
-        return _CHECKED[key]
-    value = _CHECKED[key] = compute()
-    if len(_CHECKED) > _CHECKED_MAX:
-        _CHECKED.popitem(last=False)
-    return value
-
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True if ``df`` has at most ``max_rows`` rows; the scan stops after ``max_rows + 1`` rows."""
-    return _memo(df, f"rows<={max_rows}", lambda: df.limit(max_rows + 1).count() <= max_rows)
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -69,15 +34,15 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def assert_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> None:
-    """Stop when a lookup table repeats a key, which would silently multiply joined rows.
+    """Stop when a lookup table repeats a key, which would silently multiply joined rows, or lacks one.
 
     ``tables`` maps a table name to ``(df, key column)``. Each check is one aggregate per table.
     """
     for name, (df, key) in tables.items():
-        keys = df.select(key)
-        dup = _memo(keys, "duplicate", lambda: duplicate_keys(keys, key).limit(1).collect())
-        if dup:
-            raise ValueError(f"lookup table {name} repeats key {key}={dup[0][0]!r}")
+        wrong = df.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).limit(1).collect()
+        if wrong:
+            fault = "has a row without" if wrong[0][0] is None else "repeats"
+            raise ValueError(f"lookup table {name} {fault} key {key}={wrong[0][0]!r}")
 
 
 def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -65,13 +65,13 @@ def open_complaint_aging(spark: SparkSession, root: str, as_of: str = AGING_AS_O
             .agg(F.count(F.lit(1)).alias("complaints"), F.min("sys_cre_date").alias("oldest_cre_date")))
 
 
-def closed_hours(c: DataFrame) -> DataFrame:
+def closed_hours(c: DataFrame, *keep: str) -> DataFrame:
     """Closed complaints (normalised status 'closed', update not before creation) with resolution hours."""
     closed = c.where((norm_text("status") == "closed") & F.col("sys_upd_date").isNotNull()
                      & (F.col("sys_upd_date") >= F.col("sys_cre_date")))
     micros = F.timestamp_diff("MICROSECOND", F.col("sys_cre_date"), F.col("sys_upd_date"))
     return closed.select(norm_text("regarding").alias("regarding"), micros.alias("micros"),
-                         hours_between(F.col("sys_upd_date"), F.col("sys_cre_date")).alias("hours"))
+                         hours_between(F.col("sys_upd_date"), F.col("sys_cre_date")).alias("hours"), *keep)
 
 
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -107,6 +107,18 @@ def staff_workload(spark: SparkSession, root: str) -> DataFrame:
         "staff_id", "name", "complaints", "open", "closed", "distinct_subscribers")
 
 
+def staff_resolution_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent id on closed complaints (NULL a group): their number, exact median hours, share within a day."""
+    t = TableSet(spark, root)
+    closed = closed_hours(t.complaint, "staff_id")
+    stats = closed.groupBy("staff_id").agg(F.count(F.lit(1)).alias("closed"), F.avg((F.col("hours") <= 24).cast("double")).alias("share_within_day"))
+    median = exact_percentiles(closed, "staff_id", "micros", [0.5]).select(
+        F.col("staff_id").alias("_s"), (F.col("value") / MICROS_PER_HOUR).alias("median_hours"))
+    staff = bounded_broadcast(t.staff.select("staff_id", "name"))
+    return (stats.join(median, F.col("staff_id").eqNullSafe(F.col("_s"))).join(staff, "staff_id", "left")
+            .select("staff_id", "name", "closed", "median_hours", "share_within_day"))
+
+
 def complaint_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly complaints per topic, zero-filled between the topic's first and last month, with the
     change against the previous month."""
@@ -251,6 +263,14 @@ SELECT c.staff_id, any_value(s.name) AS name, count(*) AS complaints,
 FROM complaint c LEFT JOIN staff s ON c.staff_id = s.staff_id GROUP BY c.staff_id
 """
 
+STAFF_RESOLUTION_PERFORMANCE_SQL = """
+WITH c AS (SELECT staff_id, date_diff('microsecond', sys_cre_date, sys_upd_date) / 3600000000.0 AS hours FROM complaint
+           WHERE lower(trim(status)) = 'closed' AND sys_upd_date >= sys_cre_date)
+SELECT c.staff_id, any_value(s.name) AS name, count(*) AS closed, median(c.hours) AS median_hours,
+       avg(CASE WHEN c.hours <= 24 THEN 1.0 ELSE 0.0 END) AS share_within_day
+FROM c LEFT JOIN staff s ON c.staff_id = s.staff_id GROUP BY c.staff_id
+"""
+
 COMPLAINT_MONTHLY_TREND_SQL = """
 WITH counts AS (SELECT lower(trim(regarding)) AS regarding, CAST(date_trunc('month', sys_cre_date) AS DATE) AS month,
                        count(*) AS n

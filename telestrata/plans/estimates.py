@@ -1,14 +1,13 @@
 """Approximate answers for very large complaint volumes, and repeatable samples.
 
-Each estimate states its error bound; where a group is small enough to answer exactly in bounded
-memory it is answered exactly.
+Each estimate states its error bound, which holds for groups of every size.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telestrata.functions import month_start, norm_text
@@ -31,30 +30,34 @@ def approx_distinct_complainers(spark: SparkSession, root: str, rsd: float = DIS
             .agg(F.approx_count_distinct("sid", rsd).cast("double").alias("approx_subscribers")))
 
 
-# Groups up to this size get exact interpolated percentiles; larger ones use a quantile sketch.
-EXACT_QUANTILE_MAX_ROWS = 100_000
-QUANTILE_ACCURACY = 100_000
+# Durations are counted in buckets whose ends differ by this factor, so an answer is off by half of it at most.
+BUCKET_GROWTH = 1.01
 
 
-def approx_resolution_quantiles(spark: SparkSession, root: str,
-                                exact_max_rows: int = EXACT_QUANTILE_MAX_ROWS) -> DataFrame:
-    """Median and 90th-percentile resolution hours per topic.
+def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th-percentile resolution hours per topic, within 1 %.
 
-    Topics with at most ``exact_max_rows`` closed complaints are answered exactly (bounded memory by
-    construction); larger ones by a Greenwald-Khanna sketch with rank error 1/``QUANTILE_ACCURACY``.
+    One grouped count over logarithmic buckets, combined inside each task; ranks are then found among a topic's
+    buckets, whose number does not grow with its complaints.
     """
-    h = closed_hours(TableSet(spark, root).complaint)
-    sizes = h.groupBy(F.col("regarding").alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
-    sized = h.join(bounded_broadcast(sizes), F.col("regarding").eqNullSafe(F.col("_r"))).select(
-        "regarding", "hours", "_n")
-    small = F.when(F.col("_n") <= exact_max_rows, F.col("hours"))
-    approx = F.percentile_approx("hours", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (sized.groupBy("regarding")
-            .agg(F.count(F.lit(1)).alias("closed"), F.percentile(small, F.lit(0.5)).alias("_m"),
-                 F.percentile(small, F.lit(0.9)).alias("_p"), approx.alias("_a"))
-            .select("regarding", "closed",
-                    F.coalesce("_m", F.col("_a")[0]).alias("approx_median_hours"),
-                    F.coalesce("_p", F.col("_a")[1]).alias("approx_p90_hours")))
+    width = math.log(BUCKET_GROWTH)
+    # complaints closed at once have a bucket of their own, below all others
+    bucket = F.when(F.col("hours") > 0, F.floor(F.log("hours") / width)).otherwise(-(1 << 31))
+    counts = (closed_hours(TableSet(spark, root).complaint).groupBy("regarding", bucket.alias("_b"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    topic = Window.partitionBy("regarding")
+    ranked = counts.select("regarding", "_n", F.sum("_n").over(topic).alias("closed"),
+                           F.sum("_n").over(topic.orderBy("_b")).alias("_to"),
+                           F.when(F.col("_b") > -(1 << 31), F.exp((F.col("_b") + 0.5) * width)).otherwise(0.0).alias("_hours"))
+
+    def at(p: float) -> Column:
+        """The hours at rank p * (n - 1), between those of the two whole ranks around it."""
+        rank = F.lit(p) * (F.col("closed") - 1)
+        whole = lambda r: F.max(F.when((r < F.col("_to")) & (r >= F.col("_to") - F.col("_n")), F.col("_hours")))
+        share = F.max(rank - F.floor(rank))
+        return whole(F.floor(rank)) * (1 - share) + whole(F.ceil(rank)) * share
+
+    return ranked.groupBy("regarding", "closed").agg(at(0.5).alias("approx_median_hours"), at(0.9).alias("approx_p90_hours"))
 
 
 HEAVY_SHARE = 0.001

@@ -18,6 +18,8 @@ from telestrata.functions import charge
 from telestrata.operators.lookups import (
     address_geography, assert_unique_keys, attach_plans, bounded_broadcast, left_join_on_key,
 )
+from telestrata.session import fresh_folder
+from telestrata.sources.files import read_stored, replace_table
 from telestrata.tables import TableSet
 
 GOLD_COLUMNS = ["subscriberid", "subscribername", "contactnumber", "emailid", "address", "city",
@@ -56,11 +58,9 @@ def gold_from_tables(t: TableSet) -> DataFrame:
     return widen_subscribers(t.subscriber, t.address, t.city, t.country, t.plan_prepaid, t.plan_postpaid)
 
 
-def _publish(df: DataFrame, path: str | None) -> DataFrame:
-    """Replace the stored table at ``path`` with ``df`` and return it read back (``df`` if no path)."""
-    if path is None:
-        return df
-    from telestrata.sources.files import read_stored, replace_table
+def _publish(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Replace the stored table at ``path`` (by default in a fresh lake folder) and return it read back."""
+    path = path or f"{fresh_folder(df.sparkSession, 'lake')}/{name}"
     replace_table(df, path)
     return read_stored(df.sparkSession, path)
 
@@ -68,11 +68,11 @@ def _publish(df: DataFrame, path: str | None) -> DataFrame:
 def subscriber_details(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Gold subscriber details: one row per subscriber, any flag, with geography and both plans.
 
-    Lookup keys are checked first; with ``table_path`` the result replaces the stored gold table.
+    Lookup keys are checked first; the result replaces the stored gold table at ``table_path``.
     """
     t = TableSet(spark, root)
     check_lookups(t)
-    return _publish(gold_from_tables(t), table_path)
+    return _publish(gold_from_tables(t), table_path, "gold/subscriber_details")
 
 
 def complaint_details_of(complaint: DataFrame, subscriber: DataFrame) -> DataFrame:
@@ -88,10 +88,10 @@ def complaint_details_of(complaint: DataFrame, subscriber: DataFrame) -> DataFra
 def complaint_details(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Gold complaint details; complaints whose subscriber is NULL or unknown are dropped.
 
-    With ``table_path`` the result replaces the stored gold table.
+    The result replaces the stored gold table at ``table_path``.
     """
     t = TableSet(spark, root)
-    return _publish(complaint_details_of(t.complaint, t.subscriber), table_path)
+    return _publish(complaint_details_of(t.complaint, t.subscriber), table_path, "gold/complaint_details")
 
 
 def revenue_report_of(gold: DataFrame) -> DataFrame:
@@ -109,9 +109,9 @@ def revenue_report_of(gold: DataFrame) -> DataFrame:
 def revenue_report(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Active subscribers and plan revenue per country, from the gold table built from ``root``.
 
-    With ``table_path`` the result replaces the stored platinum table.
+    The result replaces the stored platinum table at ``table_path``.
     """
-    return _publish(revenue_report_of(gold_from_tables(TableSet(spark, root))), table_path)
+    return _publish(revenue_report_of(gold_from_tables(TableSet(spark, root))), table_path, "platinum/revenue_report")
 
 
 def active_subscribers(spark: SparkSession, root: str) -> DataFrame:

@@ -62,11 +62,10 @@ def rejects_of(bronze: DataFrame) -> DataFrame:
 def conform_schema(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Bronze rows of every load whose values all conform, with declared types and their load_id.
 
-    With ``quarantine_path`` the rejected rows are stored there first (see :func:`conform_rejects`).
+    The rejected rows are stored first (see :func:`conform_rejects`), by default in a fresh folder.
     """
     bronze = TableSet(spark, root).bronze_subscriber
-    if quarantine_path:
-        replace_table(rejects_of(bronze), quarantine_path)
+    replace_table(rejects_of(bronze), quarantine_path or fresh_folder(spark, "quarantine"))
     checked = with_conformance(bronze)
     return typed_subscriber(checked.where(F.col("_failures") == 0))
 

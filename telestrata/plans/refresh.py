@@ -146,15 +146,13 @@ def address_upsert(spark: SparkSession, root: str, last_batch: int | None = None
                    lake_path: str | None = None) -> DataFrame:
     """Silver address table with change batches up to ``last_batch`` (default: all) applied.
 
-    With ``lake_path`` the result replaces ``silver/address`` there (a staged snapshot, so a
+    The result replaces ``silver/address`` in the lake, by default a fresh one (a staged snapshot, so a
     failure leaves the previous table readable), the last applied batch is recorded in
     ``_state/address_batches``, and the stored table is returned.
     """
     t = TableSet(spark, root)
     upserted = upsert_addresses(t.address, t.delta_address, last_batch)
-    if lake_path is None:
-        return upserted
-    lake = Lake(spark, lake_path)
+    lake = Lake(spark, lake_path or fresh_folder(spark, "lake"))
     replace_table(upserted, lake.table("silver", "address"))
     applied = last_batch if last_batch is not None else t.delta_address.agg(F.max("batch_id")).first()[0]
     append_table(spark.createDataFrame([(applied,)], "last_batch int").withColumn("applied_at", F.localtimestamp()),
@@ -339,19 +337,18 @@ def refresh_subscriber_details(spark: SparkSession, root: str, lake_path: str |
 def incremental_append(spark: SparkSession, root: str, batch: int = 1, lake_path: str | None = None) -> DataFrame:
     """Append change batch ``batch`` to the lake's gold table; returns the rows appended.
 
-    Silver address is upserted with the batch first; the batch is then recorded as applied.
+    Silver address is upserted with the batch first; the batch is then recorded as applied. Batches may come in
+    any order: silver holds every address batch up to the latest one applied, the rows are widened with
+    those up to their own, and a batch that was applied before is not appended again.
     """
     t = TableSet(spark, root)
     lake = Lake(spark, lake_path or fresh_folder(spark, "lake"))
     _ensure_base(lake, t)
     applied = lake.committed()[0]
-    silver = lake.read("silver", "address")
-    # every address batch up to ``batch`` not applied yet, so silver holds the state after ``batch``
-    pending = t.delta_address.where((F.col("batch_id") <= batch) & ~F.col("batch_id").isin(list(applied) or [-1]))
-    replace_table(upsert_addresses(silver, pending), lake.table("silver", "address"))
-    address = lake.read("silver", "address")
-    changes = t.delta_subscriber.where(F.col("batch_id") == batch).drop("batch_id")
-    rows = widen_subscribers(changes, address, t.city, t.country, t.plan_prepaid, t.plan_postpaid)
+    rows = appended_rows(spark, root, batch)
+    if batch in applied:
+        return rows
+    replace_table(upsert_addresses(t.address, t.delta_address, max([batch, *applied])), lake.table("silver", "address"))
     append_table(rows, lake.table("gold", "subscriber_details"))
     lake.record_batches([batch], current_snapshot(spark, lake.table("gold", "subscriber_details")),
                         current_snapshot(spark, lake.table("silver", "address")), False)

@@ -229,8 +229,10 @@ def gold_partitioned_export(spark: SparkSession, root: str, export_path: str | N
     """
     gold = gold_from_tables(TableSet(spark, root))
     path = export_path or fresh_folder(spark, "export")
-    snapshot = create_table(gold.hint("rebalance", "country"), path, partition_by=["country"])
-    schema = gold.schema
+    # a folder name cannot tell an empty country name from a missing one, so the files do
+    marked = gold.withColumn("country_is_blank", F.coalesce(F.col("country") == "", F.lit(False)))
+    snapshot = create_table(marked.hint("rebalance", "country"), path, partition_by=["country"])
+    schema = marked.schema
     name = table_name or "gold_subscriber_details_by_country"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "country")
     if spark.catalog.tableExists(name):
@@ -240,7 +242,8 @@ def gold_partitioned_export(spark: SparkSession, root: str, export_path: str | N
     spark.sql(f"CREATE TABLE {name} ({columns}, country string) USING parquet "
               f"PARTITIONED BY (country) LOCATION '{snapshot}'")
     spark.catalog.recoverPartitions(name)
-    return spark.table(name).select(*GOLD_COLUMNS)
+    country = F.expr("if(country_is_blank <=> true, '', country)")
+    return spark.table(name).withColumn("country", country).select(*GOLD_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------

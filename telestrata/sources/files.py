@@ -28,6 +28,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PUBLISHED = "_published"
@@ -53,7 +54,11 @@ def _published(spark: SparkSession, table_path: str) -> list[str]:
     fs, p = _fs(spark, f"{table_path}/{PUBLISHED}")
     if not fs.exists(p):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+    return sorted((st.getPath().getName() for st in fs.listStatus(p)), key=lambda name: (_number(name), name))
+
+
+def _number(snapshot_name: str) -> int:
+    return int(snapshot_name.split("-")[1])
 
 
 def current_snapshot(spark: SparkSession, table_path: str) -> str | None:
@@ -67,9 +72,14 @@ def snapshots(spark: SparkSession, table_path: str) -> list[str]:
     return [f"{table_path}/{n}" for n in _published(spark, table_path)]
 
 
+def superseded_snapshots(spark: SparkSession, table_path: str, keep: int = 3) -> list[str]:
+    """Snapshots older than the newest ``keep``, oldest first; whoever frees their storage decides when."""
+    return snapshots(spark, table_path)[:-keep] if keep else snapshots(spark, table_path)
+
+
 def _next_snapshot_name(spark: SparkSession, table_path: str) -> str:
     names = _published(spark, table_path)
-    seq = int(names[-1].split("-")[1]) + 1 if names else 1
+    seq = _number(names[-1]) + 1 if names else 1
     return f"snapshot-{seq:06d}-{uuid.uuid4().hex[:12]}"
 
 
@@ -138,8 +148,8 @@ def append_table(df: DataFrame, table_path: str) -> str:
     return live
 
 
-# Options that make delimited text round-trip every value: NULL is written as \N (reserved), empty
-# text as "", spaces are kept, embedded newlines are read back inside quotes, and timestamps keep
+# Options that make delimited text round-trip every value: NULL is written as \N and a text that
+# reads \N, \\N, ... gets one more backslash, empty text is "", spaces are kept, embedded newlines are read back inside quotes, and timestamps keep
 # their microseconds.
 CSV_COMMON = {
     "header": "true",
@@ -159,9 +169,12 @@ CSV_READ = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST",
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed, delimited text to a new folder (fails if it exists)."""
-    df.write.mode("errorifexists").options(**CSV_COMMON, **CSV_WRITE).csv(path)
+    escaped = {f.name: F.regexp_replace(f"`{f.name}`", r"^(\\+N)\z", r"\\$1") for f in df.schema if isinstance(f.dataType, T.StringType)}
+    df.withColumns(escaped).write.mode("errorifexists").options(**CSV_COMMON, **CSV_WRITE).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed, delimited text written by :func:`write_delimited` with declared types."""
-    return spark.read.schema(schema).options(**CSV_COMMON, **CSV_READ).csv(path)
+    df = spark.read.schema(schema).options(**CSV_COMMON, **CSV_READ).csv(path)
+    return df.withColumns({f.name: F.regexp_replace(f"`{f.name}`", r"^\\(\\+N)\z", "$1")
+                           for f in schema if isinstance(f.dataType, T.StringType)})

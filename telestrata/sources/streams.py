@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from telestrata.sources.files import _fs, create_table, current_snapshot, TableExistsError
@@ -51,4 +49,16 @@ def read_epochs(spark: SparkSession, table_path: str, empty: DataFrame) -> DataF
     paths = [x for x in paths if x]
     if not paths:
         return empty
-    return reduce(lambda a, b: a.unionByName(b), [spark.read.parquet(x) for x in paths])
+    return spark.read.schema(empty.schema).parquet(*paths)
+
+
+def last_epoch(spark: SparkSession, table_path: str, before: int) -> DataFrame | None:
+    """The rows of the latest epoch that is smaller than ``before``, or None."""
+    fs, p = _fs(spark, table_path)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+    for name in reversed(names):
+        if name.startswith("epoch-") and int(name.split("-")[1]) < before:
+            snapshot = current_snapshot(spark, f"{table_path}/{name}")
+            if snapshot:
+                return spark.read.parquet(snapshot)
+    return None

@@ -24,7 +24,7 @@ from telestrata.plans.refresh import (
 from telestrata.functions import desc_nulls_last
 from telestrata.session import fresh_folder
 from telestrata.sources.files import create_table, current_snapshot, read_stored, replace_table
-from telestrata.sources.streams import append_epoch, read_epochs, stream_parquet
+from telestrata.sources.streams import append_epoch, last_epoch, read_epochs, stream_parquet
 from telestrata.tables import SUBSCRIBER_COLUMNS, TableSet
 
 
@@ -224,10 +224,16 @@ def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None
     log_path, gold_path = f"{lake}/bronze/change_log", f"{lake}/gold/subscriber_details"
     report_path, updates_path = f"{lake}/platinum/revenue_report", f"{lake}/platinum/revenue_report_updates"
     empty_log = spark.createDataFrame([], _ENVELOPE)
-    if current_snapshot(spark, gold_path) is None:
-        create_table(compact(gold_from_tables(t)), gold_path)
-    if current_snapshot(spark, report_path) is None:
-        create_table(revenue_report_of(read_stored(spark, gold_path)), report_path)
+    # gold and report change together: a micro-batch starts from the pair that the one before it committed,
+    # so one that was stopped half-way starts over from the same state
+    commits_path = f"{lake}/_state/revenue_report"
+
+    def commit(gold_snapshot: str, report_snapshot: str, epoch: int) -> None:
+        append_epoch(spark.createDataFrame([(gold_snapshot, report_snapshot)], "gold string, report string"), commits_path, epoch)
+
+    if last_epoch(spark, commits_path, 1 << 62) is None:
+        first = replace_table(compact(gold_from_tables(t)), gold_path)
+        commit(first, replace_table(revenue_report_of(spark.read.parquet(first)), report_path), 0)
     base = t.subscriber.select(*SUBSCRIBER_COLUMNS, F.lit(0).alias("batch_id"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -247,9 +253,8 @@ def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None
         # used by both the gold rewrite and the report delta; kept for this micro-batch only
         new_rows = compact(widened.drop("batch_id")).persist()
         affected = affected.persist()
-        gold = read_stored(spark, gold_path)
+        gold, old_report = (spark.read.parquet(path) for path in last_epoch(spark, commits_path, epoch + 1).first())
         old_rows = gold.join(affected.withColumnRenamed("sid", "subscriberid"), "subscriberid", "left_semi")
-        old_report = read_stored(spark, report_path)
         report = (old_report.unionByName(_report_delta(revenue_report_of(old_rows), -1))
                   .unionByName(_report_delta(revenue_report_of(new_rows), 1))
                   .groupBy("Country")
@@ -257,7 +262,7 @@ def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None
                        F.sum("total_revenue").cast("decimal(20,0)").alias("total_revenue"))
                   .where(F.col("total_subscriber") > 0))
         kept = gold.join(affected.withColumnRenamed("sid", "subscriberid"), "subscriberid", "left_anti")
-        replace_table(kept.unionByName(new_rows), gold_path)
+        new_gold_path = replace_table(kept.unionByName(new_rows), gold_path)
         new_report_path = replace_table(report, report_path)
         new_report = spark.read.parquet(new_report_path)
         changed = new_report.join(old_report, [new_report[c].eqNullSafe(old_report[c]) for c in new_report.columns],
@@ -266,6 +271,7 @@ def stream_revenue_report(spark: SparkSession, root: str, lake_path: str | None
             "Country", F.lit(0).cast("bigint").alias("total_subscriber"),
             F.lit(0).cast("decimal(20,0)").alias("total_revenue"))
         append_epoch(changed.unionByName(removed).withColumn("epoch", F.lit(epoch)), updates_path, epoch)
+        commit(new_gold_path, new_report_path, epoch + 1)
         for df in (new_rows, affected, batch):
             df.unpersist()
 

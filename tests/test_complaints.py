@@ -10,6 +10,7 @@ CASES = [
     (c.open_complaint_aging, c.OPEN_COMPLAINT_AGING_SQL),
     (c.complaint_resolution_time, c.COMPLAINT_RESOLUTION_TIME_SQL),
     (c.staff_workload, c.STAFF_WORKLOAD_SQL),
+    (c.staff_resolution_performance, c.STAFF_RESOLUTION_PERFORMANCE_SQL),
     (c.complaint_monthly_trend, c.COMPLAINT_MONTHLY_TREND_SQL),
     (c.repeat_complaints, c.REPEAT_COMPLAINTS_SQL),
     (c.complaints_by_plan, c.COMPLAINTS_BY_PLAN_SQL),

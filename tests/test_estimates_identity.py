@@ -15,16 +15,14 @@ def test_distinct_estimates_within_five_percent(spark, sf01):
         assert abs(got[(topic, month)] - n) <= 0.05 * n
 
 
-def test_quantile_estimates_within_five_percent(spark, sf01):
-    _, exact = duck_rows(sf01, est.EXACT_RESOLUTION_QUANTILES_SQL)
-    for limit in (est.EXACT_QUANTILE_MAX_ROWS, 0):  # exact path and sketch path
-        got = {r[0]: r for r in est.approx_resolution_quantiles(spark, sf01, exact_max_rows=limit).collect()}
+def test_quantile_estimates_within_five_percent(spark, sf001, sf01):
+    for root in (sf001, sf01):  # small groups and large ones
+        _, exact = duck_rows(root, est.EXACT_RESOLUTION_QUANTILES_SQL)
+        got = {r[0]: r for r in est.approx_resolution_quantiles(spark, root).collect()}
         assert len(got) == len(exact)
         for topic, closed, med, p90 in exact:
-            g = got[topic]
-            assert g[1] == closed
-            if limit:
-                assert g[2] == pytest.approx(med, rel=1e-9) and g[3] == pytest.approx(p90, rel=1e-9)
+            assert got[topic][1] == closed
+            assert got[topic][2] == pytest.approx(med, rel=0.011) and got[topic][3] == pytest.approx(p90, rel=0.011)
 
 
 def test_heavy_hitters_meet_bounds(spark, sf01):

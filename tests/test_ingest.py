@@ -47,3 +47,10 @@ def test_bronze_to_silver_writes_silver_and_quarantine(spark, odd):
     latest = spark.read.parquet(f"{odd}/bronze_subscriber.parquet").agg(F.max("load_id")).first()[0]
     assert bad.where(F.col("load_id") != latest).count() == 0
     assert bad.count() == ingest.conform_rejects(spark, odd).where(F.col("load_id") == latest).count()
+
+
+def test_a_number_followed_by_a_newline_does_not_conform(spark):
+    from telestrata.functions.core import conformed_bigint, conformed_timestamp
+    row = spark.createDataFrame([("12", "12\n", "2025-01-01 00:00:00\n")], "a string, b string, c string").select(
+        conformed_bigint(F.col("a")), conformed_bigint(F.col("b")), conformed_timestamp(F.col("c"))).first()
+    assert list(row) == [12, None, None]

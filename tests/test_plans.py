@@ -3,6 +3,7 @@
 import pytest
 
 from telestrata.plans import complaints, estimates, gold, history, identity, ingest, quality, refresh, reports, storage
+from telestrata.tables import TableSet
 
 JOBS = [
     gold.subscriber_details, gold.complaint_details, gold.revenue_report, gold.active_subscribers,
@@ -49,7 +50,7 @@ def _plan(df):
 
 
 def test_fixed_lookups_are_broadcast(spark, sf001):
-    plan = _plan(gold.subscriber_details(spark, sf001))
+    plan = _plan(gold.gold_from_tables(TableSet(spark, sf001)))
     for table in ("city.parquet", "country.parquet", "plan_prepaid.parquet", "plan_postpaid.parquet"):
         assert table in plan
     assert plan.count("BroadcastExchange") >= 4 and plan.count("BroadcastHashJoin") >= 4
@@ -67,5 +68,5 @@ def test_complaints_aggregate_before_joining_subscribers(spark, sf001):
 
 
 def test_null_keys_bypass_the_address_join(spark, sf001):
-    plan = _plan(gold.subscriber_details(spark, sf001))
+    plan = _plan(gold.gold_from_tables(TableSet(spark, sf001)))
     assert "Union" in plan and "isnull(add_id" in plan

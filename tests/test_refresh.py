@@ -108,3 +108,15 @@ def test_refresh_after_an_out_of_order_append(spark, odd):
     rf.incremental_append(spark, odd, 5, lake)
     got = rf.refresh(spark, odd, lake)
     assert normalise(got.collect()) == normalise(rf.compacted_gold(spark, odd).collect())
+
+
+def test_batches_appended_in_any_order_and_only_once(spark, odd):
+    lake = fresh_folder(spark, "test-lake")
+    rows = [rf.incremental_append(spark, odd, batch, lake) for batch in (20, 10, 10)]
+    stored = rf.Lake(spark, lake)
+    assert_matches_sql(stored.read("silver", "address"), odd,
+                       rf.ADDRESS_UPSERT_SQL.replace("FROM cand)", "FROM cand WHERE batch_id <= 20)"))
+    assert_matches_sql(rows[1], odd, rf.INCREMENTAL_APPEND_SQL.replace("batch_id <= 1", "batch_id <= 10").replace(
+        "WHERE batch_id = 1", "WHERE batch_id = 10"))
+    base = spark.read.parquet(f"{odd}/subscriber.parquet").count()
+    assert stored.read("gold", "subscriber_details").count() == base + rows[0].count() + rows[1].count()

@@ -30,3 +30,15 @@ def test_hot_key_with_one_timestamp_is_still_split(spark):
     plain = with_neighbours(df, *args)
     cols = ["sid", "b", "v", "prev_v", "next_v", "_pos", "_size"]
     assert sorted(split.select(*cols).collect()) == sorted(plain.select(*cols).collect())
+
+
+def test_large_hot_key_keeps_its_neighbours(spark):
+    # enough rows that range bounds are sampled, and a column that is not part of the order
+    from pyspark.sql import functions as F
+    rows = spark.range(220_000).select(F.when(F.col("id") < 200_000, 1).otherwise(F.col("id") % 900 + 2).alias("sid"),
+                                       F.xxhash64("id").alias("t"), (F.col("id") % 7).alias("plan"))
+    args = (["sid"], ["t"], ["plan"], ["plan"])
+    split = with_neighbours(rows, *args, max_group_rows=30_000)
+    columns = ["sid", "t", "plan", "prev_plan", "next_plan", "_pos", "_size"]
+    assert split.select(*columns).exceptAll(with_neighbours(rows, *args).select(*columns)).count() == 0
+    assert split.count() == 220_000

@@ -69,3 +69,25 @@ def test_registered_name_follows_replacement(spark, sf001):
     files.replace_table(files.read_stored(spark, path).limit(5), path)
     st.register_table(spark, "silver_t", "subscriber", path)
     assert spark.sql("SELECT count(*) FROM silver_t.subscriber").first()[0] == 5
+
+
+def test_text_that_looks_like_a_null_mark_survives(spark):
+    from telestrata.session import fresh_folder
+    from telestrata.sources import files
+    rows = [("\\N",), ("\\\\N",), (None,), ("",), ("N",), ("\\N\n",)]
+    df = spark.createDataFrame(rows, "v string")
+    path = fresh_folder(spark, "test-text")
+    files.write_delimited(df, path)
+    assert sorted(map(repr, files.read_delimited(spark, path, df.schema).collect())) == sorted(map(repr, df.collect()))
+
+
+def test_snapshots_are_ordered_by_number(spark):
+    from telestrata.session import fresh_folder
+    from telestrata.sources import files
+    path = fresh_folder(spark, "test-many")
+    for number in (999_998, 999_999):
+        files._publish(spark, path, f"snapshot-{number:06d}-x")
+    for value in (1, 2):
+        files.replace_table(spark.createDataFrame([(value,)], "v int"), path)
+    assert files.read_stored(spark, path).first()[0] == 2
+    assert [int(p.split("-")[-2]) for p in files.superseded_snapshots(spark, path, 1)] == [999_998, 999_999, 1_000_000]

@@ -89,3 +89,20 @@ def test_background_trigger_keeps_running_until_stopped(spark, odd):
     from telestrata.sources.files import read_stored
     state = read_stored(spark, f"{lake}/silver/address").select("add_id", "street", "ct_id")
     assert_matches_sql(state, odd, ADDRESS_UPSERT_SQL)
+
+
+@pytest.mark.parametrize("write,number", [("replace_table", 2), ("replace_table", 4), ("append_epoch", 3), ("append_epoch", 4)])
+def test_revenue_stream_restarts_after_a_stop_between_writes(spark, odd, monkeypatch, write, number):
+    lake, made, do = fresh_folder(spark, "test-stream"), [], getattr(jobs, write)
+
+    def stopped(*args, **kwargs):
+        made.append(write)
+        if len(made) == number:
+            raise RuntimeError("stopped by this test")
+        return do(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, write, stopped)
+    with pytest.raises(Exception, match="stopped by this test"):
+        jobs.stream_revenue_report(spark, odd, lake)
+    monkeypatch.undo()
+    assert_matches_sql(jobs.stream_revenue_report(spark, odd, lake), odd, STREAM_REVENUE_SQL)
