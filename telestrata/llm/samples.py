@@ -22,10 +22,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, te
 
     Keys are chosen before any text is read, so only the sample's texts travel. NULL keys and labels are
     left out; a key that is labelled twice is used once for each of its labels.
+
+    Each label's share of keys with the smallest hashes, a little more than needed, is taken where the keys
+    lie. So the rows that meet to be ranked are bounded, however many rows a label has.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), key), key)
-    chosen = (labels.select(key, label).dropna().distinct().withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= per_class).drop("_n"))
+    pairs = labels.select(key, label).dropna()
+    enough = per_class + 8 * per_class ** 0.5 + 16
+    counts = pairs.distinct().groupBy(label).agg((F.lit(enough) / F.count("*")).alias("_share"))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(2.0 ** 53)
+    order = Window.partitionBy(label).orderBy("_place", key)
+    chosen = (pairs.join(F.broadcast(counts), label).withColumn("_place", place).where("_place < _share")
+              .select(key, label, "_place").distinct().withColumn("_n", F.row_number().over(order))
+              .where(F.col("_n") <= per_class).select(key, label))
     return docs.select(key, text).join(F.broadcast(chosen), key).select(key, label, text)
 
 
