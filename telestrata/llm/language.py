@@ -26,6 +26,7 @@ GRAM_SIZES = (2, 3, 4)
 SLOTS = 1 << 14  # n-grams are hashed to so many presence bits
 TRAINING_TEXTS = 1_000  # per language, at most
 LANDMARKS = 100  # per language, at most
+BLOCK = 256  # training texts that are unpacked at a time
 RIDGE = 1e-3
 SHARPNESS = 6.0  # turns regression scores into shares that add up to 1
 
@@ -63,15 +64,21 @@ class LanguageModel:
     weights: np.ndarray  # (slot, language)
 
     @classmethod
-    def fit(cls, texts: np.ndarray, languages: np.ndarray) -> LanguageModel:
-        """``texts`` are presence vectors; ``languages`` their labels."""
+    def fit(cls, bits: np.ndarray, languages: np.ndarray) -> LanguageModel:
+        """``bits`` are presence vectors, eight slots to a byte; ``languages`` their labels."""
         names = sorted(set(languages))
         if not names:
             return cls([], np.zeros((SLOTS, 0), np.float32))
-        unit = texts.astype(np.float32)
-        unit /= np.sqrt(np.maximum(unit.sum(axis=1, keepdims=True), 1))
-        marks = unit[np.concatenate([np.flatnonzero(languages == n)[:LANDMARKS] for n in names])]
-        to_marks, among = (unit @ marks.T).astype(np.float64), (marks @ marks.T).astype(np.float64)
+
+        def unit(packed: np.ndarray) -> np.ndarray:
+            found = np.unpackbits(packed, axis=1).astype(np.float32)
+            found /= np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+            return found
+
+        marks = unit(bits[np.concatenate([np.flatnonzero(languages == n)[:LANDMARKS] for n in names])])
+        # unpacked in blocks, as all vectors at once would take hundreds of megabytes
+        to_marks = np.concatenate([unit(bits[at:at + BLOCK]) @ marks.T for at in range(0, len(bits), BLOCK)]).astype(np.float64)
+        among = (marks @ marks.T).astype(np.float64)
         each = np.array([1 / np.sum(languages == n) for n in languages])  # languages count alike
         target = np.where(languages[:, None] == np.array(names), 1.0, -1.0)
         left = to_marks.T @ (to_marks * each[:, None]) + RIDGE * (among + np.eye(len(marks)) * 1e-3)
@@ -99,7 +106,7 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
             .mapInArrow(features, "label string, bits binary").toPandas())
     rows = rows.sort_values(["label", "bits"])  # the same fit whatever order the tasks end in
     bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), SLOTS // 8)
-    return LanguageModel.fit(np.unpackbits(bits, axis=1), rows["label"].to_numpy(dtype=object))
+    return LanguageModel.fit(bits, rows["label"].to_numpy(dtype=object))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred",

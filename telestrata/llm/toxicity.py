@@ -198,7 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     model.responses, model.bias = embedding @ filters, float(bias[0])
 
     check = np.flatnonzero(~learn)
-    logits = model.raw(np.concatenate([words[i] for i in check]), np.cumsum([0, *(len(words[i]) for i in check)]))
+    logits = np.concatenate([model.raw(words[i], np.array([0, len(words[i])])) for i in check])
     of_class = np.array([shares[0] / max(1, np.sum(toxic == 0)), shares[1] / max(1, np.sum(toxic == 1))])
     weights, languages = of_class[toxic[check].astype(int)], rows["language"].to_numpy()[check]
     model.shifts[""] = _threshold(logits, toxic[check], weights)
