@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from telestrata.llm import bpe, language, near_documents, near_vectors, packing, quality, repeats, sharding, topk, toxicity
 from telestrata.llm.queries import document_languages, document_quality, document_toxicity
+from telestrata.llm.samples import labelled_sample
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_bytes int, kept string, score string, rank int"
 
@@ -235,3 +236,13 @@ def test_models_accept_odd_rows(spark, docs, empty, texts):
             for scored in (toxicity.score_toxicity(table, tox, language="lang"), quality.score_quality(table, good)):
                 assert scored.where("score is null or score < 0 or score > 1").count() == 0
                 assert scored.count() == table.count()
+
+
+def test_training_samples_are_bounded_and_repeatable(spark):
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 500 == 0, "rare").otherwise("hot").alias("lang"))
+    odd = spark.createDataFrame([(None, "hot"), (1, None), (0, "rare")], "doc_id long, lang string")  # NULLs and a repeated row
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
+    sample = lambda rows: sorted((r.lang, r.doc_id) for r in labelled_sample(docs, rows, "doc_id", "lang", "text", 100).collect())
+    found = sample(labels.union(odd))
+    assert [sum(lang == name for lang, _ in found) for name in ("hot", "rare")] == [100, 40]
+    assert len(set(found)) == 140 and found == sample(labels.repartition(7))
