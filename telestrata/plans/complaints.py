@@ -17,6 +17,7 @@ from telestrata.operators.lookups import address_geography, bounded_broadcast, l
 from telestrata.operators.quantiles import exact_percentiles
 from telestrata.operators.ranking import top_k_with_ties
 from telestrata.operators.sequences import with_neighbours
+from telestrata.session import ensure_checkpoint_dir
 from telestrata.tables import TableSet
 
 
@@ -50,6 +51,29 @@ def top_complainers(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return top_k_with_ties(known, "complaints", k).select("sid", "name", "complaints", "open_complaints", "rank")
 
 
+def daily_complaint_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per normalised topic and calendar day, complaints opened, closed and still waiting at the day's end.
+
+    Complaints shrink to one row per topic and day before anything is ordered, so the running total covers days, not
+    complaints. Every topic runs from its first opening to the last day on which anything happens.
+    """
+    ensure_checkpoint_dir(spark)
+    c = TableSet(spark, root).complaint
+    is_closed = F.coalesce(norm_text("status") == "closed", F.lit(False))
+    usable = c.where(F.col("sys_cre_date").isNotNull() & (~is_closed | F.coalesce(F.col("sys_upd_date") >= F.col("sys_cre_date"), F.lit(False))))
+    event = lambda day, opened: F.struct(day.cast("date").alias("day"), F.lit(opened).alias("opened"), F.lit(1 - opened).alias("closed"))
+    events = F.explode(F.array(event(F.col("sys_cre_date"), 1), event(F.when(is_closed, F.col("sys_upd_date")), 0)))
+    sums = [F.sum(x).cast("long").alias(x) for x in ("opened", "closed")]
+    daily = (usable.select(norm_text("regarding").alias("regarding"), events.alias("e")).select("regarding", "e.*")
+             .where(F.col("day").isNotNull()).groupBy("regarding", "day").agg(*sums).checkpoint())
+    last = daily.agg(F.max("day")).first()[0]
+    calendar = (daily.groupBy("regarding").agg(F.min("day").alias("first"))
+                .select("regarding", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("day"), F.lit(0).alias("opened"), F.lit(0).alias("closed")))
+    so_far = Window.partitionBy("regarding").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (daily.unionByName(calendar).groupBy("regarding", "day").agg(*sums)
+            .withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far)))
+
+
 AGING_AS_OF = "2026-07-01 00:00:00"
 
 
@@ -326,3 +350,14 @@ LEFT JOIN staff st ON c.staff_id = st.staff_id
 LEFT JOIN address a ON s.add_id = a.add_id LEFT JOIN city ct ON a.ct_id = ct.ct_id
 LEFT JOIN country cn ON ct.cn_id = cn.cn_id
 """
+
+DAILY_COMPLAINT_BACKLOG_SQL = """
+WITH c AS (SELECT lower(trim(regarding)) AS regarding, CAST(sys_cre_date AS DATE) AS o,
+                  CASE WHEN lower(trim(status)) = 'closed' THEN CAST(sys_upd_date AS DATE) END AS d FROM complaint
+           WHERE sys_cre_date IS NOT NULL AND (lower(trim(status)) IS DISTINCT FROM 'closed' OR sys_upd_date >= sys_cre_date)),
+days AS (SELECT regarding, CAST(unnest(generate_series(min(o), (SELECT greatest(max(o), max(d)) FROM c), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM c GROUP BY regarding)
+SELECT days.regarding, day, count(*) FILTER (o = day) AS opened, count(*) FILTER (d = day) AS closed,
+       count(*) FILTER (o <= day) - count(*) FILTER (d <= day) AS backlog
+FROM days JOIN c ON days.regarding IS NOT DISTINCT FROM c.regarding GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telestrata.functions import (
-    ORDER_COLUMNS, asc_nulls_first, desc_nulls_last, effective_time, month_start, ts_literal,
+    ORDER_COLUMNS, asc_nulls_first, desc_nulls_last, effective_time, month_start, norm_text, ts_literal,
     whole_days_between,
 )
 from telestrata.operators.lookups import attach_plans
@@ -21,6 +21,7 @@ from telestrata.operators.sequences import with_neighbours
 from telestrata.operators.versions import first_version_batch, latest_per_key
 from telestrata.plans.gold import revenue_report_of, widen_subscribers
 from telestrata.plans.refresh import upsert_addresses
+from telestrata.session import ensure_checkpoint_dir
 from telestrata.tables import SUBSCRIBER_COLUMNS, TableSet
 
 # Columns that order versions after time and batch.
@@ -222,6 +223,45 @@ def batch_summary(spark: SparkSession, root: str) -> DataFrame:
                                      "addr_rows", "addr_new"]])
 
 
+COMPLAINT_DAYS = 90
+
+
+def complaints_before(events: DataFrame, complaint: DataFrame, days: int = COMPLAINT_DAYS) -> DataFrame:
+    """Count each event's complaints of the ``days`` days up to it, and find the latest of them.
+
+    ``events`` has sid, version_no and deactivated_at. Complaints are numbered per subscriber in time order; an event
+    reads off how many lie before the start and the end of its span, so events and complaints are never paired.
+    """
+    at = F.col("deactivated_at")
+    edges = [(0, at - F.expr(f"INTERVAL {days} DAYS")), (2, at)]  # a complaint (1) on either edge lies inside
+    marks = events.select("sid", F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), when.alias("at")) for kind, when in edges))).alias("m"),
+                          F.col("version_no").cast("long").alias("id")).select("sid", "m.*", "id")
+    own = (complaint.where(F.col("sys_cre_date").isNotNull()).join(events.select("sid").distinct(), "sid", "left_semi")
+           .select("sid", F.lit(1).alias("kind"), F.col("sys_cre_date").alias("at"), F.col("cmp_id").alias("id"), "regarding"))
+    order = ["at", "kind", "id"]
+    among_all = with_neighbours(marks.unionByName(own.drop("regarding")), ["sid"], order).where("kind <> 1")
+    among_marks = with_neighbours(marks, ["sid"], order).select("sid", "kind", "id", F.col("_pos").alias("_marks"))
+    before = (among_all.join(among_marks, ["sid", "kind", "id"]).groupBy("sid", F.col("id").cast("int").alias("version_no"))
+              .agg(*(F.max(F.when(F.col("kind") == kind, F.col("_pos") - F.col("_marks"))).alias(name)
+                     for kind, name in ((0, "_start"), (2, "_end")))))
+    last = with_neighbours(own, ["sid"], order).select("sid", F.col("_pos").alias("_end"), F.col("id").alias("last_cmp_id"),
+                                                       norm_text("regarding").alias("last_regarding"))
+    some = F.col("_end") > F.col("_start")
+    return (events.join(before, ["sid", "version_no"]).join(last, ["sid", "_end"], "left")
+            .select("sid", "version_no", "deactivated_at", (F.col("_end") - F.col("_start")).cast("long").alias("complaints"),
+                    F.when(some, F.col("last_cmp_id")).alias("last_cmp_id"), F.when(some, F.col("last_regarding")).alias("last_regarding")))
+
+
+def complaints_before_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Every deactivation of a subscriber with the complaints of the 90 days before it."""
+    t = TableSet(spark, root)
+    ensure_checkpoint_dir(spark)
+    v = with_previous(versions(t), ["active_flag"])
+    lost = (F.col("prev_active_flag") == "A") & ~F.coalesce(F.col("active_flag") == "A", F.lit(False))
+    events = v.where(lost).select("sid", F.col("_pos").alias("version_no"), F.col("t").alias("deactivated_at")).checkpoint()
+    return complaints_before(events, t.complaint)
+
+
 CHANGES_SINCE = "2026-03-01 00:00:00"
 
 
@@ -241,10 +281,10 @@ def subscriber_changes_since(spark: SparkSession, root: str, since: str = CHANGE
 _COLS = ", ".join(SUBSCRIBER_COLUMNS)
 _RAW = f"""
 raw AS (SELECT {_COLS}, 0 AS batch_id FROM subscriber UNION ALL SELECT {_COLS}, batch_id FROM delta_subscriber)"""
-_V = f"""{_RAW},
+V_SQL = f"""{_RAW},
 v AS (SELECT {_COLS}, min(batch_id) AS batch_id, coalesce(sys_upd_date, TIMESTAMP '1970-01-01 00:00:00') AS t
       FROM raw GROUP BY ALL)"""
-_ASC = ("t ASC NULLS FIRST, batch_id ASC NULLS FIRST, "
+VERSION_ASC_SQL = ("t ASC NULLS FIRST, batch_id ASC NULLS FIRST, "
         + ", ".join(f"{c} ASC NULLS FIRST" for c in VERSION_TIEBREAK))
 _DESC = ("t DESC NULLS LAST, batch_id DESC NULLS LAST, "
          + ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_TIEBREAK))
@@ -258,21 +298,21 @@ FROM raw
 """
 
 SUBSCRIBER_HISTORY_SCD2_SQL = f"""
-WITH {_V}
+WITH {V_SQL}
 SELECT {_COLS}, t AS valid_from, lead(t) OVER w AS valid_to, lead(t) OVER w IS NULL AS is_current,
        CAST(row_number() OVER w AS INT) AS version_no
-FROM v WINDOW w AS (PARTITION BY sid ORDER BY {_ASC})
+FROM v WINDOW w AS (PARTITION BY sid ORDER BY {VERSION_ASC_SQL})
 """
 
 SUBSCRIBER_AS_OF_SQL = f"""
-WITH {_V},
+WITH {V_SQL},
 r AS (SELECT *, row_number() OVER (PARTITION BY sid ORDER BY {_DESC}) AS rn FROM v
       WHERE t <= TIMESTAMP '2026-04-01 00:00:00')
 SELECT {_COLS} FROM r WHERE rn = 1
 """
 
 REVENUE_AS_OF_SQL = f"""
-WITH {_V},
+WITH {V_SQL},
 r AS (SELECT *, row_number() OVER (PARTITION BY sid ORDER BY {_DESC}) AS rn FROM v
       WHERE t <= TIMESTAMP '2026-04-01 00:00:00'),
 s AS (SELECT {_COLS} FROM r WHERE rn = 1),
@@ -291,10 +331,10 @@ WHERE s.active_flag = 'A' GROUP BY cn.cn_name
 """
 
 FIELD_CHANGE_AUDIT_SQL = f"""
-WITH {_V},
+WITH {V_SQL},
 p AS (SELECT *, row_number() OVER w AS pos,
              {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in TRACKED)}
-      FROM v WINDOW w AS (PARTITION BY sid ORDER BY {_ASC}))
+      FROM v WINDOW w AS (PARTITION BY sid ORDER BY {VERSION_ASC_SQL}))
 SELECT sid, t AS version_time, batch_id,
        list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM prev_{c} THEN '{c}' END" for c in TRACKED)}],
                    lambda x: x IS NOT NULL) AS changed_columns
@@ -302,22 +342,22 @@ FROM p WHERE pos > 1
 """
 
 PLAN_MIGRATIONS_SQL = f"""
-WITH {_V},
+WITH {V_SQL},
 h AS (SELECT v.*, CASE WHEN pp.plan_id IS NOT NULL AND po.plan_id IS NOT NULL THEN 'both'
                        WHEN pp.plan_id IS NOT NULL THEN 'prepaid' WHEN po.plan_id IS NOT NULL THEN 'postpaid'
                        ELSE 'none' END AS holding
       FROM v LEFT JOIN plan_prepaid pp ON v.prepaid_plan_id = pp.plan_id
       LEFT JOIN plan_postpaid po ON v.postpaid_plan_id = po.plan_id),
-p AS (SELECT sid, holding, lag(holding) OVER (PARTITION BY sid ORDER BY {_ASC}) AS prev FROM h)
+p AS (SELECT sid, holding, lag(holding) OVER (PARTITION BY sid ORDER BY {VERSION_ASC_SQL}) AS prev FROM h)
 SELECT prev AS from_holding, holding AS to_holding, count(*) AS transitions, count(DISTINCT sid) AS subscribers
 FROM p WHERE prev IS NOT NULL AND prev <> holding GROUP BY 1, 2
 """
 
 CHURN_EVENTS_MONTHLY_SQL = f"""
-WITH {_V},
+WITH {V_SQL},
 p AS (SELECT t, coalesce(active_flag = 'A', false) AS now_a,
              coalesce(lag(active_flag) OVER w = 'A', false) AS was_a, row_number() OVER w AS pos
-      FROM v WINDOW w AS (PARTITION BY sid ORDER BY {_ASC})),
+      FROM v WINDOW w AS (PARTITION BY sid ORDER BY {VERSION_ASC_SQL})),
 e AS (SELECT CAST(date_trunc('month', t) AS DATE) AS month, was_a AND NOT now_a AS d, now_a AND NOT was_a AS r
       FROM p WHERE pos > 1)
 SELECT month, count(*) FILTER (WHERE d) AS deactivations, count(*) FILTER (WHERE r) AS reactivations,
@@ -342,7 +382,7 @@ FROM delta_subscriber GROUP BY {_COLS} HAVING count(*) >= 2
 """
 
 MONTHLY_ACTIVE_SUBSCRIBERS_SQL = f"""
-WITH {_V},
+WITH {V_SQL},
 months AS (SELECT CAST(m AS DATE) AS month FROM unnest(generate_series(DATE '2026-01-01', DATE '2026-06-01',
                                                                      INTERVAL 1 MONTH)) AS g(m)),
 r AS (SELECT m.month, v.sid, v.active_flag,
@@ -398,3 +438,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY sid ORDER BY
 SELECT sid, active_flag, sys_upd_date, sid NOT IN (SELECT sid FROM subscriber) AS is_new
 FROM r WHERE rn = 1 AND sys_upd_date > TIMESTAMP '2026-03-01 00:00:00'
 """
+
+COMPLAINTS_BEFORE_CHURN_SQL = f"""
+WITH {V_SQL},
+o AS (SELECT *, CAST(row_number() OVER w AS INT) AS version_no, lag(active_flag) OVER w AS before
+      FROM v WINDOW w AS (PARTITION BY sid ORDER BY {VERSION_ASC_SQL}))
+SELECT o.sid, version_no, t AS deactivated_at, count(cmp_id) AS complaints,
+       arg_max(cmp_id, (c.sys_cre_date, cmp_id)) AS last_cmp_id,
+       arg_max(struct_pack(r := lower(trim(regarding))), (c.sys_cre_date, cmp_id)).r AS last_regarding
+FROM o LEFT JOIN complaint c ON c.sid = o.sid AND c.sys_cre_date BETWEEN t - INTERVAL 90 DAYS AND t
+WHERE before = 'A' AND active_flag IS DISTINCT FROM 'A' GROUP BY o.sid, version_no, t
+"""

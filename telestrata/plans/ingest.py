@@ -14,7 +14,7 @@ to NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telestrata.functions import blank_to_null, conformed_bigint, conformed_timestamp, desc_nulls_last
@@ -89,15 +89,50 @@ def silver_subscriber_rows(bronze: DataFrame, load_id: str) -> tuple[DataFrame,
     go to quarantine; the text 'null' (any case) in plan ids becomes NULL; exact duplicates are
     output once.
     """
-    one = bronze.where(F.col("load_id") == load_id)
-    cleaned = one.select(*[blank_to_null(F.trim(F.col(c))).alias(c) for c in SUBSCRIBER_COLUMNS], "load_id")
+    good, bad = cleansed_rows(bronze.where(F.col("load_id") == load_id))
+    return good.drop("load_id").distinct(), bad
+
+
+def cleansed_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, raw rejected rows) of all loads in ``bronze``, both with their load id; repeats kept."""
+    cleaned = bronze.select(*[blank_to_null(F.trim(F.col(c))).alias(c) for c in SUBSCRIBER_COLUMNS], "load_id")
     checked = with_conformance(cleaned)
-    good = typed_subscriber(checked.where(F.col("_failures") == 0)).drop("load_id")
     plan_cols = ["prepaid_plan_id", "postpaid_plan_id"]
-    good = good.withColumns({c: F.when(F.lower(F.col(c)) == "null", F.lit(None).cast("string"))
-                            .otherwise(F.col(c)) for c in plan_cols}).distinct()
-    bad = checked.where(F.col("_failures") > 0).select(*SUBSCRIBER_COLUMNS, "load_id")
-    return good, bad
+    good = typed_subscriber(checked.where(F.col("_failures") == 0)).withColumns(
+        {c: F.when(F.lower(F.col(c)) == "null", F.lit(None).cast("string")).otherwise(F.col(c)) for c in plan_cols})
+    return good, checked.where(F.col("_failures") > 0).select(*SUBSCRIBER_COLUMNS, "load_id")
+
+
+def changes_between_loads(good: DataFrame, loads: DataFrame) -> DataFrame:
+    """Typed subscriber rows that a load has and the subscriber's state in the newest earlier load lacks.
+
+    ``loads`` numbers the load ids from 0, the base; the number is the ``batch_id`` of the changes. A row is known if
+    it was last seen in the same load as its subscriber, so states are compared without lists of rows.
+    """
+    rows = good.join(F.broadcast(loads), "load_id").select(*SUBSCRIBER_COLUMNS, "batch_id").distinct()
+    earlier = lambda keys: F.lag("batch_id").over(Window.partitionBy(*keys).orderBy("batch_id"))
+    held = rows.select("sid", "batch_id").distinct().withColumn("_held", earlier(["sid"]))
+    seen = rows.withColumn("_seen", earlier(SUBSCRIBER_COLUMNS))
+    return (seen.where("batch_id > 0").join(held, ["sid", "batch_id"]).where(F.col("_held").isNull() | ~F.col("_held").eqNullSafe(F.col("_seen")))
+            .select(*SUBSCRIBER_COLUMNS, "batch_id"))
+
+
+def landing_to_change_batches(spark: SparkSession, root: str, lake_path: str | None = None) -> DataFrame:
+    """Typed change batches from successive landings: the second load gives batch 1, the third batch 2, and so on.
+
+    Stores ``silver/delta_subscriber`` and, for rows that do not conform or lack a sid, ``quarantine/subscriber``.
+    """
+    bronze = TableSet(spark, root).bronze_subscriber
+    # one row per landing, so this ordered list stays short however large the landings are
+    ids = sorted(r[0] for r in bronze.select("load_id").distinct().collect() if r[0] is not None)
+    loads = spark.createDataFrame(list(zip(ids, range(len(ids)), strict=True)), "load_id string, batch_id int")
+    good, bad = cleansed_rows(bronze)
+    nameless = bronze.where(blank_to_null(F.trim("sid")).isNull()).select(*SUBSCRIBER_COLUMNS, "load_id")
+    named = F.col("sid").isNotNull()
+    lake = (lake_path or fresh_folder(spark, "lake")).rstrip("/")
+    replace_table(bad.where(named).unionByName(nameless), f"{lake}/quarantine/subscriber")
+    replace_table(changes_between_loads(good.where(named), loads), f"{lake}/silver/delta_subscriber")
+    return read_stored(spark, f"{lake}/silver/delta_subscriber")
 
 
 def bronze_to_silver(spark: SparkSession, root: str, load_id: str | None = None,
@@ -262,3 +297,16 @@ SELECT f.load_id, count(*) AS rows, count(DISTINCT trim(sid)) AS distinct_sids,
        count(*) FILTER (WHERE b_mob) AS bad_mob, count(*) FILTER (WHERE b_cre OR b_upd) AS bad_dates
 FROM flags f JOIN d ON f.load_id = d.load_id GROUP BY f.load_id
 """
+
+LANDING_TO_CHANGE_BATCHES_SQL = f"""
+WITH loads AS (SELECT load_id, CAST(row_number() OVER (ORDER BY load_id) - 1 AS INT) AS batch_id FROM (SELECT DISTINCT load_id FROM bronze_subscriber)),
+s AS (SELECT DISTINCT {", ".join(
+    f"{_typed_bigint(c)} AS {c}" if TYPED.get(c) == "bigint" else f"TRY_CAST(replace(trim({c}), 'T', ' ') AS TIMESTAMP) AS {c}" if c in TYPED
+    else f"CASE WHEN lower(trim({c})) = 'null' THEN NULL ELSE nullif(trim({c}), '') END AS {c}" if c.endswith("plan_id")
+    else f"nullif(trim({c}), '') AS {c}" for c in SUBSCRIBER_COLUMNS)}, batch_id
+      FROM bronze_subscriber JOIN loads USING (load_id)
+      WHERE trim(sid) <> '' AND NOT coalesce({" OR ".join(_bad_bigint(c) if TYPED[c] == "bigint" else _bad_ts(c) for c in TYPED)}, false)),
+h AS (SELECT *, (SELECT max(e.batch_id) FROM s e WHERE e.sid = s.sid AND e.batch_id < s.batch_id) AS held FROM s)
+SELECT * EXCLUDE (held) FROM h WHERE batch_id > 0 AND NOT EXISTS (SELECT 1 FROM s e WHERE e.batch_id = h.held AND e.sid = h.sid AND {
+    " AND ".join(f"e.{c} IS NOT DISTINCT FROM h.{c}" for c in SUBSCRIBER_COLUMNS if c != "sid")})
+"""

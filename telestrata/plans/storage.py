@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telestrata.plans.refresh import upsert_addresses
 from telestrata.session import fresh_folder
 from telestrata.sources.files import (
     TableExistsError, append_table, create_table, current_snapshot, read_delimited, read_stored,
-    read_text_table, replace_table, replace_text_table, write_delimited,
+    read_text_table, replace_table, replace_text_table, snapshots, superseded_snapshots as older_snapshots, write_delimited,
 )
 from telestrata.tables import SOURCE_TABLES, SPECS, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA, TableSet
 
@@ -90,6 +91,24 @@ def staged_overwrite(spark: SparkSession, root: str, path: str | None = None) ->
     return read_stored(spark, target)
 
 
+def superseded_snapshots(spark: SparkSession, root: str, keep: int = 3, path: str | None = None) -> DataFrame:
+    """Stored copies of the silver address table that are older than its newest ``keep``.
+
+    The table is stored as given, then replaced once for each address change batch, in order. Nothing is deleted: the
+    list tells whoever frees storage what may go.
+    """
+    t = TableSet(spark, root)
+    target = path or f"{fresh_folder(spark, 'lake')}/silver/address"
+    replace_table(t.address, target)
+    batches = sorted(r[0] for r in t.delta_address.select("batch_id").distinct().collect() if r[0] is not None)
+    for batch in batches:
+        changes = t.delta_address.where(F.col("batch_id") == batch)
+        replace_table(upsert_addresses(read_stored(spark, target), changes), target)
+    numbers = {p: i for i, p in enumerate(snapshots(spark, target))}
+    rows = [(numbers[p] + 1, [None, *batches][numbers[p]], spark.read.parquet(p).count(), p) for p in older_snapshots(spark, target, keep)]
+    return spark.createDataFrame(rows, "snapshot_no int, last_batch int, row_count long, path string")
+
+
 def register_table(spark: SparkSession, database: str, name: str, table_path: str,
                    database_location: str | None = None) -> None:
     """Point SQL name ``database.name`` at the live snapshot of a stored table and refresh it.
