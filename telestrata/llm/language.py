@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telestrata.llm.samples import labelled_sample, text_bytes, text_slices
+from telestrata.llm.samples import freed, freeing, labelled_sample, text_bytes, text_slices
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4)
@@ -103,7 +103,7 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
     rows = (labelled_sample(docs, docs, key, language, text, TRAINING_TEXTS)
             .select(F.col(language).alias("label"), F.coalesce(text, F.lit("")).alias("text"))
-            .mapInArrow(features, "label string, bits binary").toPandas())
+            .mapInArrow(freeing(features), "label string, bits binary").toPandas())
     rows = rows.sort_values(["label", "bits"])  # the same fit whatever order the tasks end in
     bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), SLOTS // 8)
     return LanguageModel.fit(bits, rows["label"].to_numpy(dtype=object))
@@ -124,6 +124,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             best, share = (np.concatenate([f[i] for f in found]) if found else np.zeros(0) for i in (0, 1))
             yield pa.StructArray.from_arrays([pa.array(names[best.astype(int)], pa.string()), pa.array(share, pa.float64())],
                                              ["language", "score"])
+            freed(None)
 
     if not model.languages:
         return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)})

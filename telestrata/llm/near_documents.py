@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telestrata.llm.samples import text_bytes, text_slices
+from telestrata.llm.samples import freed, freeing, text_bytes, text_slices
 from telestrata.operators.graph import connected_components
 from telestrata.operators.lookups import bounded_broadcast
 from telestrata.session import ensure_checkpoint_dir
@@ -206,13 +206,14 @@ def _linked(rows: DataFrame, by: str, blocks: Column, batches: int, compare) ->
     Large groups are cut into ``blocks`` blocks and each pair of blocks is a task's work; groups of one block are
     compared many to a call.
     """
+    each_group = _each_group(compare)
     part = F.when(F.col("_blocks") == 1, F.col(by)).otherwise(
         F.xxhash64(by, F.least("_own", "_other"), F.greatest("_own", "_other")))
     return (rows.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64(F.lit(3), "node"), "_blocks").cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .select("node", "data", part.alias("part"),
                     F.when(F.col("_blocks") == 1, F.pmod(F.xxhash64(by), F.lit(batches))).otherwise(part).alias("call"))
-            .groupBy("call").applyInPandas(_each_group(compare), "node long, group long").distinct().checkpoint())
+            .groupBy("call").applyInPandas(lambda rows: freed(each_group(rows)), "node long, group long").distinct().checkpoint())
 
 
 def _components(linked: DataFrame) -> DataFrame:
@@ -254,7 +255,7 @@ def link_near_documents(docs: DataFrame, threshold: float = 0.75, words: int = 5
     ensure_checkpoint_dir(docs.sparkSession)
     schema = f"key {dict(docs.dtypes)[key]}, digest long, check long, n long, data binary"
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = texts.mapInArrow(_digests(words, with_sets=False), schema).withColumn("node", F.xxhash64("digest", "check")).checkpoint()
+    rows = texts.mapInArrow(freeing(_digests(words, with_sets=False)), schema).withColumn("node", F.xxhash64("digest", "check")).checkpoint()
     distinct = (rows.where("n > 0").groupBy("node")
                 .agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("data").alias("data")).checkpoint())
 
@@ -271,7 +272,7 @@ def link_near_documents(docs: DataFrame, threshold: float = 0.75, words: int = 5
     sizes = wanted.groupBy("component").agg(F.sum("n").alias("shingles"))
     wanted = wanted.drop("n").join(sizes, "component")
     sets = (texts.join(bounded_broadcast(wanted.select("key").distinct(), BROADCAST_KEYS), "key", "left_semi")
-            .mapInArrow(_digests(words, with_sets=True), schema).select(F.xxhash64("digest", "check").alias("node"), "data")
+            .mapInArrow(freeing(_digests(words, with_sets=True)), schema).select(F.xxhash64("digest", "check").alias("node"), "data")
             .join(bounded_broadcast(wanted.drop("key"), BROADCAST_KEYS), "node"))
     linked = _linked(sets, "component", F.ceil(F.col("shingles") / CLUSTER_SHINGLES).cast("int"),
                      (total[1] or 0) // CLUSTER_SHINGLES + 1, _confirmed(threshold))

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telestrata.llm.samples import freed, freeing
 from telestrata.llm.words import LATER, PLAIN_PIECES, slices
 from telestrata.session import ensure_checkpoint_dir
 
@@ -187,7 +188,7 @@ def pack_sequences(docs: DataFrame, vocabulary: str, window: int = 2048, end_id:
     from pyspark.sql.pandas.types import to_arrow_type
     arrow_key = to_arrow_type(docs.schema[key].dataType)
     tokens = (docs.select(F.col(key).alias("key"), F.xxhash64(source).alias("source"), F.col(text).alias("text"))
-              .mapInArrow(_tokenize(vocabulary, end_id, arrow_key),
+              .mapInArrow(freeing(_tokenize(vocabulary, end_id, arrow_key)),
                           f"key {key_type}, source long, deal long, n long, ids binary").checkpoint())
     total, narrow = tokens.agg(F.sum("n"), F.coalesce(F.max(F.octet_length("ids") < 4 * F.col("n")), F.lit(True))).first()
     lanes = -(-(total or 0) // TOKENS_PER_LANE) or 1
@@ -202,7 +203,8 @@ def pack_sequences(docs: DataFrame, vocabulary: str, window: int = 2048, end_id:
             .withColumn("_placed", F.sum("n").over(of_source.orderBy("lane")) - F.col("n"))
             .join(lane_before, "lane")
             .select(F.col("lane").alias("of_lane"), F.col("source").alias("of_source"), "share", (F.col("share") * F.col("_before") - F.col("_placed")).alias("credit")))
+    pack_lane = _pack_lane(window, narrow)
     return (dealt.groupBy("lane").cogroup(owed.groupBy("of_lane"))
-            .applyInArrow(_pack_lane(window, narrow), f"key {key_type}, start long, length long, doc_tokens long, "
+            .applyInArrow(lambda documents, credits: freed(pack_lane(documents, credits)), f"key {key_type}, start long, length long, doc_tokens long, "
                                                       "sequence_id long, offset long, ids binary")
             .withColumnRenamed("key", key))

@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telestrata.llm.samples import text_bytes
+from telestrata.llm.samples import freed, freeing, text_bytes
 from telestrata.session import ensure_checkpoint_dir
 
 BLOCK_BYTES = 4_000_000
@@ -350,16 +350,17 @@ def remove_repeats(docs: DataFrame, shortest: int = 50, key: str = "doc_id", tex
     docs = docs.drop(*results)
     names = docs.columns
     blocks = (docs.withColumn("_order", F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)))
-              .mapInArrow(_blocks(text), "block long, size long, rows binary").checkpoint())
+              .mapInArrow(freeing(_blocks(text)), "block long, size long, rows binary").checkpoint())
     total = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = total * 2 // (shortest - ANCHOR + 2) // ANCHORS_PER_TASK + 1
-    marks = (blocks.select("block", "rows").mapInArrow(_anchors(shortest, buckets, text), "bucket long, block long, prints binary, again binary")
-             .groupBy("bucket").applyInPandas(_repeated, "block long, bucket long, bits binary"))
+    marks = (blocks.select("block", "rows").mapInArrow(freeing(_anchors(shortest, buckets, text)), "bucket long, block long, prints binary, again binary")
+             .groupBy("bucket").applyInPandas(lambda rows: freed(_repeated(rows)), "block long, bucket long, bits binary"))
     tasks = total // CELL_BYTES_PER_TASK + 1
+    repeated_cells, later_places, without = _repeated_cells(shortest, buckets, tasks, text), _later_places(shortest), _without(names, text)
     parts = (blocks.groupBy("block").cogroup(marks.withColumnRenamed("block", "of_block").groupBy("of_block"))
-             .applyInArrow(_repeated_cells(shortest, buckets, tasks, text),
+             .applyInArrow(lambda block, marks: freed(repeated_cells(block, marks)),
                            "task long, block long, begins binary, ends binary, orders binary, text binary"))
-    spans = parts.groupBy("task").applyInPandas(_later_places(shortest), "block long, begins binary, ends binary")
+    spans = parts.groupBy("task").applyInPandas(lambda rows: freed(later_places(rows)), "block long, begins binary, ends binary")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", " + RESULTS
     return (blocks.groupBy("block").cogroup(spans.withColumnRenamed("block", "of_block").groupBy("of_block"))
-            .applyInArrow(_without(names, text), schema))
+            .applyInArrow(lambda block, places: freed(without(block, places)), schema))

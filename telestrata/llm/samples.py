@@ -1,8 +1,10 @@
-"""Bounded samples of labelled rows, and texts as arrays of bytes, for the models of this package."""
+"""Bounded samples of labelled rows, texts as arrays of bytes, and memory that tasks give back, for this package."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+Result = TypeVar("Result")
+
+
+def freed(result: Result) -> Result:
+    """``result``, after memory that this process no longer uses has gone back to the system.
+
+    Spark keeps Python workers for later tasks, so what one task leaves allocated would count against the next.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim is not None:
+        trim(0)
+    return result
+
+
+def freeing(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task's ``function`` on batches that gives its memory back after every batch."""
+    def run(batches: Iterator) -> Iterator:
+        for found in function(batches):
+            yield found
+            del found
+            freed(None)
+        freed(None)
+    return run
+
+
 def outside_fold(key: str, folds: int, held_out: int) -> Column:
     """True for rows that a model may learn from: the key's CRC-32 falls outside the held-out fold."""
     return F.crc32(F.col(key).cast("string")) % folds != held_out

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telestrata.llm.language import LETTERS
-from telestrata.llm.samples import labelled_sample, text_bytes, text_slices
+from telestrata.llm.samples import freed, labelled_sample, text_bytes, text_slices
 
 TRAINING_TEXTS = 4_000  # of each label, at most
 WIDTHS = (1, 2, 3)
@@ -223,4 +223,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", la
             shift = np.array([model.shifts.get(name, common) for name in languages.to_pylist()])
             logits = (np.concatenate(found) if found else np.zeros(0)) - shift
             yield pa.array(1 / (1 + np.exp(-np.clip(logits, -40, 40))), pa.float64())
+            freed(None)
     return docs.withColumn(score, scored(F.col(text), F.col(language)))

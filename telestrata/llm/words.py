@@ -17,7 +17,7 @@ SPACED_PIECES = re.compile(
 PLAIN_PIECES = re.compile(f"{CONTRACTIONS}|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
 
 
-def slices(texts: list[str], most_chars: int = 2_000_000):
+def slices(texts: list[str], most_chars: int = 500_000):
     """Ranges (start, end) of ``texts`` with about ``most_chars`` characters, one text at least."""
     start = size = 0
     for i, text in enumerate(texts):
