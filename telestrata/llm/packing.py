@@ -28,7 +28,7 @@ from telestrata.llm.samples import freed, freeing
 from telestrata.llm.words import LATER, PLAIN_PIECES, slices
 from telestrata.session import ensure_checkpoint_dir
 
-TOKENS_PER_LANE = 4_000_000
+TOKENS_PER_LANE = 1_000_000  # each lane may end with a padded sequence: 0.2 % of its tokens at most
 MEMO_WORDS = 500_000
 # what a vocabulary file says if its texts are lower-cased and its words are encoded one by one
 LOWER_CASED_WORDS = {
@@ -155,6 +155,7 @@ def fill_windows(queues: dict[int, deque], shares: dict[int, float], credit: dic
 
 def _pack_lane(window: int, narrow: bool):
     def pack(docs: pa.Table, owed: pa.Table) -> pa.Table:
+        load.cache_clear()  # texts are encoded by now, and a worker may still hold the tokenizer that it used
         order = np.lexsort((docs["deal"].to_numpy(), docs["source"].to_numpy()))
         sources, sizes = docs["source"].to_numpy(), docs["n"].to_numpy()
         queues: dict[int, deque] = {}
