@@ -3,21 +3,23 @@
 Words are hashed to embeddings; filters of several widths slide over the whole text and keep their
 strongest response (max pooling), so one insult in a long document counts as much as in a short one.
 The network is trained in numpy on a bounded sample. The score at which a text is called toxic is
-calibrated for each language and moved to 0.5.
+calibrated for each language on all labelled texts, each scored by a network that has not learnt from
+it, and moved to 0.5.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestrata.llm.language import LETTERS
-from telestrata.llm.samples import freed, labelled_sample, text_bytes, text_slices
+from telestrata.llm.samples import freed, freeing, labelled_sample, text_bytes, text_slices
 
 TRAINING_TEXTS = 4_000  # of each label, at most
 WIDTHS = (1, 2, 3)
@@ -26,8 +28,9 @@ EMBEDDING = 12
 SLOTS = 1 << 18  # of the table that finds a word's embedding by its hash
 LEAST_TEXTS = 4  # rarer words share one embedding
 EPOCHS, STEPS, BATCH, RATE = 6, 600, 64, 0.01  # both at least: few texts are read more often
-CALIBRATION = 4  # every so many-th text of the sample sets thresholds instead of weights
-LEAST_OF_LANGUAGE = 20  # toxic calibration texts that a language needs for a threshold of its own
+FOLDS = 4  # of the sample; each is scored by a network that has learnt from the others
+LEVELS = 64  # to a unit of the logit, by which scored texts are counted
+LEAST_OF_LANGUAGE = 20  # toxic texts that a language needs for a threshold of its own
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,8 +69,8 @@ class ToxicityModel:
         return np.where(self.marks[slot] == hashes.astype(np.uint32), self.number[slot], 0)
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        hashes, starts = word_hashes(texts)
-        return self.raw(self.words(hashes), starts)
+        found = [self.raw(self.words(hashes), starts) for hashes, starts in map(word_hashes, text_slices(texts))]
+        return np.concatenate(found) if found else np.zeros(0)
 
     def raw(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         pooled = _pool(self.responses[words], starts)[0]
@@ -150,21 +153,55 @@ def _train(words: list[np.ndarray], toxic: np.ndarray, vocabulary: int, seed: in
     return params
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
+def _levels(logits: np.ndarray) -> np.ndarray:
+    return np.rint(np.clip(logits, -40, 40) * LEVELS).astype(np.int32)
+
+
+def _threshold(levels: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> float:
     """The logit from which on calling a text toxic gives the best F1, without calling more texts toxic than are."""
-    order = np.argsort(-logits)
-    hit, called = np.cumsum((toxic * weights)[order]), np.cumsum(weights[order])
-    quality = 2 * hit / (called + (toxic * weights).sum())
-    quality[:-1][logits[order][1:] == logits[order][:-1]] = -1  # no cut between equal scores
-    quality[1:][called[1:] > 1.1 * (toxic * weights).sum()] = -1
+    falling, place = np.unique(-levels, return_inverse=True)
+    hit, called = np.cumsum(np.bincount(place, toxic * counts)), np.cumsum(np.bincount(place, counts))
+    quality = 2 * hit / (called + hit[-1])
+    quality[1:][called[1:] > 1.1 * hit[-1]] = -1
     best = int(quality.argmax())
-    below = logits[order][best + 1] if best + 1 < len(logits) else logits[order][best] - 1
-    return float((logits[order][best] + below) / 2)
+    below = falling[best + 1] if best + 1 < len(falling) else falling[best] + LEVELS
+    return float(-(falling[best] + below) / 2 / LEVELS)
+
+
+def _unseen_levels(spark: SparkSession, words: list[np.ndarray], toxic: np.ndarray, fold: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    """Each sample text's level by a network that has learnt from the other folds; the folds are fitted side by side."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for held in batch.column("id").to_pylist():
+                own, learn = np.flatnonzero(fold == held), np.flatnonzero(fold != held)
+                embedding, filters, output, bias = _train([words[i] for i in learn], toxic[learn], len(model.responses))
+                other = replace(model, responses=embedding @ filters, output=output, bias=float(bias[0]))
+                found = [other.raw(words[i], np.array([0, len(words[i])]))[0] for i in own]
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(_levels(np.array(found)), pa.int32())], ["at", "level"])
+
+    found = spark.range(0, int(fold.max()) + 1, 1, int(fold.max()) + 1).mapInArrow(freeing(scored), "at long, level int").toPandas()
+    return found.sort_values("at")["level"].to_numpy()
+
+
+def _count_levels(docs: DataFrame, labels: DataFrame, model: ToxicityModel, key: str, text: str, label: str, language: str) -> DataFrame:
+    """(language, label, level, count) of all labelled texts. Scores meet the labels, so that no text travels."""
+    @F.arrow_udf("int")
+    def level(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(_levels(model.logits(texts)), pa.int32())
+            freed(None)
+
+    scored = docs.select(key, F.coalesce(language, F.lit("")).alias("language"), level(F.col(text)).alias("level"))
+    return (scored.join(labels.select(key, F.col(label).cast("int").alias("label")), key)
+            .groupBy("language", "label", "level").agg(F.count("*").alias("count")))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                  language: str = "language") -> ToxicityModel:
-    """Fit on at most ``TRAINING_TEXTS`` labelled texts of each class; ``docs`` carries each text's language."""
+    """Fit on at most ``TRAINING_TEXTS`` labelled texts of each class; ``docs`` carries each text's language.
+
+    All labelled texts count for the thresholds, also those beyond the sample.
+    """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -173,9 +210,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                     [row.column("key"), row.column("label"), row.column("language"),
                      pa.array([word_hashes(row.column("text"))[0].tobytes()], pa.binary())], ["key", "label", "language", "words"])
 
-    shares = {r[label]: r["count"] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
+    labels = labels.where(F.col(label).isin(0, 1)).select(key, label).dropna().distinct()
     packed = docs.select(key, F.struct(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(language, F.lit("")).alias("language")).alias("_t"))
-    rows = (labelled_sample(packed, labels.where(F.col(label).isin(0, 1)), key, label, "_t", TRAINING_TEXTS)
+    rows = (labelled_sample(packed, labels, key, label, "_t", TRAINING_TEXTS)
             .select(F.xxhash64(key).alias("key"), F.col(label).cast("int").alias("label"), "_t.language", "_t.text")
             .mapInArrow(features, "key long, label int, language string, words binary").toPandas().sort_values(["key", "label"]))
     toxic = rows["label"].to_numpy(dtype=np.float32)
@@ -193,19 +230,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         model.bias = 5.0 if toxic.any() else -5.0
         return model
     words = [model.words(t) for t in texts]
-    learn = np.arange(len(words)) % CALIBRATION != 0
-    embedding, filters, model.output, bias = _train([w for w, used in zip(words, learn, strict=True) if used], toxic[learn], len(known) + 1)
+    embedding, filters, model.output, bias = _train(words, toxic, len(known) + 1)
     model.responses, model.bias = embedding @ filters, float(bias[0])
 
-    check = np.flatnonzero(~learn)
-    logits = np.concatenate([model.raw(words[i], np.array([0, len(words[i])])) for i in check])
-    of_class = np.array([shares[0] / max(1, np.sum(toxic == 0)), shares[1] / max(1, np.sum(toxic == 1))])
-    weights, languages = of_class[toxic[check].astype(int)], rows["language"].to_numpy()[check]
-    model.shifts[""] = _threshold(logits, toxic[check], weights)
-    for name in sorted(set(languages)):
-        own = languages == name
-        if toxic[check][own].sum() >= LEAST_OF_LANGUAGE:
-            model.shifts[name] = _threshold(logits[own], toxic[check][own], weights[own])
+    spark, fold = docs.sparkSession, rows.groupby("label").cumcount().to_numpy() % FOLDS
+    counted = rows[["language", "label"]].assign(level=_unseen_levels(spark, words, toxic, fold, model), count=1)
+    if rows.groupby("label")["key"].nunique().max() >= TRAINING_TEXTS:  # there may be labelled texts beyond the sample
+        taught = spark.createDataFrame(rows[["key", "label"]].drop_duplicates().values.tolist(), "_key long, _label int")
+        others = labels.join(F.broadcast(taught), (F.xxhash64(key) == F.col("_key")) & (F.col(label) == F.col("_label")), "left_anti")
+        counted = pd.concat([counted, _count_levels(docs, others, model, key, text, label, language).toPandas()])
+    threshold = lambda part: _threshold(*(part[name].to_numpy() for name in ("level", "label", "count")))
+    model.shifts[""] = threshold(counted)
+    for name, own in counted.groupby("language"):
+        if (own["label"] * own["count"]).sum() >= LEAST_OF_LANGUAGE:
+            model.shifts[name] = threshold(own)
     return model
 
 
@@ -219,9 +257,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", la
     def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         common = model.shifts.get("", 0.0)
         for texts, languages in batches:
-            found = [model.logits(part) for part in text_slices(texts)]
             shift = np.array([model.shifts.get(name, common) for name in languages.to_pylist()])
-            logits = (np.concatenate(found) if found else np.zeros(0)) - shift
+            logits = model.logits(texts) - shift
             yield pa.array(1 / (1 + np.exp(-np.clip(logits, -40, 40))), pa.float64())
             freed(None)
     return docs.withColumn(score, scored(F.col(text), F.col(language)))

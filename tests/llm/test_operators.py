@@ -238,6 +238,17 @@ def test_models_accept_odd_rows(spark, docs, empty, texts):
                 assert scored.count() == table.count()
 
 
+def test_toxicity_thresholds_count_labelled_texts_beyond_the_sample(spark, monkeypatch):
+    """Made-up texts: one word marks the toxic ones. Few of the rarer language's are in the sample."""
+    rng = random.Random(5)
+    rows = [(i, " ".join([*rng.choices("abcdefgh", k=9), *["grunk"] * (i % 2)]), "rare" if i % 12 < 2 else "hot", i % 2) for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, language string, toxic int")
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 80)
+    model = toxicity.fit_toxicity(docs, docs)
+    assert set(model.shifts) == {"", "hot", "rare"}
+    assert toxicity.score_toxicity(docs, model).where("(score >= 0.5) <> (toxic = 1)").count() == 0
+
+
 def test_training_samples_are_bounded_and_repeatable(spark):
     labels = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 500 == 0, "rare").otherwise("hot").alias("lang"))
     odd = spark.createDataFrame([(None, "hot"), (1, None), (0, "rare")], "doc_id long, lang string")  # NULLs and a repeated row
