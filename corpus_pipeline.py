@@ -13,13 +13,13 @@ from telestrata.llm import language, near_documents, packing, repeats, toxicity
 from telestrata.llm.queries import vocabulary, with_language
 from telestrata.session import fresh_folder
 
-LEAST_LANGUAGE_SHARE = 0.5
+LEAST_CONTRAST = 0.25  # between the languages' scores; texts in a known language have about 1, at any length
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text and those whose language no model of the corpus' languages accounts for."""
-    found = language.identify_languages(docs, language.fit_languages(docs), language="_language", score="_share")
-    return found.where((F.col("_language") != language.UNDETERMINED) & (F.col("_share") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
+    """Drop documents without text and those that are in none of the corpus' languages; short and mixed ones stay."""
+    found = language.identify_languages(docs, language.fit_languages(docs), language="_language", score="_share", contrast="_contrast")
+    return found.where((F.col("_language") != language.UNDETERMINED) & (F.col("_contrast") >= LEAST_CONTRAST)).select(docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

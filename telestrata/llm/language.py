@@ -29,6 +29,7 @@ LANDMARKS = 100  # per language, at most
 BLOCK = 256  # training texts that are unpacked at a time
 RIDGE = 1e-3
 SHARPNESS = 6.0  # turns regression scores into shares that add up to 1
+FULL_GRAMS = 500  # n-grams from which on a text's scores no longer grow with its length
 
 
 def _letters() -> np.ndarray:
@@ -85,13 +86,21 @@ class LanguageModel:
         alpha = np.linalg.solve(left, to_marks.T @ (target * each[:, None]))
         return cls(names, (marks.T @ alpha).astype(np.float32))
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The best language's index and its share, for each text."""
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best language's index, its share and the contrast between the languages, for each text.
+
+        The contrast is about 1 or more for a text in a known language, however short, about half of that for
+        one in two of them, and near 0 if the n-grams speak for no language more than for another.
+        """
         found = presence(texts).astype(np.float32)
-        scores = (found @ self.weights) / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+        grams = np.maximum(found.sum(axis=1, keepdims=True), 1)
+        scores = (found @ self.weights) / np.sqrt(grams)
+        contrast = np.ptp(scores, axis=1) / 2 / np.sqrt(np.minimum(grams[:, 0] / FULL_GRAMS, 1))
+        if len(self.languages) == 1:  # nothing to compare with
+            contrast = np.ones(len(scores))
         shares = np.exp(SHARPNESS * (scores - scores.max(axis=1, keepdims=True)))
         shares /= shares.sum(axis=1, keepdims=True)
-        return shares.argmax(axis=1), shares.max(axis=1).astype(np.float64)
+        return shares.argmax(axis=1), shares.max(axis=1).astype(np.float64), contrast.astype(np.float64)
 
 
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
@@ -110,26 +119,31 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred",
-                       score: str = "score") -> DataFrame:
+                       score: str = "score", contrast: str | None = None) -> DataFrame:
     """``docs`` with the predicted language of every whole text and its share of the evidence, 0 to 1.
 
+    ``contrast`` names a further column that tells, at any length of text, whether it is in a known language at
+    all (see ``LanguageModel.predict``).
+
     NULL texts and texts without a letter get ``und`` and 0, as does everything if the model knows no
     language. Columns already named ``language`` or ``score`` are replaced.
     """
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf("language string, score double, contrast double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array(model.languages, dtype=object)
         for texts in batches:
             found = [model.predict(part) for part in text_slices(texts)]
-            best, share = (np.concatenate([f[i] for f in found]) if found else np.zeros(0) for i in (0, 1))
-            yield pa.StructArray.from_arrays([pa.array(names[best.astype(int)], pa.string()), pa.array(share, pa.float64())],
-                                             ["language", "score"])
+            best, share, apart = (np.concatenate([f[i] for f in found]) if found else np.zeros(0) for i in range(3))
+            yield pa.StructArray.from_arrays([pa.array(names[best.astype(int)], pa.string()), pa.array(share, pa.float64()),
+                                              pa.array(apart, pa.float64())], ["language", "score", "contrast"])
             freed(None)
 
+    further = {} if contrast is None else {contrast: F.lit(0.0)}
     if not model.languages:
-        return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)})
+        return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0), **further})
     known = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumns({"_known": known, "_found": predicted(F.col(text))})
             .withColumns({language: F.when(F.col("_known"), F.col("_found.language")).otherwise(UNDETERMINED),
-                          score: F.when(F.col("_known"), F.col("_found.score")).otherwise(0.0)})
+                          score: F.when(F.col("_known"), F.col("_found.score")).otherwise(0.0),
+                          **{name: F.when(F.col("_known"), F.col("_found.contrast")).otherwise(none) for name, none in further.items()}})
             .drop("_known", "_found"))

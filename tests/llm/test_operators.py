@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telestrata.llm import bpe, language, near_documents, near_vectors, packing, quality, repeats, sharding, topk, toxicity
 from telestrata.llm.queries import document_languages, document_quality, document_toxicity
 from telestrata.llm.samples import labelled_sample
@@ -238,6 +239,17 @@ def test_models_accept_odd_rows(spark, docs, empty, texts):
                 assert scored.count() == table.count()
 
 
+def test_short_documents_in_a_known_language_stay(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(8)  # the foreign texts are made up of random letters
+    foreign = [(-1 - i, " ".join("".join(rng.choices(letters, k=6)) for _ in range(200)), None)
+               for i, letters in enumerate(["абвгдежзиклмнопрст", "αβγδεζηθικλμνοπρσ", "bcdfghjklmnpqrstvwxz"])]
+    kept = corpus_pipeline.known_language(spark, docs.union(spark.createDataFrame(foreign, docs.schema)), root)
+    assert docs.where(r"text rlike '\\p{L}'").join(kept, "doc_id", "left_anti").count() == 0
+    assert kept.where("doc_id < 0").count() == 0
+
+
 def test_toxicity_thresholds_count_labelled_texts_beyond_the_sample(spark, monkeypatch):
     """Made-up texts: one word marks the toxic ones. Few of the rarer language's are in the sample."""
     rng = random.Random(5)
