@@ -36,8 +36,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has; a character that is cut in two goes too."""
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return (repeats.remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
+    left = F.col("kept").cast("string")
+    return (repeats.remove_repeats(docs, whole_characters=True).withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
             .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 

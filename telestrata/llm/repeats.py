@@ -313,7 +313,7 @@ def _later_places(shortest: int):
     return later_places
 
 
-def _without(names: list[str], text: str):
+def _without(names: list[str], text: str, whole_characters: bool):
     def without(blocks: pa.Table, spans: pa.Table) -> pa.Table:
         """The documents of a block, with what is left of each text."""
         table, data, starts = _unpack(blocks["rows"][0].as_py(), text)
@@ -322,6 +322,12 @@ def _without(names: list[str], text: str):
             at, counts = np.unique(np.frombuffer(b"".join(spans[column].to_pylist()), np.int64), return_counts=True)
             change[at] += (step * counts).astype(np.int32)
         removed = np.cumsum(change[:-1]) > 0
+        if whole_characters:  # of up to four bytes, all but the first marked as such
+            later = (data[1:] & 0xC0) == 0x80
+            for _ in range(3):
+                removed[1:] |= removed[:-1] & later
+            for _ in range(3):
+                removed[:-1] |= removed[1:] & later
         begins = removed.copy()
         begins[1:] &= ~removed[:-1]
         inner = starts[(starts > 0) & (starts < len(data))]
@@ -335,12 +341,13 @@ def _without(names: list[str], text: str):
     return without
 
 
-def remove_repeats(docs: DataFrame, shortest: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, shortest: int = 50, key: str = "doc_id", text: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """``docs`` with (n_bytes, n_removed, n_spans, kept): each text without what an earlier document has.
 
     A byte is removed if it lies in a string of ``shortest`` bytes that also starts in a document with a smaller key.
     Strings are those of the input, not of what is left. ``kept`` holds the remaining bytes, which may cut a
-    character. A NULL text counts as empty, a NULL key as the largest; rows with equal keys do not remove from
+    character unless ``whole_characters`` removes all of it. A NULL text counts as empty, a NULL key as the largest; rows with equal keys do not remove from
     each other. Columns already named as a result are replaced, all others are returned as they are.
     """
     if shortest < 2 * ANCHOR:
@@ -356,7 +363,7 @@ def remove_repeats(docs: DataFrame, shortest: int = 50, key: str = "doc_id", tex
     marks = (blocks.select("block", "rows").mapInArrow(freeing(_anchors(shortest, buckets, text)), "bucket long, block long, prints binary, again binary")
              .groupBy("bucket").applyInPandas(lambda rows: freed(_repeated(rows)), "block long, bucket long, bits binary"))
     tasks = total // CELL_BYTES_PER_TASK + 1
-    repeated_cells, later_places, without = _repeated_cells(shortest, buckets, tasks, text), _later_places(shortest), _without(names, text)
+    repeated_cells, later_places, without = _repeated_cells(shortest, buckets, tasks, text), _later_places(shortest), _without(names, text, whole_characters)
     parts = (blocks.groupBy("block").cogroup(marks.withColumnRenamed("block", "of_block").groupBy("of_block"))
              .applyInArrow(lambda block, marks: freed(repeated_cells(block, marks)),
                            "task long, block long, begins binary, ends binary, orders binary, text binary"))

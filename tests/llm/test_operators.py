@@ -199,6 +199,14 @@ def test_repeats_match_a_full_scan(docs, empty, texts):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_cuts_drop_split_characters_only(spark):
+    """Made-up texts: the shared passage ends inside a character, and one text holds a replacement character."""
+    shared = "".join(random.Random(4).choices("abcdefgh ", k=80))
+    docs = spark.createDataFrame([(0, f"{shared}é", 81), (1, f"a\ufffd {shared}è end", 90)], "doc_id long, text string, n_chars int")
+    left = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert left == {0: (f"{shared}é", 81), 1: ("a\ufffd  end", 7)}
+
+
 def test_maximal_repeats_list_all_places():
     text = np.frombuffer(b"xabcdyabcdzabcw", np.uint8)
     places = np.arange(len(text))
