@@ -3,7 +3,8 @@
 A piece of text is a row of tokens; the leaves of its tree hold the merge rank of each token and its
 right neighbour, and every inner node the lower of its two children. The root therefore names the
 leftmost pair of lowest rank. Merging it changes three leaves, each passed up in logarithmic time, until
-no pair can be merged. Pieces of like length are worked on together: one tree per column of an array.
+no pair can be merged. Short pieces of like length are worked on together, one tree per row of an array; a long
+piece has a tree of its own.
 
 Every distinct piece is encoded once per worker process while a bounded memo holds it.
 """
@@ -16,13 +17,16 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telestrata.llm.words import LATER, SPACED_PIECES, slices
+from telestrata.llm.samples import freed, text_slices, unused_name
+from telestrata.llm.words import LATER, SPACED_PIECES
 
-MEMO_PIECES = 500_000
+MEMO_PIECES = 200_000
+BYTES_AT_ONCE = 250_000  # of text that is split and held as pieces at a time
+LONG_PIECE = 512  # bytes from which on a piece is merged by itself
 NONE = np.iinfo(np.int64).max
 ADDED = "\ud800"  # marks an added token among pieces; no text can hold it
 
@@ -90,6 +94,48 @@ class ByteBpe:
             node = node >> 1
             flat[start + node] = keys
 
+    @functools.cached_property
+    def rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs[:-1].tolist(), self.rank_of[:-1].tolist(), strict=True))
+
+    def _merge_long(self, piece: bytes, width: int) -> bytes:
+        """Token ids of one piece of at most ``width`` bytes, a power of two."""
+        tokens, merged, ranks = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist(), self.merged, self.rank_by_pair
+        size = len(tokens)
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+        tree = [NONE] * (2 * width)
+
+        def key(place: int) -> int:
+            follower = after[place]
+            rank = ranks.get(tokens[place] << 32 | tokens[follower]) if follower < size else None
+            return NONE if rank is None else rank * width + place
+
+        def set_leaf(place: int, value: int) -> None:
+            node = width + place
+            tree[node] = value
+            while node > 1:
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+                if tree[node] == value:  # so are all above it
+                    return
+                tree[node] = value
+
+        tree[width:width + size] = map(key, range(size))
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] < NONE:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            follower = after[at] = after[gone]
+            tokens[at], tokens[gone] = int(merged[rank]), -1
+            if follower < size:
+                before[follower] = at
+            set_leaf(gone, NONE)
+            set_leaf(at, key(at))
+            if before[at] >= 0:
+                set_leaf(before[at], key(before[at]))
+        return np.array([t for t in tokens if t >= 0], "<u4").tobytes()
+
     def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         """Token ids (little-endian, 32 bits) of pieces of at most ``width`` bytes, a power of two."""
         n = len(pieces)
@@ -132,7 +178,10 @@ class ByteBpe:
         for piece in pieces:
             by_width.setdefault(max(2, 1 << (len(piece.encode()) - 1).bit_length()), []).append(piece)
         for width, group in by_width.items():
-            step = max(1, 4_000_000 // width)
+            if width > LONG_PIECE:
+                self.memo.update((piece, self._merge_long(piece.encode(), width)) for piece in group)
+                continue
+            step = max(1, 500_000 // width)
             for i in range(0, len(group), step):
                 part = group[i:i + step]
                 self.memo.update(zip(part, self._merge([p.encode() for p in part], width), strict=True))
@@ -166,25 +215,43 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with a binary column ``ids``: the text's token ids as little-endian unsigned 32-bit integers.
 
-    A NULL or empty text has no ids. A column that is already called ``ids`` is replaced.
+    ``decoded`` names a further column that holds what the ids decode to, for checks of the round trip; one
+    worker does both, so the vocabulary is held once. A NULL or empty text has no ids. Columns that are already
+    called as a result are replaced.
     """
-    @F.pandas_udf("binary")
-    def encoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(part: pa.Array, bpe: ByteBpe) -> pa.Array:
+        found = bpe.encode(part.fill_null("").to_pylist())
+        columns = {"ids": pa.array(found, pa.binary())}
+        if decoded:
+            columns["decoded"] = pa.array(map(bpe.decode, found), pa.string())
+        return pa.StructArray.from_arrays([*columns.values()], [*columns])
+
+    results = {ids: "ids"} | ({decoded: "decoded"} if decoded else {})
+    returned = "struct<ids: binary, decoded: string>" if decoded else "struct<ids: binary>"
+
+    @F.arrow_udf(returned)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load(vocabulary)
-        for texts in parts:
-            texts = texts.fillna("").tolist()
-            yield pd.Series([i for a, b in slices(texts) for i in bpe.encode(texts[a:b])], dtype=object)
-    return docs.withColumn(ids, encoded(F.col(text)))
+        for texts in batches:
+            parts = [encoded(part, bpe) for part in text_slices(texts, BYTES_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else encoded(texts, bpe)
+            del parts
+            freed(None)
+
+    found = unused_name(docs, "_encoded")
+    return (docs.withColumn(found, encode(F.col(text)))
+            .withColumns({name: F.col(f"{found}.{part}") for name, part in results.items()}).drop(found))
 
 
 def decode_ids(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with a column ``text`` decoded from ``ids`` as ``encode_texts`` gives them; NULL gives ''."""
-    @F.pandas_udf("string")
-    def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load(vocabulary)
-        for rows in parts:
-            yield pd.Series([bpe.decode(i or b"") for i in rows], dtype=object)
+        for rows in batches:
+            yield pa.array([bpe.decode(i or b"") for i in rows.to_pylist()], pa.string())
+            freed(None)
     return docs.withColumn(text, decoded(F.col(ids)))

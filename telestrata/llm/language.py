@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telestrata.llm.samples import freed, freeing, labelled_sample, text_bytes, text_slices
+from telestrata.llm.samples import freed, freeing, labelled_sample, text_bytes, text_slices, unused_name
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4)
@@ -141,9 +141,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     further = {} if contrast is None else {contrast: F.lit(0.0)}
     if not model.languages:
         return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0), **further})
-    known = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumns({"_known": known, "_found": predicted(F.col(text))})
-            .withColumns({language: F.when(F.col("_known"), F.col("_found.language")).otherwise(UNDETERMINED),
-                          score: F.when(F.col("_known"), F.col("_found.score")).otherwise(0.0),
-                          **{name: F.when(F.col("_known"), F.col("_found.contrast")).otherwise(none) for name, none in further.items()}})
-            .drop("_known", "_found"))
+    known, found = unused_name(docs, "_known"), unused_name(docs, "_found")
+    results = {language: ("language", F.lit(UNDETERMINED)), score: ("score", F.lit(0.0)), **{name: ("contrast", none) for name, none in further.items()}}
+    return (docs.withColumns({known: F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)), found: predicted(F.col(text))})
+            .withColumns({name: F.when(F.col(known), F.col(f"{found}.{part}")).otherwise(none) for name, (part, none) in results.items()})
+            .drop(known, found))

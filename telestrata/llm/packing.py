@@ -1,9 +1,9 @@
 """Pack documents into fixed windows of tokens that hold the sources in their target proportions.
 
 Documents wait in one queue per source. Each round gives every queue a credit of its share of a window
-(deficit round-robin); a queue places its next piece once its credit covers it, and keeps what is left
-for later windows. Windows are filled to the last token: a document that does not fit is cut and goes on
-in the next window.
+(deficit round-robin); a queue places its next document once its credit covers it, and keeps what is left
+for later windows. A long document is cut where its source's credit ends, so that single windows hold the
+mixture too. Windows are filled to the last token: a document that does not fit goes on in the next window.
 
 The corpus is dealt into lanes that are packed in parallel. Every task deals the documents of each
 source over all lanes in turn, so each lane can follow the mixture by itself, and a lane starts from
@@ -30,6 +30,7 @@ from telestrata.session import ensure_checkpoint_dir
 
 TOKENS_PER_LANE = 1_000_000  # each lane may end with a padded sequence: 0.2 % of its tokens at most
 MEMO_WORDS = 500_000
+LEAST_PIECES = 8  # to a window: no document is cut into smaller ones to keep the mixture
 # what a vocabulary file says if its texts are lower-cased and its words are encoded one by one
 LOWER_CASED_WORDS = {
     "normalizers": ["NFC", "Replace", "Lowercase"],
@@ -126,6 +127,7 @@ def fill_windows(queues: dict[int, deque], shares: dict[int, float], credit: dic
 
     ``queues`` holds (document, tokens) by source, ``credit`` what each source is owed at the start.
     """
+    least = max(1, window // LEAST_PIECES)
     number = offset = start = 0
     begun: dict[int, int] = {}
     while queues:
@@ -138,7 +140,9 @@ def fill_windows(queues: dict[int, deque], shares: dict[int, float], credit: dic
                 start = begun.get(source, 0)
                 length = min(tokens - start, window - offset)
                 if credit[source] < length and len(queues) > 1:
-                    break
+                    length = min(int(credit[source]), tokens - start - least)
+                    if length < least:
+                        break
                 yield document, start, length, number, offset
                 credit[source] -= length
                 offset += length

@@ -90,8 +90,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    path = vocabulary("byte_bpe_50k.json")
-    encoded = bpe.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), path).drop("text")
-    return (bpe.decode_ids(encoded, path)
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return (bpe.encode_texts(docs, vocabulary("byte_bpe_50k.json"), decoded="decoded")
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")))

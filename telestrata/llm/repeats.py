@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telestrata.llm.samples import freed, freeing, text_bytes
+from telestrata.llm.samples import freed, freeing, text_bytes, unused_name
 from telestrata.session import ensure_checkpoint_dir
 
 BLOCK_BYTES = 4_000_000
@@ -181,7 +181,7 @@ def _repeated_cells(shortest: int, buckets: int, tasks: int, text: str):
             again = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(names)).astype(bool)
             held[places] = again[np.searchsorted(names, (anchor[places] >> np.uint64(32)).astype(np.uint32))]
         anchor, content, begins, ends = (x[held] for x in (anchor, content, begins, ends))
-        orders = table["_order"].to_numpy()[np.searchsorted(starts, begins, "right") - 1]
+        orders = table.column(table.num_columns - 1).to_numpy()[np.searchsorted(starts, begins, "right") - 1]
         # of equal cells, the one in the first document speaks for all; those of later documents repeat it whole
         order = np.lexsort((begins, orders, content, anchor))
         anchor, content, begins, ends, orders = (x[order] for x in (anchor, content, begins, ends, orders))
@@ -356,7 +356,7 @@ def remove_repeats(docs: DataFrame, shortest: int = 50, key: str = "doc_id", tex
     results = [r.split()[0] for r in RESULTS.split(", ")]
     docs = docs.drop(*results)
     names = docs.columns
-    blocks = (docs.withColumn("_order", F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)))
+    blocks = (docs.withColumn(unused_name(docs, "_order"), F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)))
               .mapInArrow(freeing(_blocks(text)), "block long, size long, rows binary").checkpoint())
     total = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = total * 2 // (shortest - ANCHOR + 2) // ANCHORS_PER_TASK + 1

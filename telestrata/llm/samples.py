@@ -39,6 +39,14 @@ def freeing(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], It
     return run
 
 
+def unused_name(docs: DataFrame, stem: str) -> str:
+    """``stem``, with underscores in front until no column of ``docs`` is called so."""
+    taken = {name.lower() for name in docs.columns}
+    while stem.lower() in taken:
+        stem = "_" + stem
+    return stem
+
+
 def outside_fold(key: str, folds: int, held_out: int) -> Column:
     """True for rows that a model may learn from: the key's CRC-32 falls outside the held-out fold."""
     return F.crc32(F.col(key).cast("string")) % folds != held_out

@@ -30,7 +30,7 @@ LEAST_TEXTS = 4  # rarer words share one embedding
 EPOCHS, STEPS, BATCH, RATE = 6, 600, 64, 0.01  # both at least: few texts are read more often
 FOLDS = 4  # of the sample; each is scored by a network that has learnt from the others
 LEVELS = 64  # to a unit of the logit, by which scored texts are counted
-LEAST_OF_LANGUAGE = 20  # toxic texts that a language needs for a threshold of its own
+OWN_WEIGHT = 20  # toxic texts of a language that weigh as much as those of all languages
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -242,8 +242,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     threshold = lambda part: _threshold(*(part[name].to_numpy() for name in ("level", "label", "count")))
     model.shifts[""] = threshold(counted)
     for name, own in counted.groupby("language"):
-        if (own["label"] * own["count"]).sum() >= LEAST_OF_LANGUAGE:
-            model.shifts[name] = threshold(own)
+        toxic_texts = int((own["label"] * own["count"]).sum())
+        if toxic_texts and name:  # the fewer there are, the closer the threshold stays to the common one
+            weight = toxic_texts / (toxic_texts + OWN_WEIGHT)
+            model.shifts[name] = weight * threshold(own) + (1 - weight) * model.shifts[""]
     return model
 
 

@@ -14,6 +14,7 @@ import corpus_pipeline
 from telestrata.llm import bpe, language, near_documents, near_vectors, packing, quality, repeats, sharding, topk, toxicity
 from telestrata.llm.queries import document_languages, document_quality, document_toxicity
 from telestrata.llm.samples import labelled_sample
+from telestrata.session import fresh_folder
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_bytes int, kept string, score string, rank int"
 
@@ -118,6 +119,15 @@ def test_windows_follow_the_mixture():
             assert abs(placed[0] - 0.75 * sum(placed)) <= 2048 + 100
 
 
+def test_single_windows_hold_the_mixture_of_long_documents():
+    from collections import deque
+    queues = {0: deque((i, 5000) for i in range(60)), 1: deque((100 + i, 5000) for i in range(60))}
+    placed: dict[int, list[int]] = {}
+    for document, _, length, number, _ in packing.fill_windows(queues, {0: 0.5, 1: 0.5}, {0: 0.0, 1: 0.0}, 2048):
+        placed.setdefault(number, [0, 0])[document >= 100] += length
+    assert all(min(pair) >= 1024 - 2 * 2048 // packing.LEAST_PIECES for pair in list(placed.values())[:-3])
+
+
 def test_near_vectors_match_a_full_scan(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
@@ -207,6 +217,34 @@ def test_cuts_drop_split_characters_only(spark):
     assert left == {0: (f"{shared}é", 81), 1: ("a\ufffd  end", 7)}
 
 
+def test_every_corpus_step_keeps_all_columns(spark, docs):
+    """Columns called like results or inner columns of the operators come through; a text named by no language gets one."""
+    names = ["kept", "language", "_order", "_known", "_found", "found", "n_removed", "_toxicity", "_0"]
+    rng = random.Random(6)
+    words = {"en": "the of and to in is that it was for".split(), "fr": "le la les des et une est dans pour que".split()}
+    rows = [(i, " ".join(rng.choices(words[lang], k=40)), lang if i else None, "s", 1) for i in range(60) for lang in [("en", "fr")[i % 2]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").withColumns(
+        {name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    labels_folder = f"{fresh_folder(spark, 'labels')}"
+    spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int").write.parquet(f"{labels_folder}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, table, labels_folder)
+        assert left.columns == table.columns and left.schema.simpleString() == table.schema.simpleString()
+        found = left.collect()
+        assert found and all(r[name] == f"{name}{r.doc_id}" for r in found for name in names)
+        assert stage(spark, table.limit(0), labels_folder).count() == 0
+    assert corpus_pipeline.known_language(spark, table, "").where("doc_id = 0").first().lang == "en"
+
+
+def test_the_whole_pipeline_packs_what_the_steps_keep(spark, sf001):
+    vocabulary("word_bpe_49k.json")
+    packed = corpus_pipeline.run(spark, sf001).toPandas()
+    given = spark.read.parquet(f"{sf001}/documents.parquet").count()
+    ends = packed.assign(end=packed["start"] + packed["length"]).groupby("doc_id").agg({"end": "max", "length": "sum", "doc_tokens": "first"})
+    assert 0 < len(ends) < given
+    assert (ends["end"] == ends["doc_tokens"]).all() and (ends["length"] == ends["doc_tokens"]).all()
+
+
 def test_maximal_repeats_list_all_places():
     text = np.frombuffer(b"xabcdyabcdzabcw", np.uint8)
     places = np.arange(len(text))
