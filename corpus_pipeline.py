@@ -6,27 +6,39 @@ passages that an earlier document has are cut out, and what is left is packed in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestrata.llm import language, near_documents, packing, repeats, toxicity
-from telestrata.llm.queries import vocabulary, with_language
+from telestrata.llm.queries import vocabulary
 from telestrata.session import fresh_folder
 
 LEAST_CONTRAST = 0.25  # between the languages' scores; texts in a known language have about 1, at any length
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str], list[Column]]:
+    """``docs`` with numbers for column names, so that no result of an operator replaces one; the numbers, and the way back."""
+    names = {name: f"_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names, [F.col(number).alias(name) for name, number in names.items()]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text and those that are in none of the corpus' languages; short and mixed ones stay."""
-    found = language.identify_languages(docs, language.fit_languages(docs), language="_language", score="_share", contrast="_contrast")
-    return found.where((F.col("_language") != language.UNDETERMINED) & (F.col("_contrast") >= LEAST_CONTRAST)).select(docs.columns)
+    """Drop documents without text and those that are in none of the corpus' languages; short and mixed ones stay.
+
+    A document whose ``lang`` is NULL gets the language that was found, for the steps after this one.
+    """
+    model = language.fit_languages(docs)
+    plain, at, columns = _numbered(docs)
+    found = language.identify_languages(plain, model, text=at["text"], language="found", contrast="contrast")
+    return (found.where((F.col("found") != language.UNDETERMINED) & (F.col("contrast") >= LEAST_CONTRAST))
+            .withColumn(at["lang"], F.coalesce(at["lang"], "found")).select(columns))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model fitted on the labelled ones calls toxic."""
-    spoken = with_language(docs, docs)
-    model = toxicity.fit_toxicity(spoken, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(spoken, model, score="_toxicity").where("_toxicity < 0.5").select(docs.columns)
+    """Drop documents that a model fitted on the labelled ones calls toxic, by the threshold of their language."""
+    model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), language="lang")
+    plain, at, columns = _numbered(docs)
+    return toxicity.score_toxicity(plain, model, text=at["text"], language=at["lang"]).where("score < 0.5").select(columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +47,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that an earlier document has; a character that is cut in two goes too."""
-    left = F.col("kept").cast("string")
-    return (repeats.remove_repeats(docs, whole_characters=True).withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    """Cut passages of 50 bytes or more that an earlier document has; a character that is cut in two goes too.
+
+    A column ``n_chars``, if there is one, tells the new length.
+    """
+    plain, at, columns = _numbered(docs)
+    left = (repeats.remove_repeats(plain, key=at["doc_id"], text=at["text"], whole_characters=True)
+            .withColumn(at["text"], F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col(at["text"]))))
+    if "n_chars" in at:
+        left = left.withColumn(at["n_chars"], F.char_length(at["text"]).cast(docs.schema["n_chars"].dataType))
+    return left.select(columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
