@@ -138,6 +138,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                                               pa.array(apart, pa.float64())], ["language", "score", "contrast"])
             freed(None)
 
+    # evaluated once, by one worker, even where a later filter uses the result as well
+    predicted = predicted.asNondeterministic()
     further = {} if contrast is None else {contrast: F.lit(0.0)}
     if not model.languages:
         return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0), **further})
