@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telestrata.llm import bpe, language, near_documents as documents, near_vectors as vectors, packing, quality, repeats, sharding, topk, toxicity
+from telestrata.llm import (
+    bpe, language, mixing, near_documents as documents, near_vectors as vectors, packing, quality, repeats, sharding, topk, toxicity,
+)
 from telestrata.llm.samples import outside_fold
 
 
@@ -94,3 +96,11 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return (bpe.encode_texts(docs, vocabulary("byte_bpe_50k.json"), decoded="decoded")
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents; sources in order of their names weigh 5, 2, 1, 5, 2, 1 and so on, none is taken more than 3 times."""
+    docs = _table(spark, root, "documents")
+    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3  # one row for each source
+    weights = docs.select("source").distinct().withColumn("weight", F.when(turn == 0, 5).when(turn == 1, 2).otherwise(1))
+    return mixing.mix_sources(docs, weights, most_repeats=3)
