@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from telestrata.session import ensure_checkpoint_dir
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # A to Z only, in UTF-8
 HELD_WORDS = 200_000  # distinct ones that a task counts before it passes them on
-ROOT = int.from_bytes(hashlib.blake2b(digest_size=8).digest(), "little", signed=True)  # the node of the empty prefix
 TOP_NODES = 10_000  # nodes of one level that are sent to all tasks; few nodes lie at the top, but all words pass them
 
 
@@ -56,68 +56,81 @@ def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, t
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, n, at, node, next): a node for each prefix of a word, and the letter after it ('' at the end)."""
+    """(word, n, nodes): a number for each prefix of the word, the empty one and the whole word included."""
     for batch in batches:
-        columns: tuple[list, ...] = ([], [], [], [], [])
-        for word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        nodes = []
+        for word in batch.column(0).to_pylist():
             prefix = hashlib.blake2b(digest_size=8)
-            for at, letter in enumerate([*word, ""]):
-                for column, value in zip(columns, (word, n, at, int.from_bytes(prefix.digest(), "little", signed=True), letter), strict=True):
-                    column.append(value)
+            found = [prefix.digest()]
+            for letter in word:
                 prefix.update(letter.encode())
-        types = (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["word", "n", "at", "node", "next"])
+                found.append(prefix.digest())
+            nodes.append(np.frombuffer(b"".join(found), "<i8"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nodes, pa.list_(pa.int64()))], ["word", "n", "nodes"])
 
 
-def build_trie(words: DataFrame) -> DataFrame:
-    """(level, node, edges): the trie of ``words`` (word, n), with an array of (label, child, near, near_n) for each node.
+def _paths(words: DataFrame) -> DataFrame:
+    """(word, n, path): the nodes (at, node) that each word passes in the trie: its root, forks, and ends of words."""
+    prefixes = words.mapInArrow(_prefixes, "word string, n long, nodes array<long>").checkpoint()
+    inner = (prefixes.select("word", "n", F.posexplode("nodes").alias("at", "node")).where("at > 0")
+             .withColumn("next", F.expr("ascii(substring(word, at + 1, 1))")))  # 0 where the word ends
+    forks = inner.groupBy("node").agg(F.min("next").alias("a"), F.max("next").alias("b")).where("a < b").select("node")
+    passed = inner.where("next > 0").join(bounded_broadcast(forks), "node", "left_semi").select("word", "n", "at", "node")
+    ends = prefixes.select("word", "n", F.inline(F.expr("array(struct(0 as at, nodes[0] as node), struct(size(nodes) - 1 as at, nodes[size(nodes) - 1] as node))")))
+    return passed.unionByName(ends).groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("at", "node"))).alias("path"))
 
-    An edge runs to the next node at which words part or one ends; ``near`` and ``near_n`` are that word and its ``n``. Levels count
-    edges from the root. No node has more edges than there are letters.
+
+def _trie(paths: DataFrame) -> DataFrame:
+    """(level, node, edges): an array of (label, child, near_n) for each node of the trie that ``paths`` make up.
+
+    An edge runs to the next node at which words part or one ends; ``near_n`` is that word's ``n``. Levels count edges
+    from the root. No node has more edges than there are letters.
     """
-    prefixes = words.mapInArrow(_prefixes, "word string, n long, at int, node long, next string").checkpoint()
-    forks = prefixes.where("at > 0").groupBy("node").agg(F.min("next").alias("a"), F.max("next").alias("b")).where("a < b").select("node")
-    nodes = prefixes.where("next = '' or at = 0").unionByName(prefixes.where("at > 0 and next <> ''").join(bounded_broadcast(forks), "node", "left_semi"))
-    path = nodes.groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("at", "node"))).alias("path"))
     edge = F.posexplode(F.expr("transform(slice(path, 2, size(path)), (to, i) -> struct(path[i] as start, to as to))")).alias("level", "edge")
-    last = F.col("edge.to.at") == F.char_length("word")
-    edges = path.select("word", "n", edge).select(
-        "level", F.col("edge.start.node").alias("node"), F.col("edge.to.node").alias("child"), F.when(last, F.struct("word", "n")).alias("ends"),
+    edges = paths.select("word", "n", edge).select(
+        "level", F.col("edge.start.node").alias("node"), F.col("edge.to.node").alias("child"), F.when(F.col("edge.to.at") == F.char_length("word"), F.col("n")).alias("n"),
         F.expr("substring(word, edge.start.at + 1, edge.to.at - edge.start.at)").alias("label"))
-    return (edges.groupBy("level", "node", "child", "label").agg(F.max("ends").alias("ends"))
-            .groupBy("level", "node").agg(F.collect_list(F.struct("label", "child", F.col("ends.word").alias("near"), F.col("ends.n").alias("near_n"))).alias("edges")))
+    return (edges.groupBy("level", "node", "child", "label").agg(F.max("n").alias("near_n"))
+            .groupBy("level", "node").agg(F.collect_list(F.struct("label", "child", "near_n")).alias("edges")))
 
 
 def _followed() -> Column:
-    """Where a walker can go along an edge: an array of (at, edits), its place in the word and the edits used."""
+    """Where a walker can go along an edge: an array of (at, near), its place in the word and the word it heads for.
+
+    ``near`` is NULL until the walker has used its edit.
+    """
     size = F.char_length("label")
     piece = lambda more: F.substring("word", F.col("at") + 1, size + more)
     # the letters before ``free`` must be the word's own
     own = F.greatest(F.col("free") - F.col("at"), F.lit(0))
-    may_differ = (F.col("edits") == 0) & (F.substring("word", F.col("at") + 1, own) == F.substring("label", F.lit(1), own))
+    may_differ = F.col("near").isNull() & (F.substring("word", F.col("at") + 1, own) == F.substring("label", F.lit(1), own))
     differs = lambda more: may_differ & (F.char_length(piece(more)) == size + more) & (F.levenshtein(piece(more), "label", 1) == 1)
     same = piece(0) == F.col("label")
     # a letter too many right after the edge is left to the next edge, unless the word ends with it
     early = ~same | (F.col("at") + size + 1 == F.char_length("word"))
-    go = lambda condition, more, edits: F.when(condition, F.struct((F.col("at") + size + more).alias("at"), edits.alias("edits")))
-    return F.array_compact(F.array(go(same, 0, F.col("edits")), go(differs(0), 0, F.lit(1)), go(early & differs(1), 1, F.lit(1))))
+    edited = lambda more: F.concat(F.expr("left(word, at)"), "label", F.expr(f"substring(word, at + char_length(label) + {more + 1})"))
+    go = lambda condition, more, near: F.when(condition, F.struct((F.col("at") + size + more).alias("at"), near.alias("near")))
+    return F.array_compact(F.array(go(same, 0, F.col("near")), go(differs(0), 0, edited(0)), go(early & differs(1), 1, edited(1))))
 
 
 def _walk(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): words that one replaced or deleted letter in the second half of ``word`` leads to."""
-    trie = build_trie(words).checkpoint()
-    walkers = words.select("word", "n", F.expr("char_length(word) div 2").cast("int").alias("free"), F.lit(0).alias("at"), F.lit(0).alias("edits"),
-                           F.lit(ROOT).alias("node"))
-    found = []
+    paths = _paths(words).checkpoint()
+    trie = _trie(paths).checkpoint()
+    # each sets out from the last node before the second half; up to there it would only follow its own path
+    starts = (paths.withColumn("free", F.expr("char_length(word) div 2").cast("int")).withColumn("passed", F.expr("filter(path, p -> p.at <= free)"))
+              .select("word", "n", "free", (F.size("passed") - 1).alias("level"), F.inline(F.expr("slice(passed, -1, 1)")), F.lit(None).cast("string").alias("near")))
+    walkers, found = None, []
     for level in range((trie.agg(F.max("level")).first()[0] or 0) + 1):
+        fresh = starts.where(F.col("level") == level).drop("level")
         nodes = bounded_broadcast(trie.where(F.col("level") == level).select("node", "edges"), TOP_NODES)
-        walkers = (walkers.join(nodes, "node").select("word", "n", "free", "at", "edits", F.inline("edges"))
-                   .where(F.expr("(edits = 0 and at >= free) or startswith(label, substring(word, at + 1, 1))"))
-                   .select("word", "n", "free", F.col("child").alias("node"), "near", "near_n", F.inline(_followed()))
-                   .checkpoint())
+        moved = ((fresh if walkers is None else walkers.unionByName(fresh)).join(nodes, "node").select("word", "n", "free", "at", "near", F.inline("edges"))
+                 .where(F.expr("(near is null and at >= free) or startswith(label, substring(word, at + 1, 1))"))
+                 .select("word", "n", "free", F.col("child").alias("node"), "near_n", F.inline(_followed()))
+                 .checkpoint())
         at_end = F.col("at") == F.char_length("word")
-        found.append(walkers.where((F.col("edits") == 1) & at_end & F.col("near").isNotNull()).select("word", "n", "near", "near_n"))
-        walkers = walkers.where(~at_end).drop("near", "near_n")
+        found.append(moved.where(at_end & F.col("near").isNotNull() & F.col("near_n").isNotNull()).select("word", "n", "near", "near_n"))
+        walkers = moved.where(~at_end).drop("near_n")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -128,10 +141,10 @@ def near_words(words: DataFrame) -> DataFrame:
     the trie has few forks, and go once more with all words reversed.
     """
     backwards = _walk(words.select(F.reverse("word").alias("word"), "n")).withColumns({c: F.reverse(c) for c in ("word", "near")})
-    found = _walk(words).unionByName(backwards)
-    # a walker never inserts a letter: the longer word finds the shorter one
-    shorter = found.where("char_length(word) > char_length(near)").selectExpr("near as word", "word as near", "n as near_n")
-    return found.select("word", "near", "near_n").unionByName(shorter).distinct()
+    # a walker never inserts a letter: the longer word finds the shorter one, for both
+    both = F.expr("""filter(array(struct(word, near, near_n), struct(near as word, word as near, n as near_n)),
+                            (pair, i) -> i = 0 or char_length(pair.word) < char_length(pair.near))""")
+    return _walk(words).unionByName(backwards).select(F.inline(both)).repartition("word").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
