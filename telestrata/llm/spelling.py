@@ -21,14 +21,21 @@ from pyspark.sql import functions as F
 
 from telestrata.llm.samples import freeing, text_slices
 from telestrata.operators.lookups import bounded_broadcast
-from telestrata.session import ensure_checkpoint_dir
+from telestrata.session import fresh_folder
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+LETTERS = "[A-Za-zÀ-ÿ]"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # A to Z only, in UTF-8
 HELD_WORDS = 200_000  # distinct ones that a task counts before it passes them on
 TOP_NODES = 10_000  # nodes of one level that are sent to all tasks; few nodes lie at the top, but all words pass them
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written to the shared folder and read again: later steps don't repeat what led to them."""
+    folder = fresh_folder(rows.sparkSession, "spelling")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def lower_case(text: str) -> str:
     """``text`` with A to Z in lower case and all else as it is."""
     return text.encode().translate(LOWER).decode()
@@ -38,6 +45,7 @@ def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, t
     """(word, n): runs of letters in all texts, lower-cased, of at least so many letters and occurrences."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
+        long_enough = re.compile(f"{LETTERS}{{{least_letters},}}")  # a match starts where a run does
 
         def batch() -> pa.RecordBatch:
             found = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
@@ -45,8 +53,7 @@ def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, t
             return found
 
         for column in (part for texts in batches for part in text_slices(texts.column(0))):
-            words = LETTERS.findall(lower_case("\n".join(column.fill_null("").to_pylist())))
-            counts.update(word for word in words if len(word) >= least_letters)
+            counts.update(long_enough.findall(lower_case("\n".join(column.fill_null("").to_pylist()))))
             if len(counts) > HELD_WORDS:
                 yield batch()
         yield batch()
@@ -71,7 +78,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _paths(words: DataFrame) -> DataFrame:
     """(word, n, path): the nodes (at, node) that each word passes in the trie: its root, forks, and ends of words."""
-    prefixes = words.mapInArrow(_prefixes, "word string, n long, nodes array<long>").checkpoint()
+    prefixes = words.mapInArrow(_prefixes, "word string, n long, nodes array<long>").transform(_stored)
     inner = (prefixes.select("word", "n", F.posexplode("nodes").alias("at", "node")).where("at > 0")
              .withColumn("next", F.expr("ascii(substring(word, at + 1, 1))")))  # 0 where the word ends
     forks = inner.groupBy("node").agg(F.min("next").alias("a"), F.max("next").alias("b")).where("a < b").select("node")
@@ -97,7 +104,7 @@ def _trie(paths: DataFrame) -> DataFrame:
 def _followed() -> Column:
     """Where a walker can go along an edge: an array of (at, near), its place in the word and the word it heads for.
 
-    ``near`` is NULL until the walker has used its edit.
+    ``near`` is NULL until the walker has used its edit; ways that it can't go are NULL.
     """
     size = F.char_length("label")
     piece = lambda more: F.substring("word", F.col("at") + 1, size + more)
@@ -110,13 +117,13 @@ def _followed() -> Column:
     early = ~same | (F.col("at") + size + 1 == F.char_length("word"))
     edited = lambda more: F.concat(F.expr("left(word, at)"), "label", F.expr(f"substring(word, at + char_length(label) + {more + 1})"))
     go = lambda condition, more, near: F.when(condition, F.struct((F.col("at") + size + more).alias("at"), near.alias("near")))
-    return F.array_compact(F.array(go(same, 0, F.col("near")), go(differs(0), 0, edited(0)), go(early & differs(1), 1, edited(1))))
+    return F.array(go(same, 0, F.col("near")), go(differs(0), 0, edited(0)), go(early & differs(1), 1, edited(1)))
 
 
 def _walk(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): words that one replaced or deleted letter in the second half of ``word`` leads to."""
-    paths = _paths(words).checkpoint()
-    trie = _trie(paths).checkpoint()
+    paths = _paths(words).transform(_stored)
+    trie = _trie(paths).transform(_stored)
     # each sets out from the last node before the second half; up to there it would only follow its own path
     starts = (paths.withColumn("free", F.expr("char_length(word) div 2").cast("int")).withColumn("passed", F.expr("filter(path, p -> p.at <= free)"))
               .select("word", "n", "free", (F.size("passed") - 1).alias("level"), F.inline(F.expr("slice(passed, -1, 1)")), F.lit(None).cast("string").alias("near")))
@@ -125,9 +132,10 @@ def _walk(words: DataFrame) -> DataFrame:
         fresh = starts.where(F.col("level") == level).drop("level")
         nodes = bounded_broadcast(trie.where(F.col("level") == level).select("node", "edges"), TOP_NODES)
         moved = ((fresh if walkers is None else walkers.unionByName(fresh)).join(nodes, "node").select("word", "n", "free", "at", "near", F.inline("edges"))
-                 .where(F.expr("(near is null and at >= free) or startswith(label, substring(word, at + 1, 1))"))
-                 .select("word", "n", "free", F.col("child").alias("node"), "near_n", F.inline(_followed()))
-                 .checkpoint())
+                 .where(F.expr("""CASE WHEN near IS NOT NULL THEN substring(word, at + 1, char_length(label)) = label
+                                       ELSE at >= free OR startswith(label, substring(word, at + 1, 1)) END"""))
+                 .select("word", "n", "free", F.col("child").alias("node"), "near_n", F.inline(_followed())).where("at is not null")
+                 .transform(_stored))
         at_end = F.col("at") == F.char_length("word")
         found.append(moved.where(at_end & F.col("near").isNotNull() & F.col("near_n").isNotNull()).select("word", "n", "near", "near_n"))
         walkers = moved.where(~at_end).drop("near_n")
@@ -142,9 +150,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     backwards = _walk(words.select(F.reverse("word").alias("word"), "n")).withColumns({c: F.reverse(c) for c in ("word", "near")})
     # a walker never inserts a letter: the longer word finds the shorter one, for both
-    both = F.expr("""filter(array(struct(word, near, near_n), struct(near as word, word as near, n as near_n)),
-                            (pair, i) -> i = 0 or char_length(pair.word) < char_length(pair.near))""")
-    return _walk(words).unionByName(backwards).select(F.inline(both)).repartition("word").distinct()
+    both = F.expr("array(struct(word, near, near_n), if(char_length(near) < char_length(word), struct(near as word, word as near, n as near_n), null))")
+    return _walk(words).unionByName(backwards).select(F.inline(both)).where("word is not null").repartition("word").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -152,10 +159,10 @@ def _roots(forms: DataFrame) -> DataFrame:
 
     Each round doubles the steps taken. Frequencies double from form to form, so a handful of rounds is enough.
     """
-    roots = forms.select("word", F.col("form").alias("root")).checkpoint()
+    roots = forms.select("word", F.col("form").alias("root")).transform(_stored)
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        moved = roots.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")).checkpoint()
+        moved = roots.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")).transform(_stored)
         roots = moved.drop("_moved")
         if moved.where("_moved").limit(1).count() == 0:
             return roots
@@ -168,12 +175,11 @@ def group_variants(docs: DataFrame, least_letters: int = 5, least_count: int = 3
     ``ratio`` times as frequent at least, else NULL; ``root`` follows forms to the last one. ``n_near`` counts all words
     one letter away. NULL and empty texts have no words; an empty table gives no rows. Other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    words = count_words(docs, least_letters, least_count, text).checkpoint()
+    words = count_words(docs, least_letters, least_count, text).transform(_stored)
     nearest = (near_words(words).groupBy("word")
                .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best")))
     known = (words.join(nearest, "word", "left").withColumn("_is_form", -F.col("best.less") >= ratio * F.col("n"))
              .select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(F.col("_is_form"), F.col("best.form")).alias("form"),
-                     F.when(F.col("_is_form"), -F.col("best.less")).alias("form_n")).checkpoint())
+                     F.when(F.col("_is_form"), -F.col("best.less")).alias("form_n")).transform(_stored))
     return (known.join(_roots(known.where("form is not null")), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
