@@ -88,17 +88,19 @@ def _paths(words: DataFrame) -> DataFrame:
 
 
 def _trie(paths: DataFrame) -> DataFrame:
-    """(level, node, edges): an array of (label, child, near_n) for each node of the trie that ``paths`` make up.
+    """(level, node, edges): an array of (label, child, near_n, heads) for each node of the trie that ``paths`` make up.
 
-    An edge runs to the next node at which words part or one ends; ``near_n`` is that word's ``n``. Levels count edges
-    from the root. No node has more edges than there are letters.
+    An edge runs to the next node at which words part or one ends; ``near_n`` is that word's ``n`` and ``heads`` has the
+    letters with which the next edges begin. Levels count edges from the root. No node has more edges than there are
+    letters.
     """
     edge = F.posexplode(F.expr("transform(slice(path, 2, size(path)), (to, i) -> struct(path[i] as start, to as to))")).alias("level", "edge")
     edges = paths.select("word", "n", edge).select(
         "level", F.col("edge.start.node").alias("node"), F.col("edge.to.node").alias("child"), F.when(F.col("edge.to.at") == F.char_length("word"), F.col("n")).alias("n"),
         F.expr("substring(word, edge.start.at + 1, edge.to.at - edge.start.at)").alias("label"))
-    return (edges.groupBy("level", "node", "child", "label").agg(F.max("n").alias("near_n"))
-            .groupBy("level", "node").agg(F.collect_list(F.struct("label", "child", "near_n")).alias("edges")))
+    edges = edges.groupBy("level", "node", "child", "label").agg(F.max("n").alias("near_n")).transform(_stored)
+    heads = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_list(F.expr("left(label, 1)")), "").alias("heads"))
+    return edges.join(heads, "child", "left").groupBy("level", "node").agg(F.collect_list(F.struct("label", "child", "near_n", "heads")).alias("edges"))
 
 
 def _followed() -> Column:
@@ -134,10 +136,13 @@ def _walk(words: DataFrame) -> DataFrame:
         moved = ((fresh if walkers is None else walkers.unionByName(fresh)).join(nodes, "node").select("word", "n", "free", "at", "near", F.inline("edges"))
                  .where(F.expr("""CASE WHEN near IS NOT NULL THEN substring(word, at + 1, char_length(label)) = label
                                        ELSE at >= free OR startswith(label, substring(word, at + 1, 1)) END"""))
-                 .select("word", "n", "free", F.col("child").alias("node"), "near_n", F.inline(_followed())).where("at is not null")
+                 .select("word", "n", "free", F.col("child").alias("node"), "near_n", "heads", F.inline(_followed()))
+                 # of those that have used their edit, only the ones that arrive or have an edge to go on by
+                 .where(F.expr("""CASE WHEN near IS NULL THEN at IS NOT NULL WHEN at = char_length(word) THEN near_n IS NOT NULL
+                                       ELSE contains(heads, substring(word, at + 1, 1)) END""")).drop("heads")
                  .transform(_stored))
         at_end = F.col("at") == F.char_length("word")
-        found.append(moved.where(at_end & F.col("near").isNotNull() & F.col("near_n").isNotNull()).select("word", "n", "near", "near_n"))
+        found.append(moved.where(at_end & F.col("near").isNotNull()).select("word", "n", "near", "near_n"))
         walkers = moved.where(~at_end).drop("near_n")
     return reduce(DataFrame.unionByName, found)
 
