@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telestrata.functions import hours_between, month_start, norm_text, open_status, ts_literal, whole_days_between
-from telestrata.operators.lookups import address_geography, bounded_broadcast, left_join_on_key, plan_lookup
+from telestrata.operators.lookups import address_geography, attach_plans, bounded_broadcast, left_join_on_key, plan_lookup
 from telestrata.operators.quantiles import exact_percentiles
 from telestrata.operators.ranking import top_k_with_ties
 from telestrata.operators.sequences import with_neighbours
@@ -218,17 +218,19 @@ def inactive_with_open_complaints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complaint_details_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """Each complaint of a known subscriber with agent name, subscriber country and normalised text."""
+    """Each complaint of a known subscriber with agent name, the subscriber's country and plans, and normalised text."""
     t = TableSet(spark, root)
     geo = address_geography(t.address, t.city, t.country).select("add_id", F.col("cn_name").alias("country"))
-    subs = left_join_on_key(t.subscriber.select("sid", F.col("name").alias("subscriber_name"), "add_id"),
-                            geo, "add_id").drop("add_id")
+    subs = left_join_on_key(t.subscriber.select("sid", F.col("name").alias("subscriber_name"), "add_id", "prepaid_plan_id", "postpaid_plan_id"),
+                            geo, "add_id")
+    subs = attach_plans(subs, t.plan_prepaid, t.plan_postpaid).select(
+        "sid", "subscriber_name", "country", "prepaid_desc", "postpaid_desc")
     staff = bounded_broadcast(t.staff.select("staff_id", F.col("name").alias("staff_name")))
     j = t.complaint.join(subs, "sid").join(staff, "staff_id", "left")
     status = norm_text("status")
     return j.select("cmp_id", "sid", "subscriber_name", "staff_name", "country",
                     norm_text("regarding").alias("regarding"), status.alias("status"), "sys_cre_date",
-                    "sys_upd_date", (status == "closed").alias("resolved"))
+                    "sys_upd_date", (status == "closed").alias("resolved"), "prepaid_desc", "postpaid_desc")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -344,11 +346,13 @@ GROUP BY s.sid, s.active_flag
 COMPLAINT_DETAILS_ENRICHED_SQL = """
 SELECT c.cmp_id, c.sid, s.name AS subscriber_name, st.name AS staff_name, cn.cn_name AS country,
        lower(trim(c.regarding)) AS regarding, lower(trim(c.status)) AS status, c.sys_cre_date, c.sys_upd_date,
-       lower(trim(c.status)) = 'closed' AS resolved
+       lower(trim(c.status)) = 'closed' AS resolved,
+       pre.plan_desc AS prepaid_desc, post.plan_desc AS postpaid_desc
 FROM complaint c JOIN subscriber s ON c.sid = s.sid
 LEFT JOIN staff st ON c.staff_id = st.staff_id
 LEFT JOIN address a ON s.add_id = a.add_id LEFT JOIN city ct ON a.ct_id = ct.ct_id
 LEFT JOIN country cn ON ct.cn_id = cn.cn_id
+LEFT JOIN plan_prepaid pre ON s.prepaid_plan_id = pre.plan_id LEFT JOIN plan_postpaid post ON s.postpaid_plan_id = post.plan_id
 """
 
 DAILY_COMPLAINT_BACKLOG_SQL = """

@@ -17,6 +17,7 @@ from telestrata.functions import (
     whole_days_between,
 )
 from telestrata.operators.lookups import attach_plans
+from telestrata.operators.asof import join_as_of
 from telestrata.operators.sequences import with_neighbours
 from telestrata.operators.versions import first_version_batch, latest_per_key
 from telestrata.plans.gold import revenue_report_of, widen_subscribers
@@ -63,6 +64,15 @@ def version_rank(spark: SparkSession, root: str) -> DataFrame:
     return v.select("sid", "batch_id", "sys_upd_date", "active_flag", rn.alias("rn"))
 
 
+def complaint_subscriber_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every complaint with the flag and plans that its subscriber had at that time; NULL if none was known yet."""
+    t = TableSet(spark, root)
+    states = versions(t).withColumn("state_from", F.col("t"))
+    complaints = t.complaint.select("cmp_id", "sid", F.col("sys_cre_date").alias("created_at"))
+    return join_as_of(complaints, states, "sid", "created_at", "t", ["active_flag", "prepaid_plan_id", "postpaid_plan_id", "state_from"],
+                      VERSION_ORDER[1:])
+
+
 def subscriber_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of every version: valid_from = t, valid_to = the next version's t."""
     v = with_neighbours(versions(TableSet(spark, root)), ["sid"], VERSION_ORDER, lead_cols=["t"])
@@ -439,6 +449,15 @@ SELECT sid, active_flag, sys_upd_date, sid NOT IN (SELECT sid FROM subscriber) A
 FROM r WHERE rn = 1 AND sys_upd_date > TIMESTAMP '2026-03-01 00:00:00'
 """
 
+COMPLAINT_SUBSCRIBER_STATE_SQL = f"""
+WITH {V_SQL},
+o AS (SELECT *, row_number() OVER (PARTITION BY sid ORDER BY {VERSION_ASC_SQL}) AS no FROM v),
+c AS (SELECT row_number() OVER () AS id, cmp_id, sid, sys_cre_date AS created_at FROM complaint),
+held AS (SELECT id, max(no) AS no FROM c JOIN o ON c.sid = o.sid AND o.t <= c.created_at GROUP BY id)
+SELECT c.cmp_id, c.sid, c.created_at, o.active_flag, o.prepaid_plan_id, o.postpaid_plan_id, o.t AS state_from
+FROM c LEFT JOIN held ON c.id = held.id LEFT JOIN o ON c.sid = o.sid AND held.no = o.no
+"""
+
 COMPLAINTS_BEFORE_CHURN_SQL = f"""
 WITH {V_SQL},
 o AS (SELECT *, CAST(row_number() OVER w AS INT) AS version_no, lag(active_flag) OVER w AS before

@@ -32,7 +32,7 @@ from telestrata.plans.gold import (
 )
 from telestrata.session import fresh_folder
 from telestrata.sources.files import (
-    append_table, create_table, current_snapshot, read_stored, replace_table,
+    append_table, create_table, current_snapshot, last_commit, read_stored, replace_table, table_state,
 )
 from telestrata.tables import TableSet
 
@@ -232,10 +232,9 @@ def address_change_impact(spark: SparkSession, root: str) -> DataFrame:
 class Lake:
     """Folder layout of one lakehouse: silver/, gold/, platinum/ and _state/ stored tables.
 
-    A refresh commit writes new snapshots of silver address and gold, then appends one row per
-    applied batch to ``_state/applied_batches`` naming those snapshots. Readers of the refresh state
-    use the snapshots of the last recorded commit, so a commit cut short after writing one table
-    but before recording is simply redone.
+    What gold holds is committed together with its rows: the state of the gold table names the change batches that
+    it has (``batches``) and whether it has one row per subscriber (``compacted``). A job that stops before this commit
+    is simply run again. The state of the revenue report names the gold data that it was built from.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -251,27 +250,10 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return current_snapshot(self.spark, self.table(layer, name)) is not None
 
-    def committed(self) -> tuple[set[int], str, str, bool]:
-        """Applied batches, the gold and silver-address snapshots of the last commit, and whether that
-        gold snapshot is compacted (one row per subscriber)."""
-        gold = current_snapshot(self.spark, self.table("gold", "subscriber_details"))
-        silver = current_snapshot(self.spark, self.table("silver", "address"))
-        if not self.exists("_state", "applied_batches"):
-            return set(), gold, silver, False
-        rows = self.read("_state", "applied_batches").collect()
-        last = max(rows, key=lambda r: (r["commit_seq"], r["batch_id"]))
-        return ({r["batch_id"] for r in rows}, last["gold_snapshot"], last["silver_snapshot"],
-                bool(last["compacted"]))
-
-    def record_batches(self, batches: list[int], gold_snapshot: str, silver_snapshot: str,
-                       compacted: bool) -> None:
-        seq = 0
-        if self.exists("_state", "applied_batches"):
-            seq = self.read("_state", "applied_batches").agg(F.max("commit_seq")).first()[0] + 1
-        rows = self.spark.createDataFrame(
-            [(b, seq, gold_snapshot, silver_snapshot, compacted) for b in batches],
-            "batch_id int, commit_seq int, gold_snapshot string, silver_snapshot string, compacted boolean")
-        append_table(rows, self.table("_state", "applied_batches"))
+    def committed(self) -> tuple[set[int], bool]:
+        """The batches that gold holds, and whether it is compacted (one row per subscriber)."""
+        state = table_state(self.spark, self.table("gold", "subscriber_details"))
+        return set(state.get("batches", [])), state.get("compacted", False)
 
 
 def _ensure_base(lake: Lake, t: TableSet) -> None:
@@ -295,37 +277,38 @@ def refresh(spark: SparkSession, root: str, lake_path: str, through: int | None
     """Apply pending change batches (up to ``through``) to the lake, compact gold, rebuild the report.
 
     ``batches_per_commit`` bounds how many batches one commit covers (default: all pending, in one
-    pass). Each commit writes silver address and gold as new snapshots, then records its batches,
-    so a stop at any point resumes at the first unrecorded batch and replays change nothing.
-    Returns the stored gold table.
+    pass). Each commit writes silver address, then gold together with the batches it holds, so a stop
+    at any point resumes at the first missing batch and replays change nothing. Versions that
+    :func:`incremental_append` left are compacted even if no batch is pending. Returns the stored gold table.
     """
     t = TableSet(spark, root)
     lake = Lake(spark, lake_path)
     _ensure_base(lake, t)
-    applied, gold_snap, silver_snap, compacted = lake.committed()
+    gold_path, report_path = lake.table("gold", "subscriber_details"), lake.table("platinum", "revenue_report")
+    applied, compacted = lake.committed()
     pending = _pending_batches(t, applied, through)
     step = batches_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i:i + step]
-        gold = spark.read.parquet(gold_snap)
+        gold = read_stored(spark, gold_path)
         # address states come from the input tables, so each change row meets the state after its
         # own batch whatever order batches were applied in; silver address is rewritten from them
         appends = (_versioned_appends(t, t.address, None, group[-1])
                    .where(F.col("batch_id").isin(group)).drop("batch_id"))
         applied.update(group)
-        new_address = upsert_addresses(t.address, t.delta_address, max(applied))
         if compacted:
             ids = t.delta_subscriber.where(F.col("batch_id").isin(group)).select(F.col("sid").alias("subscriberid"))
             new_gold = merge_compacted(gold, appends, ids)
         else:
             new_gold = compact(gold.unionByName(appends))
-        gold_snap = replace_table(new_gold, lake.table("gold", "subscriber_details"))
-        silver_snap = replace_table(new_address, lake.table("silver", "address"))
-        lake.record_batches(group, gold_snap, silver_snap, True)
+        replace_table(upsert_addresses(t.address, t.delta_address, max(applied)), lake.table("silver", "address"))
+        replace_table(new_gold, gold_path, state={"batches": sorted(applied), "compacted": True})
         compacted = True
-    gold = spark.read.parquet(gold_snap)
-    if pending or not lake.exists("platinum", "revenue_report"):
-        replace_table(revenue_report_of(gold), lake.table("platinum", "revenue_report"))
+    if not compacted:
+        replace_table(compact(read_stored(spark, gold_path)), gold_path, state={"compacted": True})
+    gold, built_from = read_stored(spark, gold_path), last_commit(spark, gold_path).name
+    if table_state(spark, report_path).get("gold") != built_from:
+        replace_table(revenue_report_of(gold), report_path, state={"gold": built_from})
     return gold
 
 
@@ -337,7 +320,7 @@ def refresh_subscriber_details(spark: SparkSession, root: str, lake_path: str |
 def incremental_append(spark: SparkSession, root: str, batch: int = 1, lake_path: str | None = None) -> DataFrame:
     """Append change batch ``batch`` to the lake's gold table; returns the rows appended.
 
-    Silver address is upserted with the batch first; the batch is then recorded as applied. Batches may come in
+    Silver address is upserted with the batch first; the rows and the note that gold has them are then committed as one. Batches may come in
     any order: silver holds every address batch up to the latest one applied, the rows are widened with
     those up to their own, and a batch that was applied before is not appended again.
     """
@@ -349,16 +332,14 @@ def incremental_append(spark: SparkSession, root: str, batch: int = 1, lake_path
     if batch in applied:
         return rows
     replace_table(upsert_addresses(t.address, t.delta_address, max([batch, *applied])), lake.table("silver", "address"))
-    append_table(rows, lake.table("gold", "subscriber_details"))
-    lake.record_batches([batch], current_snapshot(spark, lake.table("gold", "subscriber_details")),
-                        current_snapshot(spark, lake.table("silver", "address")), False)
+    append_table(rows, lake.table("gold", "subscriber_details"), state={"batches": sorted([batch, *applied]), "compacted": False})
     return rows
 
 
 def compact_stored_gold(spark: SparkSession, lake_path: str) -> DataFrame:
     """Compact the lake's gold table in place through a staged snapshot; returns the new table."""
     lake = Lake(spark, lake_path)
-    replace_table(compact(lake.read("gold", "subscriber_details")), lake.table("gold", "subscriber_details"))
+    replace_table(compact(lake.read("gold", "subscriber_details")), lake.table("gold", "subscriber_details"), state={"compacted": True})
     return lake.read("gold", "subscriber_details")
 
 
@@ -368,7 +349,7 @@ def compact_latest(spark: SparkSession, root: str, lake_path: str | None = None)
     lake = Lake(spark, lake_path or fresh_folder(spark, "lake"))
     _ensure_base(lake, t)
     appends = _versioned_appends(t, t.address).drop("batch_id")
-    append_table(appends, lake.table("gold", "subscriber_details"))
+    append_table(appends, lake.table("gold", "subscriber_details"), state={"compacted": False})
     return compact_stored_gold(spark, lake.path)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from telestrata.plans.refresh import upsert_addresses
 from telestrata.session import fresh_folder
 from telestrata.sources.files import (
-    TableExistsError, append_table, create_table, current_snapshot, read_delimited, read_stored,
-    read_text_table, replace_table, replace_text_table, snapshots, superseded_snapshots as older_snapshots, write_delimited,
+    TableExistsError, append_table, create_table, last_commit, read_delimited, read_stored,
+    read_text_table, replace_table, replace_text_table, superseded_snapshots as older_snapshots, table_history, write_delimited,
 )
 from telestrata.tables import SOURCE_TABLES, SPECS, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA, TableSet
 
@@ -99,13 +99,12 @@ def superseded_snapshots(spark: SparkSession, root: str, keep: int = 3, path: st
     """
     t = TableSet(spark, root)
     target = path or f"{fresh_folder(spark, 'lake')}/silver/address"
-    replace_table(t.address, target)
-    batches = sorted(r[0] for r in t.delta_address.select("batch_id").distinct().collect() if r[0] is not None)
-    for batch in batches:
+    replace_table(t.address, target, state={"last_batch": None})
+    for batch in sorted(r[0] for r in t.delta_address.select("batch_id").distinct().collect() if r[0] is not None):
         changes = t.delta_address.where(F.col("batch_id") == batch)
-        replace_table(upsert_addresses(read_stored(spark, target), changes), target)
-    numbers = {p: i for i, p in enumerate(snapshots(spark, target))}
-    rows = [(numbers[p] + 1, [None, *batches][numbers[p]], spark.read.parquet(p).count(), p) for p in older_snapshots(spark, target, keep)]
+        replace_table(upsert_addresses(read_stored(spark, target), changes), target, state={"last_batch": batch})
+    states = {path: (number, commit.state["last_batch"]) for number, (path, commit) in enumerate(table_history(spark, target).items(), 1)}
+    rows = [(*states[p], spark.read.parquet(p).count(), p) for p in older_snapshots(spark, target, keep)]
     return spark.createDataFrame(rows, "snapshot_no int, last_batch int, row_count long, path string")
 
 
@@ -116,7 +115,10 @@ def register_table(spark: SparkSession, database: str, name: str, table_path: st
     Call again after the table is replaced: the name then reads the new snapshot. A database that
     does not exist yet is created at ``database_location`` (default: the session's warehouse).
     """
-    live = current_snapshot(spark, table_path)
+    parts = last_commit(spark, table_path).parts
+    if len(parts) > 1:
+        raise ValueError(f"{table_path} has appended parts; a name can only point to a table that was replaced since")
+    live = f"{table_path}/{parts[0]}"
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     full = f"{database}.{name}"

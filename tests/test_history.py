@@ -4,6 +4,7 @@ from telestrata.plans import history as h
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (h.complaint_subscriber_state, h.COMPLAINT_SUBSCRIBER_STATE_SQL),
     (h.version_rank, h.VERSION_RANK_SQL),
     (h.subscriber_history_scd2, h.SUBSCRIBER_HISTORY_SCD2_SQL),
     (h.subscriber_as_of, h.SUBSCRIBER_AS_OF_SQL),

@@ -120,3 +120,45 @@ def test_batches_appended_in_any_order_and_only_once(spark, odd):
         "WHERE batch_id = 1", "WHERE batch_id = 10"))
     base = spark.read.parquet(f"{odd}/subscriber.parquet").count()
     assert stored.read("gold", "subscriber_details").count() == base + rows[0].count() + rows[1].count()
+
+
+def test_refresh_compacts_what_an_append_left(spark, sf001):
+    lake = fresh_folder(spark, "test-lake")
+    rf.incremental_append(spark, sf001, 1, lake)
+    got = rf.refresh(spark, sf001, lake, through=1)  # no batch is pending
+    other = rf.refresh(spark, sf001, fresh_folder(spark, "test-lake"), through=1)
+    assert normalise(got.collect()) == normalise(other.collect())
+    assert got.count() == got.select("subscriberid").distinct().count()
+    report = rf.Lake(spark, lake).read("platinum", "revenue_report")
+    assert normalise(report.collect()) == normalise(rf.revenue_report_of(got).collect())
+
+
+@pytest.mark.parametrize("write, number", [("replace_table", 1), ("append_table", 1), ("replace_table", 2), ("replace_table", 3), ("replace_table", 4)])
+@pytest.mark.parametrize("before", [True, False])
+def test_jobs_can_be_run_again_after_a_stop_between_writes(spark, sf001, monkeypatch, write, number, before):
+    lake, made, do = fresh_folder(spark, "test-lake"), [], getattr(rf, write)
+
+    def stopped(*args, **kwargs):
+        made.append(write)
+        if len(made) == number and before:
+            raise RuntimeError("stopped by this test")
+        result = do(*args, **kwargs)
+        if len(made) == number:
+            raise RuntimeError("stopped by this test")
+        return result
+
+    def run():
+        rf.incremental_append(spark, sf001, 1, lake)
+        appended = rf.Lake(spark, lake).read("gold", "subscriber_details").count()
+        return appended, normalise(rf.refresh(spark, sf001, lake, through=2).collect())
+
+    monkeypatch.setattr(rf, write, stopped)
+    with pytest.raises(RuntimeError, match="stopped by this test"):
+        run()
+    monkeypatch.undo()
+    appended, gold = run()
+    base = spark.read.parquet(f"{sf001}/subscriber.parquet").count()
+    assert appended <= base + rf.appended_rows(spark, sf001, 1).count()
+    assert gold == normalise(rf.refresh(spark, sf001, fresh_folder(spark, "test-lake"), through=2).collect())
+    report = rf.Lake(spark, lake).read("platinum", "revenue_report")
+    assert normalise(report.collect()) == normalise(rf.revenue_report_of(rf.Lake(spark, lake).read("gold", "subscriber_details")).collect())

@@ -42,3 +42,33 @@ def test_large_hot_key_keeps_its_neighbours(spark):
     columns = ["sid", "t", "plan", "prev_plan", "next_plan", "_pos", "_size"]
     assert split.select(*columns).exceptAll(with_neighbours(rows, *args).select(*columns)).count() == 0
     assert split.count() == 220_000
+
+
+def test_each_event_gets_the_state_of_its_time(spark):
+    """Against a search of all states: tied times, NULLs, repeated events and a key with most rows."""
+    import random
+    from telestrata.operators.asof import join_as_of
+    rng = random.Random(4)
+    key = lambda: rng.choice([1, 1, 1, 2, 3, None])
+    states = [(key(), rng.choice([None, *range(60)]), rng.choice([None, 1, 2]), f"s{i}") for i in range(150)]
+    events = [(i // 2, key(), rng.choice([None, *range(-5, 70)])) for i in range(300)] + [(500, 9, 3)]
+    state_rows = spark.createDataFrame(states, "k long, t int, b int, v string").repartition(5)
+    event_rows = spark.createDataFrame(events, "id long, k long, at int").repartition(5)
+
+    def held(k, at):
+        known = [(t, b is not None, b or 0, v) for kk, t, b, v in states if None not in (k, at, t) and kk == k and t <= at]
+        return max(known)[3] if known else None
+
+    expected = sorted(map(str, ((i, k, at, held(k, at)) for i, k, at in events)))
+    for most in (None, 20):
+        found = join_as_of(event_rows, state_rows, "k", "at", "t", ["v"], ["b", "v"], max_group_rows=most)
+        assert sorted(str(tuple(r)) for r in found.collect()) == expected
+
+
+def test_rows_without_a_key_stay_when_sequences_are_cut(spark):
+    rows = [(None if i % 3 == 0 else 1, i) for i in range(120)] + [(2, 5)]
+    df = spark.createDataFrame(rows, "k long, t int").repartition(4)
+    plain, split = (with_neighbours(df, ["k"], ["t"], ["t"], ["t"], max_group_rows=n) for n in (None, 15))
+    cols = ["k", "t", "prev_t", "next_t", "_pos", "_size"]
+    assert sorted(map(str, split.select(cols).collect())) == sorted(map(str, plain.select(cols).collect()))
+    assert split.count() == len(rows)

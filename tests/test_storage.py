@@ -91,3 +91,33 @@ def test_snapshots_are_ordered_by_number(spark):
         files.replace_table(spark.createDataFrame([(value,)], "v int"), path)
     assert files.read_stored(spark, path).first()[0] == 2
     assert [int(p.split("-")[-2]) for p in files.superseded_snapshots(spark, path, 1)] == [999_998, 999_999, 1_000_000]
+
+
+def test_appends_are_seen_whole_and_rewrite_nothing(spark):
+    path = fresh_folder(spark, "test-append")
+    first = files.create_table(spark.range(5), path, state={"batches": [1], "owner": "a"})
+    before = spark.read.parquet(first).inputFiles()
+    with pytest.raises(Exception):
+        files.append_table(spark.range(5).select(F.raise_error(F.lit("writer stopped")).cast("long").alias("id")), path, state={"batches": [1, 2]})
+    assert files.read_stored(spark, path).count() == 5 and files.table_state(spark, path) == {"batches": [1], "owner": "a"}
+    files.append_table(spark.range(5, 8), path, state={"batches": [1, 2]})
+    assert sorted(r.id for r in files.read_stored(spark, path).collect()) == list(range(8))
+    assert files.table_state(spark, path) == {"batches": [1, 2], "owner": "a"}
+    assert set(before) < set(files.read_stored(spark, path).inputFiles())
+    assert files.superseded_snapshots(spark, path, 1) == []  # the append still uses the first folder
+    files.replace_table(spark.range(1), path)
+    assert len(files.superseded_snapshots(spark, path, 1)) == 2
+
+
+def test_appended_columns_may_be_new_wider_or_in_another_order(spark):
+    path = fresh_folder(spark, "test-columns")
+    files.create_table(spark.createDataFrame([(1, "a", 1.5)], "id int, name string, price float"), path)
+    files.append_table(spark.createDataFrame([("b", 2 ** 40, True)], "Name string, id bigint, extra boolean"), path)
+    files.append_table(spark.createDataFrame([(3, 0.1)], "id smallint, price double"), path)
+    table = files.read_stored(spark, path)
+    assert table.schema.simpleString() == "struct<id:bigint,name:string,price:double,extra:boolean>"
+    assert sorted(map(tuple, table.collect())) == [(1, "a", 1.5, None), (3, None, 0.1, None), (2 ** 40, "b", None, True)]
+    for value, kind in (("x", "string"), (1.5, "double")):  # neither type holds all values of the other
+        with pytest.raises(files.SchemaChangeError, match="id"):
+            files.append_table(spark.createDataFrame([(value,)], f"id {kind}"), path)
+    assert files.read_stored(spark, path).count() == 3
