@@ -120,7 +120,7 @@ def superseded_snapshots(spark: SparkSession, table_path: str, keep: int = 3) ->
     """Folders that the newest ``keep`` commits don't use, oldest first; whoever frees their storage decides when."""
     names = _published(spark, table_path)
     kept = names[-keep:] if keep else []
-    used = {part for name in kept for part in _read_commit(spark, table_path, name).parts}
+    used = {part.split("/")[0] for name in kept for part in _read_commit(spark, table_path, name).parts}
     return [f"{table_path}/{name}" for name in names if name not in used]
 
 
@@ -133,7 +133,7 @@ def _next_snapshot_name(spark: SparkSession, table_path: str) -> str:
 def _publish(spark: SparkSession, table_path: str, snapshot_name: str, parts: list[str] | None = None,
              columns: T.StructType | None = None, state: dict | None = None) -> None:
     """Make a commit visible, in one step."""
-    found = {"parts": parts or [snapshot_name], "columns": columns and columns.jsonValue(), "state": state or {}}
+    found = {"parts": [snapshot_name] if parts is None else parts, "columns": columns and columns.jsonValue(), "state": state or {}}
     fs, draft = _fs(spark, f"{table_path}/{PUBLISHED}/.{snapshot_name}")
     stream = fs.create(draft, False)
     stream.write(bytearray(json.dumps(found).encode()))
@@ -149,7 +149,7 @@ def read_stored(spark: SparkSession, table_path: str, schema: T.StructType | Non
         raise FileNotFoundError(f"no table at {table_path}")
     schema = schema or live.columns
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*(f"{table_path}/{part}" for part in live.parts))
+    return reader.parquet(*(f"{table_path}/{part}" for part in live.parts)) if live.parts else spark.createDataFrame([], schema)
 
 
 def create_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None, state: dict | None = None) -> str:

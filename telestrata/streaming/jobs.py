@@ -23,6 +23,7 @@ from telestrata.plans.refresh import (
 )
 from telestrata.functions import desc_nulls_last
 from telestrata.session import fresh_folder
+from telestrata.sources.buckets import create_bucketed_table, merge_into_buckets
 from telestrata.sources.files import create_table, current_snapshot, read_stored, replace_table
 from telestrata.sources.streams import append_epoch, last_epoch, read_epochs, stream_parquet
 from telestrata.tables import SUBSCRIBER_COLUMNS, TableSet
@@ -65,16 +66,19 @@ def merge_latest_subscribers(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 def stream_latest_subscriber(spark: SparkSession, root: str, lake_path: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             processing_time: str | None = None) -> DataFrame:
-    """Keep a current-state subscriber table up to date from the streamed change rows."""
+                             processing_time: str | None = None, buckets: int = 16) -> DataFrame:
+    """Keep a current-state subscriber table up to date from the streamed change rows.
+
+    The table lies in ``buckets`` hash buckets; a micro-batch rewrites those that hold its subscribers.
+    """
     lake = _lake(spark, lake_path)
     state_path = f"{lake}/current/subscriber"
     if current_snapshot(spark, state_path) is None:
-        create_table(TableSet(spark, root).subscriber.select(*SUBSCRIBER_COLUMNS, F.lit(0).alias("batch_id")),
-                     state_path)
+        create_bucketed_table(TableSet(spark, root).subscriber.select(*SUBSCRIBER_COLUMNS, F.lit(0).alias("batch_id")),
+                              state_path, "sid", buckets)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        replace_table(merge_latest_subscribers(read_stored(spark, state_path), batch), state_path)
+        merge_into_buckets(batch, state_path, merge_latest_subscribers)
 
     _run(stream_parquet(spark, root, "delta_subscriber", max_files_per_trigger), upsert,
          f"{lake}/_checkpoints/latest_subscriber", processing_time)
@@ -94,16 +98,19 @@ def merge_addresses(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 def stream_address_upsert(spark: SparkSession, root: str, lake_path: str | None = None,
                           max_files_per_trigger: int | None = None,
-                          processing_time: str | None = None) -> DataFrame:
-    """Apply streamed address change rows to the silver address table."""
+                          processing_time: str | None = None, buckets: int = 16) -> DataFrame:
+    """Apply streamed address change rows to the silver address table.
+
+    The table lies in ``buckets`` hash buckets; a micro-batch rewrites those that hold its addresses.
+    """
     lake = _lake(spark, lake_path)
     state_path = f"{lake}/silver/address"
     if current_snapshot(spark, state_path) is None:
-        create_table(TableSet(spark, root).address.select("add_id", "street", "ct_id", F.lit(0).alias("batch_id")),
-                     state_path)
+        create_bucketed_table(TableSet(spark, root).address.select("add_id", "street", "ct_id", F.lit(0).alias("batch_id")),
+                              state_path, "add_id", buckets)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        replace_table(merge_addresses(read_stored(spark, state_path), batch), state_path)
+        merge_into_buckets(batch, state_path, merge_addresses)
 
     _run(stream_parquet(spark, root, "delta_address", max_files_per_trigger), upsert,
          f"{lake}/_checkpoints/address_upsert", processing_time)

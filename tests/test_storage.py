@@ -121,3 +121,26 @@ def test_appended_columns_may_be_new_wider_or_in_another_order(spark):
         with pytest.raises(files.SchemaChangeError, match="id"):
             files.append_table(spark.createDataFrame([(value,)], f"id {kind}"), path)
     assert files.read_stored(spark, path).count() == 3
+
+
+def test_a_small_merge_leaves_other_buckets_in_place(spark):
+    from telestrata.sources import buckets
+    path = fresh_folder(spark, "test-buckets")
+    rows = spark.range(1000).select("id", F.lit("old").alias("v")).union(spark.createDataFrame([(None, "no key")], "id long, v string"))
+    buckets.create_bucketed_table(rows, path, "id", 8)
+    before = set(files.read_stored(spark, path).inputFiles())
+    newest = lambda old, new: old.join(new.select("id"), "id", "left_anti").unionByName(new)
+    changes = spark.createDataFrame([(7, "new"), (5000, "new")], "id long, v string")
+    touched = buckets.merge_into_buckets(changes, path, newest)
+    assert 1 <= len(touched) <= 2
+    table = files.read_stored(spark, path)
+    assert table.columns == ["id", "v"] and table.count() == 1002
+    assert sorted(r.id for r in table.where("v = 'new'").collect()) == [7, 5000]
+    assert len(before & set(table.inputFiles())) == len(before) - len(touched)
+    assert buckets.merge_into_buckets(changes.limit(0), path, newest) == []
+    with pytest.raises(RuntimeError, match="stopped"):
+        buckets.merge_into_buckets(changes, path, lambda old, new: (_ for _ in ()).throw(RuntimeError("stopped")))
+    assert files.read_stored(spark, path).count() == 1002
+    everything = spark.range(20).select("id", F.lit("x").alias("v"))
+    buckets.merge_into_buckets(everything, path, lambda old, new: old.limit(0))  # buckets may become empty
+    assert files.read_stored(spark, path).count() < 1002
