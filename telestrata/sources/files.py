@@ -27,7 +27,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,16 +161,19 @@ def create_table(df: DataFrame, table_path: str, partition_by: list[str] | None
     return _write_snapshot(df, table_path, partition_by, state=state)
 
 
-def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None, state: dict | None = None) -> str:
+def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None, state: dict | None = None,
+                  index: Callable[[str], None] | None = None) -> str:
     """Write ``df`` as the table's new content, then make it live. Safe when ``df`` reads the same table.
 
-    Entries of ``state`` are set together with the data, others stay.
+    Entries of ``state`` are set together with the data, others stay. ``index`` is called with the new folder before it
+    is live and may add subfolders whose names begin with an underscore, which readers of the table pass over.
     """
-    return _write_snapshot(df, table_path, partition_by, state=table_state(df.sparkSession, table_path) | (state or {}))
+    return _write_snapshot(df, table_path, partition_by, state=table_state(df.sparkSession, table_path) | (state or {}), index=index)
 
 
 def _write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | None, text: bool = False, before: list[str] = (),
-                    columns: T.StructType | None = None, state: dict | None = None) -> str:
+                    columns: T.StructType | None = None, state: dict | None = None, index: Callable[[str], None] | None = None) -> str:
+    """Write ``df`` to a new folder and publish it. ``index`` may add to the folder before that; the state lists such folders."""
     spark = df.sparkSession
     name = _next_snapshot_name(spark, table_path)
     if text:
@@ -178,6 +183,9 @@ def _write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | No
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{table_path}/{name}")
+    if index:
+        index(f"{table_path}/{name}")
+        state = (state or {}) | {"indexed": [part for part in (state or {}).get("indexed", []) if part in before] + [name]}
     _publish(spark, table_path, name, [*before, name], columns or df.schema, state)
     return f"{table_path}/{name}"
 
@@ -219,25 +227,25 @@ def merged_columns(old: T.StructType, new: T.StructType) -> T.StructType:
     return T.StructType(merged + [T.StructField(f.name, f.dataType) for f in new if f.name.lower() in types])
 
 
-def append_table(df: DataFrame, table_path: str, state: dict | None = None) -> str:
+def append_table(df: DataFrame, table_path: str, state: dict | None = None, index: Callable[[str], None] | None = None) -> str:
     """Add ``df``'s rows in one step (creating the table if absent), without rewriting any file; returns their folder.
 
     Columns are matched by name. New ones are added to the table, and a column becomes wider if the new rows need it;
     one that can't take both old and new values raises :class:`SchemaChangeError` and leaves the table as it was.
-    Entries of ``state`` are set together with the data, others stay.
+    Entries of ``state`` are set together with the data, others stay; ``index`` is as in :func:`replace_table`.
     """
     live = last_commit(df.sparkSession, table_path)
     if live is None:
-        return _write_snapshot(df, table_path, None, state=state)
+        return _write_snapshot(df, table_path, None, state=state, index=index)
     columns = merged_columns(live.columns or read_stored(df.sparkSession, table_path).schema, df.schema)
     types = {f.name.lower(): f for f in columns}
     fitting = df.select([F.col(f"`{name}`").cast(types[name.lower()].dataType).alias(types[name.lower()].name) for name in df.columns])
-    return _write_snapshot(fitting, table_path, None, before=live.parts, columns=columns, state=live.state | (state or {}))
+    return _write_snapshot(fitting, table_path, None, before=live.parts, columns=columns, state=live.state | (state or {}), index=index)
 
 
-# Options that make delimited text round-trip every value: NULL is written as \N and a text that
-# reads \N, \\N, ... gets one more backslash, empty text is "", spaces are kept, embedded newlines are read back inside quotes, and timestamps keep
-# their microseconds.
+# Options that make delimited text round-trip every value: NULL is written as \N, empty text is "", spaces are kept, and
+# timestamps keep their microseconds. Backslashes and line breaks in texts are written as \s, \n and \r, so that each row is
+# one line and several tasks can read one large file.
 CSV_COMMON = {
     "header": "true",
     "sep": ",",
@@ -246,22 +254,28 @@ CSV_COMMON = {
     "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-# Files are capped in rows because multi-line reading cannot split a file across tasks.
-CSV_WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quoteAll": "false",
-             "maxRecordsPerFile": "1000000"}
-CSV_READ = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = {"enforceSchema": "false", "mode": "FAILFAST"}
+CSV_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _replace_texts(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """``df`` with the first text of each pair replaced by the second in all text columns, pair after pair."""
+    pairs = list(pairs)
+    replaced = lambda name: reduce(lambda text, pair: F.replace(text, F.lit(pair[0]), F.lit(pair[1])), pairs, F.col(f"`{name}`"))
+    return df.withColumns({f.name: replaced(f.name) for f in df.schema if isinstance(f.dataType, T.StringType)})
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed, delimited text to a new folder (fails if it exists)."""
-    escaped = {f.name: F.regexp_replace(f"`{f.name}`", r"^(\\+N)\z", r"\\$1") for f in df.schema if isinstance(f.dataType, T.StringType)}
-    df.withColumns(escaped).write.mode("errorifexists").options(**CSV_COMMON, **CSV_WRITE).csv(path)
+    # a line of spaces alone would be skipped on reading
+    quote_all = str(len(df.columns) == 1).lower()
+    _replace_texts(df, CSV_ESCAPES).write.mode("errorifexists").options(**CSV_COMMON, quoteAll=quote_all).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed, delimited text written by :func:`write_delimited` with declared types."""
-    df = spark.read.schema(schema).options(**CSV_COMMON, **CSV_READ).csv(path)
-    return df.withColumns({f.name: F.regexp_replace(f"`{f.name}`", r"^\\(\\+N)\z", "$1")
-                           for f in schema if isinstance(f.dataType, T.StringType)})
+    lines = spark.read.schema(schema).options(**CSV_COMMON, **CSV_READ).csv(path)
+    return _replace_texts(lines, [(written, text) for text, written in reversed(CSV_ESCAPES)])
