@@ -43,22 +43,22 @@ def plan_price_history(spark: SparkSession, root: str, table_path: str | None =
     return read_stored(spark, path)
 
 
-def _in_months(df: DataFrame, months: tuple[date, ...], start: str, end: str) -> DataFrame:
+def in_months(df: DataFrame, months: tuple[date, ...], start: str, end: str) -> DataFrame:
     """``df`` once for each month at whose end the row is valid; a NULL ``start`` or ``end`` is open."""
     close = lambda month: F.add_months(month, 1).cast("timestamp_ntz")
     valid = lambda month: (F.coalesce(F.col(start) < close(month), F.lit(True)) & F.coalesce(F.col(end) >= close(month), F.lit(True)))
     return df.withColumn("month", F.explode(F.filter(F.array(*map(F.lit, months)), valid)))
 
 
-def charges_of(t: TableSet, months: tuple[date, ...]) -> DataFrame:
-    """(month, sid, pre_amount, pos_amount, charge) of subscribers active at each month's end."""
+def charges_of(t: TableSet, months: tuple[date, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(month, sid, pre_amount, pos_amount, charge) of subscribers active at each month's end, and the plan ids named in ``keep``."""
     states = with_neighbours(versions(t), ["sid"], VERSION_ORDER, lead_cols=["t"]).where(F.col("active_flag") == "A")
-    billed = _in_months(states, months, "t", "next_t").select("month", "sid", "prepaid_plan_id", "postpaid_plan_id")
-    prices = _in_months(price_intervals(t), months, "valid_from", "valid_to")
+    billed = in_months(states, months, "t", "next_t").select("month", "sid", "prepaid_plan_id", "postpaid_plan_id")
+    prices = in_months(price_intervals(t), months, "valid_from", "valid_to")
     for kind, amount in (("prepaid", "pre_amount"), ("postpaid", "pos_amount")):
         own = prices.where(F.col("plan_type") == kind).select("month", F.col("plan_id").alias(f"{kind}_plan_id"), F.col("amount").alias(amount))
         billed = billed.join(bounded_broadcast(own), ["month", f"{kind}_plan_id"], "left")
-    return billed.select("month", "sid", "pre_amount", "pos_amount", charge().alias("charge"))
+    return billed.select("month", "sid", "pre_amount", "pos_amount", charge().alias("charge"), *keep)
 
 
 def monthly_charges(spark: SparkSession, root: str, months: tuple[date, ...] = BILLED_MONTHS,

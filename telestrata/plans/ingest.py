@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from telestrata.functions import blank_to_null, conformed_bigint, conformed_timestamp, desc_nulls_last
 from telestrata.operators.versions import latest_per_key
 from telestrata.session import fresh_folder
+from telestrata.sources.distinct_log import append_unseen
 from telestrata.sources.files import read_stored, replace_table
 from telestrata.tables import SUBSCRIBER_COLUMNS, TableSet
 
@@ -135,6 +136,20 @@ def landing_to_change_batches(spark: SparkSession, root: str, lake_path: str | N
     return read_stored(spark, f"{lake}/silver/delta_subscriber")
 
 
+def change_log_append(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """One permanent log of subscriber changes: every change once, with the first batch that brought it.
+
+    The batches of the change table are appended in order, each without rewriting the log. A batch that comes again, whole
+    or with further rows, adds only what the log lacks. ``table_state`` of the log tells for each append how many rows it
+    added and turned away.
+    """
+    changes = TableSet(spark, root).delta_subscriber.select(*SUBSCRIBER_COLUMNS, "batch_id")
+    path = log_path or f"{fresh_folder(spark, 'lake')}/silver/subscriber_change_log"
+    for batch in sorted(r[0] for r in changes.select("batch_id").distinct().collect()):
+        append_unseen(changes.where(F.col("batch_id") == batch), path, besides=["batch_id"], label=str(batch))
+    return read_stored(spark, path)
+
+
 def bronze_to_silver(spark: SparkSession, root: str, load_id: str | None = None,
                      lake_path: str | None = None) -> DataFrame:
     """Typed, cleansed silver subscriber rows of load ``load_id`` (default: the newest load).
@@ -310,3 +325,5 @@ h AS (SELECT *, (SELECT max(e.batch_id) FROM s e WHERE e.sid = s.sid AND e.batch
 SELECT * EXCLUDE (held) FROM h WHERE batch_id > 0 AND NOT EXISTS (SELECT 1 FROM s e WHERE e.batch_id = h.held AND e.sid = h.sid AND {
     " AND ".join(f"e.{c} IS NOT DISTINCT FROM h.{c}" for c in SUBSCRIBER_COLUMNS if c != "sid")})
 """
+
+CHANGE_LOG_APPEND_SQL = f"SELECT {', '.join(SUBSCRIBER_COLUMNS)}, min(batch_id) AS batch_id FROM delta_subscriber GROUP BY ALL"

@@ -21,16 +21,18 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telestrata.functions import DEFAULT_UPDATE_TS, desc_nulls_last, ts_literal
-from telestrata.operators.lookups import address_geography, attach_plans, bounded_broadcast
+from telestrata.functions import DEFAULT_UPDATE_TS, desc_nulls_last, null_safe_differs, ts_literal
+from telestrata.operators.lookups import address_geography, attach_plans, bounded_broadcast, left_join_on_key
 from telestrata.operators.versions import latest_per_key
 from telestrata.plans.gold import (
     GOLD_COLUMNS, check_lookups, gold_from_tables, revenue_report_of, widen_subscribers,
 )
-from telestrata.session import fresh_folder
+from telestrata.session import ensure_checkpoint_dir, fresh_folder
 from telestrata.sources.files import (
     append_table, create_table, current_snapshot, last_commit, read_stored, replace_table, table_state,
 )
@@ -74,11 +76,11 @@ def address_versions(address: DataFrame, delta_address: DataFrame, last_batch: i
 
 
 def widen_changes(changes: DataFrame, versions: DataFrame, city: DataFrame, country: DataFrame,
-                  prepaid: DataFrame, postpaid: DataFrame) -> DataFrame:
+                  prepaid: DataFrame, postpaid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Widen change rows (with ``batch_id``) against the address version valid in their batch.
 
     The join is an equi-join on add_id with a range condition on the batch; every change row meets
-    at most one version, so the join never fans out. Output: the 14 gold columns plus ``batch_id``.
+    at most one version, so the join never fans out. Output: the 14 gold columns, ``batch_id`` and those in ``keep``.
     """
     geo = address_geography(versions, city, country, keep=("valid_from", "valid_to")).select(
         F.col("add_id").alias("_add_id"), "street", "ct_name", "cn_name", "valid_from", "valid_to")
@@ -96,15 +98,18 @@ def widen_changes(changes: DataFrame, versions: DataFrame, city: DataFrame, coun
         F.col("street").alias("address"), F.col("ct_name").alias("city"),
         F.col("cn_name").alias("country"), F.col("sys_cre_date").alias("create_date"),
         F.col("sys_upd_date").alias("update_date"), "active_flag", "prepaid_desc", "pre_amount",
-        "postpaid_desc", "pos_amount", "batch_id")
+        "postpaid_desc", "pos_amount", "batch_id", *keep)
+
 
+def compact(gold: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Newest version per subscriber, whole; a NULL update time becomes (and is output as) 1970-01-01.
 
-def compact(gold: DataFrame) -> DataFrame:
-    """Newest version per subscriber, whole; a NULL update time becomes (and is output as) 1970-01-01."""
+    Versions equal in all gold columns are told apart by the further columns ``ties``, which are kept.
+    """
     filled = gold.select(*[F.coalesce(F.col(c), ts_literal(DEFAULT_UPDATE_TS)).alias(c)
-                           if c == "update_date" else F.col(c) for c in GOLD_COLUMNS])
+                           if c == "update_date" else F.col(c) for c in GOLD_COLUMNS], *ties)
     order: list[Column] = desc_nulls_last(["update_date"] + [c for c in GOLD_COLUMNS
-                                                              if c not in ("subscriberid", "update_date")])
+                                                              if c not in ("subscriberid", "update_date")] + [*ties])
     return latest_per_key(filled, ["subscriberid"], order)
 
 
@@ -353,6 +358,41 @@ def compact_latest(spark: SparkSession, root: str, lake_path: str | None = None)
     return compact_stored_gold(spark, lake.path)
 
 
+PLACE = {"address": "street", "city": "ct_name", "country": "cn_name"}
+
+
+def moved_subscribers(t: TableSet, gold: DataFrame) -> DataFrame:
+    """Rows of a fully refreshed ``gold`` whose place isn't the current one of their address: both places, old and new."""
+    states = address_versions(t.address, t.delta_address)
+    rows = t.subscriber.withColumn("batch_id", F.lit(0)).unionByName(t.delta_subscriber)
+    widened = widen_changes(rows, states, t.city, t.country, t.plan_prepaid, t.plan_postpaid, keep=("add_id",))
+    lives_at = compact(widened, ties=("add_id",)).select("subscriberid", "add_id")
+    now = address_geography(states.where(F.col("valid_to").isNull()), t.city, t.country).select("add_id", *PLACE.values())
+    both = (gold.select("subscriberid", *[F.col(c).alias(f"old_{c}") for c in PLACE])
+            .join(left_join_on_key(lives_at, now, "add_id").withColumnsRenamed({v: k for k, v in PLACE.items()}), "subscriberid"))
+    differs = reduce(lambda a, b: a | b, [null_safe_differs(F.col(f"old_{c}"), F.col(c)) for c in PLACE])
+    return both.where(differs).select("subscriberid", *[f"old_{c}" for c in PLACE], *PLACE)
+
+
+def gold_address_backfill(spark: SparkSession, root: str, lake_path: str | None = None) -> DataFrame:
+    """Carry address changes into gold for subscribers who didn't change themselves; returns each correction.
+
+    A refresh widens a subscriber with the address as it was in the subscriber's own batch. This job first applies all
+    pending batches, then rewrites gold with today's places and rebuilds the report. A second run has nothing to correct.
+    """
+    ensure_checkpoint_dir(spark)
+    lake = Lake(spark, lake_path or fresh_folder(spark, "lake"))
+    gold = refresh(spark, root, lake.path)
+    moved = moved_subscribers(TableSet(spark, root), gold).checkpoint()
+    if moved.isEmpty():
+        return moved
+    changed = gold.join(moved.select("subscriberid", F.struct(*PLACE).alias("_now")), "subscriberid", "left")
+    places = {c: F.when(F.col("_now").isNotNull(), F.col(f"_now.{c}")).otherwise(F.col(c)) for c in PLACE}
+    replace_table(changed.withColumns(places).select(*GOLD_COLUMNS), lake.table("gold", "subscriber_details"))
+    refresh(spark, root, lake.path)
+    return moved
+
+
 # ---------------------------------------------------------------------------------------------
 # The same rules in plain SQL over the source tables.
 
@@ -433,6 +473,33 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY subscriberid ORDER BY updat
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
 """
 
+GOLD_ADDRESS_BACKFILL_SQL = f"""
+WITH gold AS ({COMPACT_LATEST_SQL}),
+{_ADDRESS_CANDIDATES},
+newest AS (SELECT add_id, arg_max(struct_pack(street, ct_id), (batch_id, coalesce(street, ''), coalesce(ct_id, ''))) AS a FROM cand GROUP BY add_id),
+place AS (SELECT add_id, a.street AS address, ct_name AS city, cn_name AS country
+          FROM newest LEFT JOIN city ON a.ct_id = city.ct_id LEFT JOIN country ON city.cn_id = country.cn_id),
+v AS (SELECT sid, add_id, name, mob, email, active_flag, sys_cre_date, coalesce(sys_upd_date, TIMESTAMP '1970-01-01 00:00:00') AS t,
+             batch_id, prepaid_plan_id, postpaid_plan_id FROM delta_subscriber
+      UNION ALL SELECT sid, add_id, name, mob, email, active_flag, sys_cre_date, coalesce(sys_upd_date, TIMESTAMP '1970-01-01 00:00:00'),
+             0, prepaid_plan_id, postpaid_plan_id FROM subscriber),
+-- the versions that a gold row may come from: equal in everything that gold shows, their place as of their batch
+origin AS (SELECT g.subscriberid, max(v.add_id) AS add_id
+           FROM gold g JOIN v ON v.sid = g.subscriberid AND v.t = g.update_date AND v.name IS NOT DISTINCT FROM g.subscribername
+                AND v.mob IS NOT DISTINCT FROM g.contactnumber AND v.email IS NOT DISTINCT FROM g.emailid
+                AND v.active_flag IS NOT DISTINCT FROM g.active_flag AND v.sys_cre_date IS NOT DISTINCT FROM g.create_date
+           LEFT JOIN plan_prepaid pp ON pp.plan_id = v.prepaid_plan_id LEFT JOIN plan_postpaid po ON po.plan_id = v.postpaid_plan_id
+           LEFT JOIN LATERAL (SELECT street, ct_id FROM cand c WHERE c.add_id = v.add_id AND c.batch_id <= v.batch_id
+                              ORDER BY c.batch_id DESC, street DESC NULLS LAST, ct_id DESC NULLS LAST LIMIT 1) a ON true
+           LEFT JOIN city ON a.ct_id = city.ct_id LEFT JOIN country ON city.cn_id = country.cn_id
+           WHERE a.street IS NOT DISTINCT FROM g.address AND ct_name IS NOT DISTINCT FROM g.city AND cn_name IS NOT DISTINCT FROM g.country
+             AND pp.plan_desc IS NOT DISTINCT FROM g.prepaid_desc AND po.plan_desc IS NOT DISTINCT FROM g.postpaid_desc
+           GROUP BY g.subscriberid)
+SELECT g.subscriberid, g.address AS old_address, g.city AS old_city, g.country AS old_country, p.address, p.city, p.country
+FROM gold g JOIN origin o ON g.subscriberid = o.subscriberid LEFT JOIN place p ON o.add_id = p.add_id
+WHERE (g.address, g.city, g.country) IS DISTINCT FROM (p.address, p.city, p.country)
+"""
+
 ADDRESS_CHANGE_IMPACT_SQL = f"""
 WITH {_ADDRESS_CANDIDATES},
 per_batch AS (SELECT *, row_number() OVER (PARTITION BY add_id, batch_id ORDER BY street DESC NULLS LAST,

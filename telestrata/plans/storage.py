@@ -15,6 +15,7 @@ from telestrata.sources.files import (
     TableExistsError, append_table, create_table, last_commit, read_delimited, read_stored,
     read_text_table, replace_table, replace_text_table, superseded_snapshots as older_snapshots, table_history, write_delimited,
 )
+from telestrata.sources.ordered import write_ordered
 from telestrata.tables import SOURCE_TABLES, SPECS, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA, TableSet
 
 
@@ -91,6 +92,16 @@ def staged_overwrite(spark: SparkSession, root: str, path: str | None = None) ->
     return read_stored(spark, target)
 
 
+def complaint_lookup_table(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Store complaints so that both a subscriber's complaints and those of a day lie in few of the files.
+
+    ``read_between`` in ``sources/ordered.py`` searches the table by ``sid`` or ``sys_cre_date``. A rerun replaces it.
+    """
+    path = table_path or f"{fresh_folder(spark, 'lake')}/silver/complaint_lookup"
+    write_ordered(TableSet(spark, root).complaint, path, ["sid", "sys_cre_date"])
+    return read_stored(spark, path)
+
+
 def superseded_snapshots(spark: SparkSession, root: str, keep: int = 3, path: str | None = None) -> DataFrame:
     """Stored copies of the silver address table that are older than its newest ``keep``.
 
@@ -155,6 +166,8 @@ SOURCE_TO_BRONZE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count, count(DISTINCT {SPECS[n].key}) AS key_count FROM {n}"
     for n in SOURCE_TABLES)
 
+COMPLAINT_LOOKUP_TABLE_SQL = "SELECT * FROM complaint"
+
 CSV_ROUND_TRIP_SQL = f"SELECT {', '.join(SUBSCRIBER_COLUMNS)} FROM subscriber"
 
 PARQUET_CREATE_ONCE_SQL = "SELECT * FROM complaint"
