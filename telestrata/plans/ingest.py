@@ -104,6 +104,12 @@ def cleansed_rows(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, checked.where(F.col("_failures") > 0).select(*SUBSCRIBER_COLUMNS, "load_id")
 
 
+def rejected_rows(bronze: DataFrame, bad: DataFrame) -> DataFrame:
+    """``bad`` rows of :func:`cleansed_rows`, and all rows without a subscriber id."""
+    nameless = bronze.where(blank_to_null(F.trim("sid")).isNull()).select(*SUBSCRIBER_COLUMNS, "load_id")
+    return bad.where(F.col("sid").isNotNull()).unionByName(nameless)
+
+
 def changes_between_loads(good: DataFrame, loads: DataFrame) -> DataFrame:
     """Typed subscriber rows that a load has and the subscriber's state in the newest earlier load lacks.
 
@@ -128,11 +134,9 @@ def landing_to_change_batches(spark: SparkSession, root: str, lake_path: str | N
     ids = sorted(r[0] for r in bronze.select("load_id").distinct().collect() if r[0] is not None)
     loads = spark.createDataFrame(list(zip(ids, range(len(ids)), strict=True)), "load_id string, batch_id int")
     good, bad = cleansed_rows(bronze)
-    nameless = bronze.where(blank_to_null(F.trim("sid")).isNull()).select(*SUBSCRIBER_COLUMNS, "load_id")
-    named = F.col("sid").isNotNull()
     lake = (lake_path or fresh_folder(spark, "lake")).rstrip("/")
-    replace_table(bad.where(named).unionByName(nameless), f"{lake}/quarantine/subscriber")
-    replace_table(changes_between_loads(good.where(named), loads), f"{lake}/silver/delta_subscriber")
+    replace_table(rejected_rows(bronze, bad), f"{lake}/quarantine/subscriber")
+    replace_table(changes_between_loads(good.where(F.col("sid").isNotNull()), loads), f"{lake}/silver/delta_subscriber")
     return read_stored(spark, f"{lake}/silver/delta_subscriber")
 
 
@@ -313,14 +317,18 @@ SELECT f.load_id, count(*) AS rows, count(DISTINCT trim(sid)) AS distinct_sids,
 FROM flags f JOIN d ON f.load_id = d.load_id GROUP BY f.load_id
 """
 
-LANDING_TO_CHANGE_BATCHES_SQL = f"""
-WITH loads AS (SELECT load_id, CAST(row_number() OVER (ORDER BY load_id) - 1 AS INT) AS batch_id FROM (SELECT DISTINCT load_id FROM bronze_subscriber)),
-s AS (SELECT DISTINCT {", ".join(
+CLEANSED_LANDING_SQL = f"""
+SELECT {", ".join(
     f"{_typed_bigint(c)} AS {c}" if TYPED.get(c) == "bigint" else f"TRY_CAST(replace(trim({c}), 'T', ' ') AS TIMESTAMP) AS {c}" if c in TYPED
     else f"CASE WHEN lower(trim({c})) = 'null' THEN NULL ELSE nullif(trim({c}), '') END AS {c}" if c.endswith("plan_id")
-    else f"nullif(trim({c}), '') AS {c}" for c in SUBSCRIBER_COLUMNS)}, batch_id
-      FROM bronze_subscriber JOIN loads USING (load_id)
-      WHERE trim(sid) <> '' AND NOT coalesce({" OR ".join(_bad_bigint(c) if TYPED[c] == "bigint" else _bad_ts(c) for c in TYPED)}, false)),
+    else f"nullif(trim({c}), '') AS {c}" for c in SUBSCRIBER_COLUMNS)}, load_id
+FROM bronze_subscriber
+WHERE trim(sid) <> '' AND NOT coalesce({" OR ".join(_bad_bigint(c) if TYPED[c] == "bigint" else _bad_ts(c) for c in TYPED)}, false)
+"""
+
+LANDING_TO_CHANGE_BATCHES_SQL = f"""
+WITH loads AS (SELECT load_id, CAST(row_number() OVER (ORDER BY load_id) - 1 AS INT) AS batch_id FROM (SELECT DISTINCT load_id FROM bronze_subscriber)),
+s AS (SELECT DISTINCT c.* EXCLUDE (load_id), batch_id FROM ({CLEANSED_LANDING_SQL}) c JOIN loads USING (load_id)),
 h AS (SELECT *, (SELECT max(e.batch_id) FROM s e WHERE e.sid = s.sid AND e.batch_id < s.batch_id) AS held FROM s)
 SELECT * EXCLUDE (held) FROM h WHERE batch_id > 0 AND NOT EXISTS (SELECT 1 FROM s e WHERE e.batch_id = h.held AND e.sid = h.sid AND {
     " AND ".join(f"e.{c} IS NOT DISTINCT FROM h.{c}" for c in SUBSCRIBER_COLUMNS if c != "sid")})
