@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from telestrata.operators import edits as edits_operator
 from telestrata.operators.edits import nearly_equal
 from telestrata.operators.graph import connected_components
 from telestrata.operators.spread import join_spread
@@ -61,6 +62,16 @@ def test_nearly_equal_texts_match_brute_force(spark):
     got = list(map(tuple, nearly_equal(df, "g", "t").collect()))
     assert len(got) == len(set(got)) and set(got) == expected
     assert set(map(tuple, nearly_equal(df, "g", "t", max_group_rows=3).collect())) == expected
+    for whole in (1, 5):  # through the index, whatever the size of the group
+        indexed = list(map(tuple, nearly_equal(df, "g", "t", max_group_rows=3, compared_whole=whole).collect()))
+        assert len(indexed) == len(set(indexed)) and set(indexed) == expected
+
+
+def test_small_groups_are_compared_without_listing_deletions(spark, monkeypatch):
+    # made-up names, three to a group
+    df = spark.range(300).selectExpr("id % 100 AS g", "concat('anna lee', repeat('x', int(id / 100))) AS t")
+    monkeypatch.setattr(edits_operator, "_deletions", lambda text: F.array(F.raise_error(text).cast("bigint")))
+    assert nearly_equal(df, "g", "t").count() == 300
 
 
 def test_similar_names_match_brute_force(spark, tmp_path, sf001, odd):
